@@ -52,4 +52,11 @@ def _ratio_udf(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def ratio_col(a: Column, b: Column) -> Column:
     """Column form of :func:`ratio`."""
+    from pyspark.sql import SparkSession
+
+    from placelens.runtime import ship_package
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
     return _ratio_udf(a, b)

@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placelens.runtime import ship_package
+
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
@@ -285,6 +287,7 @@ def _to_int(v: str | None) -> int | None:
 
 def listing_hits(pages: DataFrame) -> DataFrame:
     """One row per review-site search hit: ref, pos, name, url, plus the page's fetch keys."""
+    ship_package(pages.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -301,6 +304,7 @@ def listing_hits(pages: DataFrame) -> DataFrame:
 
 def registry_candidates(pages: DataFrame) -> DataFrame:
     """One row per item of the first result group on each registry search page."""
+    ship_package(pages.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -319,6 +323,7 @@ def registry_candidates(pages: DataFrame) -> DataFrame:
 
 def inspection_grades(pages: DataFrame) -> DataFrame:
     """Grades and company number of every registry business page row."""
+    ship_package(pages.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -338,6 +343,7 @@ def inspection_grades(pages: DataFrame) -> DataFrame:
 
 def company_numbers(pages: DataFrame) -> DataFrame:
     """Company number of every registry business page row."""
+    ship_package(pages.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -355,6 +361,7 @@ def company_numbers(pages: DataFrame) -> DataFrame:
 
 def review_blocks(pages: DataFrame) -> DataFrame:
     """One row per review block on every review page row (repeats kept)."""
+    ship_package(pages.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cols = ["ref", "url", "name", "text", "rating", "lang", "source", "listing_name"]
