@@ -105,7 +105,9 @@ def located_search_keys(spark: SparkSession, base: str) -> DataFrame:
     both computed once over the whole table before any place is linked.
     """
     found = discovered_places(spark, base).select("place_id", "ref", "name", "address", "latitude", "longitude")
-    located = geo.last_containing_area(found, read_table(spark, base, "postal_areas"))
+    located = sinks.persisted(
+        spark, geo.last_containing_area(found, read_table(spark, base, "postal_areas")), "located_for_linkage"
+    )
     lists = linkage.search_lists(located.select("name"), located.select("city_name"))
     named = linkage.with_clean_names(located, lists)
     return linkage.with_match_keys(named, "address", "postal_code", "city_name")
