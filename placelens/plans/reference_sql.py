@@ -1,0 +1,170 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, over the landed tables
+registered as views under their own names. The test suite runs each statement next
+to the Spark job of the same name and compares the results."""
+
+from __future__ import annotations
+
+
+def _num(col: str) -> str:
+    """Text read as a double; blank, 'nan' or unparseable text is NULL."""
+    v = f"TRY_CAST(trim({col}) AS DOUBLE)"
+    return f"(CASE WHEN isnan({v}) THEN NULL ELSE {v} END)"
+
+
+def _int(col: str) -> str:
+    return f"CAST(trunc({_num(col)}) AS BIGINT)"
+
+
+def _grade_average(col: str) -> str:
+    """Mean grade of list text: Elite gives 1, numeric grades their mean, none gives NULL."""
+    items = f"regexp_extract_all({col}, '[0-9]+(?:\\.[0-9]+)?|Elite')"
+    nums = f"list_filter(list_transform({items}, lambda x: TRY_CAST(x AS DOUBLE)), lambda x: x IS NOT NULL)"
+    return (
+        f"(CASE WHEN {col} IS NULL OR NOT regexp_matches(trim({col}), '^\\[.*\\]$') THEN NULL "
+        f"WHEN list_contains({items}, 'Elite') THEN 1.0 "
+        f"WHEN len({nums}) > 0 THEN list_avg({nums}) ELSE NULL END)"
+    )
+
+
+POPULAR_PLACES_SQL = f"""
+SELECT {_int('unnamed_0')} AS unnamed_0, ref, name, {_int('total_ratings')} AS total_ratings
+FROM place_exports WHERE {_num('total_ratings')} > 2
+"""
+
+PLACES_WITHOUT_GRADES_SQL = f"""
+SELECT {_int('unnamed_0')} AS unnamed_0, name, address FROM place_exports WHERE smileys IS NULL
+"""
+
+PLACES_WITH_COUNTS_SQL = f"""
+SELECT {_int('unnamed_0')} AS unnamed_0, name, address, {_int('total_ratings')} AS total_ratings
+FROM place_exports WHERE {_num('total_ratings')} IS NOT NULL
+"""
+
+ADDRESS_MISMATCHES_SQL = f"""
+SELECT {_int('unnamed_0')} AS unnamed_0, name, address, formatted_address
+FROM place_exports WHERE address IS DISTINCT FROM formatted_address OR address IS NULL
+"""
+
+DISTINCT_CITIES_SQL = """
+SELECT DISTINCT city_name FROM place_exports WHERE city_name IS NOT NULL
+"""
+
+SHARED_ADDRESSES_SQL = f"""
+SELECT {_int('unnamed_0')} AS unnamed_0, ref, name, address,
+       count(*) OVER (PARTITION BY address) AS n_same
+FROM place_exports WHERE address IS NOT NULL
+QUALIFY count(*) OVER (PARTITION BY address) > 1
+"""
+
+RENUMBER_ROWS_SQL = f"""
+SELECT {_int('unnamed_0')} AS index,
+       row_number() OVER (ORDER BY {_num('unnamed_0')}) - 1 AS row_no
+FROM place_exports WHERE {_num('total_ratings')} > 2
+"""
+
+SLICE_ROWS_SQL = f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY {_num('unnamed_0')}) - 1 AS position,
+         {_int('unnamed_0')} AS unnamed_0, ref, name
+  FROM place_exports)
+WHERE position >= 200 AND position < 250
+"""
+
+MINMAX_SCALE_SQL = f"""
+WITH p AS (
+  SELECT {_int('unnamed_0')} AS unnamed_0, {_num('rating')} AS r,
+         CAST({_int('total_ratings')} AS DOUBLE) AS t, {_num('price_level')} AS pl
+  FROM place_exports WHERE {_num('total_ratings')} > 2),
+s AS (SELECT min(r) r0, max(r) r1, min(t) t0, max(t) t1, min(pl) p0, max(pl) p1 FROM p)
+SELECT unnamed_0,
+  CASE WHEN r IS NULL THEN NULL WHEN r1 = r0 THEN 0.0 ELSE (r - r0) / (r1 - r0) END AS rating_scaled,
+  CASE WHEN t IS NULL THEN NULL WHEN t1 = t0 THEN 0.0 ELSE (t - t0) / (t1 - t0) END AS total_ratings_scaled,
+  CASE WHEN pl IS NULL THEN NULL WHEN p1 = p0 THEN 0.0 ELSE (pl - p0) / (p1 - p0) END AS price_level_scaled
+FROM p, s
+"""
+
+DESCRIBE_NUMERIC_SQL = f"""
+WITH p AS (
+  SELECT {_num('rating')} AS rating, CAST({_int('total_ratings')} AS DOUBLE) AS total_ratings,
+         {_num('price_level')} AS price_level
+  FROM place_exports WHERE {_num('total_ratings')} > 2),
+u AS (UNPIVOT p ON rating, total_ratings, price_level INTO NAME "column" VALUE v)
+SELECT c."column", count(u.v) AS count, avg(u.v) AS mean, stddev_samp(u.v) AS std, min(u.v) AS min,
+       quantile_cont(u.v, 0.25) AS q25, quantile_cont(u.v, 0.5) AS q50, quantile_cont(u.v, 0.75) AS q75,
+       max(u.v) AS max
+FROM (VALUES ('rating'), ('total_ratings'), ('price_level')) c("column")
+LEFT JOIN u ON u."column" = c."column"
+GROUP BY c."column"
+"""
+
+CITY_HYGIENE_SQL = f"""
+WITH p AS (SELECT city_name, {_grade_average('smileys')} AS g
+           FROM place_exports WHERE {_num('total_ratings')} > 2 AND city_name IS NOT NULL)
+SELECT city_name, count(*) AS n_places, count(*) FILTER (WHERE g IS NULL) AS no_smileys,
+       avg(g) AS smileys_average
+FROM p GROUP BY city_name
+"""
+
+CITY_RANKING_SQL = f"""
+WITH p AS (
+  SELECT city_name, {_num('rating')} AS r, {_num('total_ratings')} AS n,
+         {_num('price_level')} AS pl, {_grade_average('smileys')} AS g
+  FROM place_exports WHERE {_num('total_ratings')} > 2),
+s1 AS (SELECT min(r) r0, max(r) r1, min(pl) p0, max(pl) p1, avg(pl) pm, min(g) g0, max(g) g1, avg(g) gm FROM p),
+d AS (
+  SELECT city_name, r * ln(n) AS rw,
+         coalesce(p1 - (pl - p0), p1 + p0 - pm) * ln(n) AS pwf,
+         coalesce(g1 - (g - g0), g1 + g0 - gm) AS qf, g0, g1
+  FROM p, s1),
+s2 AS (SELECT min(rw) rw0, max(rw) rw1, min(pwf) pw0, max(pwf) pw1 FROM d),
+m AS (
+  SELECT city_name,
+    CASE WHEN rw IS NULL THEN NULL WHEN rw1 = rw0 THEN 0.0 ELSE (rw - rw0) / (rw1 - rw0) END AS a,
+    CASE WHEN pwf IS NULL THEN NULL WHEN pw1 = pw0 THEN 0.0 ELSE (pwf - pw0) / (pw1 - pw0) END AS b,
+    CASE WHEN qf IS NULL THEN NULL WHEN g1 = g0 THEN 0.0 ELSE (qf - g0) / (g1 - g0) END AS c
+  FROM d, s2),
+sc AS (
+  SELECT city_name,
+    CASE WHEN a IS NULL AND b IS NULL AND c IS NULL THEN NULL
+         ELSE (coalesce(a, 0) + coalesce(b, 0) + coalesce(c, 0))
+              / ((a IS NOT NULL)::INT + (b IS NOT NULL)::INT + (c IS NOT NULL)::INT) END AS s
+  FROM m),
+agg AS (SELECT city_name, count(*) AS n_places, avg(s) AS score FROM sc WHERE city_name IS NOT NULL GROUP BY city_name)
+SELECT city_name, n_places, score,
+       CAST(row_number() OVER (ORDER BY score DESC NULLS LAST, city_name) AS INTEGER) AS rank
+FROM agg
+"""
+
+RECONCILE_COUNTS_SQL = """
+WITH hits AS (
+  SELECT unnest(json_extract(body, '$.results[*]')) AS r FROM nearby_responses WHERE json_valid(body)),
+pl AS (SELECT count(DISTINCT json_extract_string(r, '$.place_id')) AS n FROM hits),
+dt AS (SELECT count(DISTINCT json_extract_string(body, '$.result.place_id')) AS n
+       FROM detail_responses WHERE json_valid(body))
+SELECT pl.n AS n_places, dt.n AS n_details, dt.n - pl.n AS difference FROM pl, dt
+"""
+
+MISSING_DETAILS_SQL = """
+SELECT DISTINCT requested_ref FROM detail_responses
+EXCEPT
+SELECT json_extract_string(body, '$.result.place_id') FROM detail_responses
+WHERE json_valid(body) AND json_extract_string(body, '$.result.place_id') IS NOT NULL
+"""
+
+# Query name -> reference SQL, for the jobs whose result plain SQL states directly.
+REFERENCE_SQL = {
+    "popular_places": POPULAR_PLACES_SQL,
+    "places_without_grades": PLACES_WITHOUT_GRADES_SQL,
+    "places_with_counts": PLACES_WITH_COUNTS_SQL,
+    "address_mismatches": ADDRESS_MISMATCHES_SQL,
+    "distinct_cities": DISTINCT_CITIES_SQL,
+    "shared_addresses": SHARED_ADDRESSES_SQL,
+    "renumber_rows": RENUMBER_ROWS_SQL,
+    "slice_rows": SLICE_ROWS_SQL,
+    "minmax_scale": MINMAX_SCALE_SQL,
+    "describe_numeric": DESCRIBE_NUMERIC_SQL,
+    "city_hygiene": CITY_HYGIENE_SQL,
+    "city_ranking": CITY_RANKING_SQL,
+    "reconcile_counts": RECONCILE_COUNTS_SQL,
+    "missing_details": MISSING_DETAILS_SQL,
+}

@@ -16,7 +16,8 @@ from placelens.functions import values as V
 def typed_places(exports: DataFrame) -> DataFrame:
     """Add typed columns to an exported place table.
 
-    Adds ``idx`` (the leftover row index as bigint), ``rating_d``, ``total_ratings_n``,
+    Adds ``idx`` (the leftover row index as bigint), ``rating_d``, ``total_ratings_n``
+    (and its unrounded ``total_ratings_d``),
     ``price_level_d``, ``latitude``, ``longitude``, ``grades`` (``array<string>``),
     ``postal_code_t`` and ``cvr_number_n``; the original text columns stay.
     """
@@ -26,6 +27,7 @@ def typed_places(exports: DataFrame) -> DataFrame:
         V.whole_number("unnamed_0").alias("idx"),
         V.number("rating").alias("rating_d"),
         V.whole_number("total_ratings").alias("total_ratings_n"),
+        V.number("total_ratings").alias("total_ratings_d"),
         V.number("price_level").alias("price_level_d"),
         lat.alias("latitude"),
         lon.alias("longitude"),
@@ -37,7 +39,7 @@ def typed_places(exports: DataFrame) -> DataFrame:
 
 def popular(places: DataFrame, more_than: int = 2) -> DataFrame:
     """Places whose rating count is known and greater than ``more_than`` (so at least 3)."""
-    return places.filter(F.col("total_ratings_n") > more_than)
+    return places.filter(F.col("total_ratings_d") > more_than)
 
 
 def conform_types(exports: DataFrame) -> DataFrame:
