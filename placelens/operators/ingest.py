@@ -39,14 +39,13 @@ def nearby_hits(parsed: DataFrame) -> DataFrame:
     """One row per element of ``results`` in parseable nearby pages, repeats included.
 
     Keeps ``cell_seq``, ``page_no``, ``pos`` (0-based index in results), the page's
-    ``next_page_token`` and ``fetched_at``, and a ``body_key`` that orders repeated
-    landings of one page, next to the flattened result fields.
+    ``next_page_token`` and its ``landing`` number (repeated landings of one page in
+    order), next to the flattened result fields.
     """
     pages = parsed.filter(F.col("parsed")).select(
         "cell_seq",
         "page_no",
-        "fetched_at",
-        F.xxhash64("body").alias("body_key"),
+        "landing",
         F.col("doc.next_page_token").alias("next_page_token"),
         F.posexplode(F.col("doc.results")).alias("pos", "r"),
     )
@@ -55,8 +54,7 @@ def nearby_hits(parsed: DataFrame) -> DataFrame:
         "page_no",
         F.col("pos").cast("int").alias("pos"),
         "next_page_token",
-        "fetched_at",
-        "body_key",
+        "landing",
         F.col("r.place_id").alias("place_id"),
         F.col("r.reference").alias("ref"),
         F.col("r.name").alias("name"),
@@ -78,10 +76,11 @@ def _first_by(df: DataFrame, key: str, order: list[str], payload: list[str], lar
 
 
 def first_seen(hits: DataFrame) -> DataFrame:
-    """The first sighting of every place: smallest (cell_seq, page_no, pos), then earliest landing."""
+    """The first sighting of every place: pages in (cell_seq, page_no) order, repeated
+    landings of one page in landing order, results in position order."""
     named = hits.filter(F.col("place_id").isNotNull())
     payload = [c for c in HIT_FIELDS if c != "place_id"]
-    won = _first_by(named, "place_id", ["cell_seq", "page_no", "pos", "fetched_at", "body_key"], payload)
+    won = _first_by(named, "place_id", ["cell_seq", "page_no", "landing", "pos"], payload)
     return won.select(*HIT_FIELDS, "cell_seq", "page_no", "pos")
 
 
@@ -162,18 +161,17 @@ def page_yield(parsed: DataFrame, hits: DataFrame, max_page: int = 10) -> DataFr
         parsed.select(
             "cell_seq",
             "page_no",
-            "fetched_at",
-            F.xxhash64("body").alias("body_key"),
+            "landing",
             F.when(F.col("parsed"), F.col("doc.next_page_token")).alias("next_page_token"),
         ).withColumn("page", F.struct("cell_seq", "page_no")),
         "page",
-        ["fetched_at", "body_key"],
+        ["landing"],
         ["next_page_token"],
-    ).select("page.cell_seq", "page.page_no", "fetched_at", "body_key", "next_page_token")
-    # Hits from the representative landing of each page only.
+    ).select("page.cell_seq", "page.page_no", "landing", "next_page_token")
+    # Hits from the representative (earliest given) landing of each page only.
     rep_hits = hits.join(
-        pages.select("cell_seq", "page_no", "fetched_at", "body_key"),
-        ["cell_seq", "page_no", "fetched_at", "body_key"],
+        pages.select("cell_seq", "page_no", "landing"),
+        ["cell_seq", "page_no", "landing"],
         "left_semi",
     )
     winners = first_seen(rep_hits).groupBy("cell_seq", "page_no").agg(F.count(F.lit(1)).alias("new_places"))

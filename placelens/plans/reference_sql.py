@@ -151,6 +151,172 @@ SELECT json_extract_string(body, '$.result.place_id') FROM detail_responses
 WHERE json_valid(body) AND json_extract_string(body, '$.result.place_id') IS NOT NULL
 """
 
+# Nearby landings numbered per page: earliest fetched_at first, then smaller body text.
+_LANDINGS = """
+landings AS (
+    SELECT *, row_number() OVER (PARTITION BY cell_seq, page_no ORDER BY fetched_at, body) AS landing
+    FROM nearby_responses
+)"""
+
+# Every search result of every parseable landing, with its page keys and 0-based position.
+_HITS = """
+results AS (
+    SELECT cell_seq, page_no, landing, json_extract_string(body, '$.next_page_token') AS next_page_token,
+           json_extract(body, '$.results[*]') AS res
+    FROM landings WHERE json_valid(body)
+),
+hits AS (
+    SELECT cell_seq, page_no, landing, next_page_token,
+           unnest(res) AS r, unnest(generate_series(0, len(res) - 1)) AS pos
+    FROM results
+),
+flat AS (
+    SELECT cell_seq, CAST(page_no AS INTEGER) AS page_no, landing, CAST(pos AS INTEGER) AS pos, next_page_token,
+           json_extract_string(r, '$.place_id') AS place_id,
+           json_extract_string(r, '$.reference') AS ref,
+           json_extract_string(r, '$.name') AS name,
+           json_extract_string(r, '$.vicinity') AS address,
+           TRY_CAST(json_extract_string(r, '$.geometry.location.lat') AS DOUBLE) AS latitude,
+           TRY_CAST(json_extract_string(r, '$.geometry.location.lng') AS DOUBLE) AS longitude,
+           TRY_CAST(json_extract_string(r, '$.rating') AS DOUBLE) AS rating,
+           TRY_CAST(json_extract_string(r, '$.user_ratings_total') AS BIGINT) AS total_ratings,
+           CASE WHEN json_type(r, '$.types') = 'ARRAY' THEN json_extract_string(r, '$.types[*]') END AS types
+    FROM hits
+),
+first_seen AS (
+    SELECT * FROM flat WHERE place_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY place_id ORDER BY cell_seq, page_no, landing, pos) = 1
+)"""
+
+NEARBY_HITS_SQL = f"""
+WITH {_LANDINGS}, {_HITS}
+SELECT cell_seq, page_no, pos, next_page_token, place_id, ref, name, address,
+       latitude, longitude, rating, total_ratings, types
+FROM flat
+"""
+
+DISCOVER_PLACES_SQL = f"""
+WITH {_LANDINGS}, {_HITS}
+SELECT place_id, ref, name, address, latitude, longitude, rating, total_ratings, types, cell_seq, page_no, pos
+FROM first_seen
+"""
+
+DETAIL_REQUESTS_SQL = f"""
+WITH {_LANDINGS}, {_HITS}
+SELECT place_id, ref, 'https://maps.example.test/maps/api/place/details/json?place_id=' || ref AS url
+FROM first_seen
+"""
+
+# New places per page: only the first given landing of each page counts, hits in page order.
+_PAGE_YIELD = """
+pages AS (SELECT * FROM landings QUALIFY row_number() OVER (PARTITION BY cell_seq, page_no ORDER BY landing) = 1),
+page_hits AS (
+    SELECT cell_seq, page_no, unnest(res) AS r, unnest(generate_series(0, len(res) - 1)) AS pos
+    FROM (SELECT cell_seq, page_no, json_extract(body, '$.results[*]') AS res FROM pages WHERE json_valid(body))
+),
+new_hits AS (
+    SELECT cell_seq, page_no FROM page_hits WHERE json_extract_string(r, '$.place_id') IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY json_extract_string(r, '$.place_id') ORDER BY cell_seq, page_no, pos) = 1
+),
+yield AS (
+    SELECT p.cell_seq, CAST(p.page_no AS INTEGER) AS page_no,
+           (SELECT count(*) FROM new_hits n WHERE n.cell_seq = p.cell_seq AND n.page_no = p.page_no) AS new_places,
+           CASE WHEN json_valid(p.body) THEN json_extract_string(p.body, '$.next_page_token') END AS token
+    FROM pages p
+)"""
+
+PAGE_YIELD_SQL = f"""
+WITH {_LANDINGS}, {_PAGE_YIELD}
+SELECT cell_seq, page_no, new_places, token IS NOT NULL AS has_token,
+       token IS NOT NULL AND new_places >= 2 AND page_no < 10 AS next_due
+FROM yield
+"""
+
+NEXT_PAGE_REQUESTS_SQL = f"""
+WITH landings AS (
+    SELECT *, row_number() OVER (PARTITION BY cell_seq, page_no ORDER BY fetched_at, body) AS landing
+    FROM nearby_responses WHERE json_valid(body)
+), {_PAGE_YIELD}
+SELECT cell_seq, page_no + 1 AS next_page_no,
+       'https://maps.example.test/maps/api/place/nearbysearch/json?pagetoken=' || token AS url
+FROM yield WHERE token IS NOT NULL AND new_places >= 2 AND page_no < 10
+"""
+
+# Detail fetches that returned a place, and the latest fetch of each returned place.
+_DETAILS = """
+returned AS (
+    SELECT fetch_seq, requested_ref, fetched_at, body,
+           json_extract_string(body, '$.result.place_id') AS place_id,
+           json_extract_string(body, '$.result.reference') AS ref,
+           json_extract_string(body, '$.status') AS status
+    FROM detail_responses
+    WHERE json_valid(body) AND json_extract_string(body, '$.result.place_id') IS NOT NULL
+),
+latest AS (SELECT * FROM returned QUALIFY row_number() OVER (PARTITION BY place_id ORDER BY fetch_seq DESC) = 1),
+latest_flat AS (
+    SELECT place_id, ref, requested_ref, fetch_seq,
+           json_extract_string(body, '$.result.business_status') AS business_status,
+           json_extract_string(body, '$.result.formatted_address') AS formatted_address,
+           json_extract_string(body, '$.result.formatted_phone_number') AS formatted_phone_number,
+           TRY_CAST(json_extract_string(body, '$.result.price_level') AS INTEGER) AS price_level,
+           json_extract_string(body, '$.result.website') AS website,
+           CASE WHEN json_array_length(body, '$.result.opening_hours.periods') = 7 THEN
+               list_transform(json_extract(body, '$.result.opening_hours.periods[*]'),
+                   lambda p: {'open': json_extract_string(p, '$.open.time'), 'close': json_extract_string(p, '$.close.time')})
+           END AS opening_hours
+    FROM latest
+),
+reviews AS (
+    SELECT place_id AS id, unnest(json_extract(body, '$.result.reviews[*]')) AS rv FROM latest
+)"""
+
+DETAIL_RESULTS_SQL = f"""
+WITH {_DETAILS}
+SELECT fetch_seq, requested_ref, fetched_at, place_id, ref, status FROM returned
+"""
+
+PLACE_DETAILS_SQL = f"""
+WITH {_DETAILS}
+SELECT * FROM latest_flat
+"""
+
+DETAIL_REVIEWS_SQL = f"""
+WITH {_DETAILS}
+SELECT id, json_extract_string(rv, '$.author_name') AS author_name,
+       json_extract_string(rv, '$.language') AS language,
+       TRY_CAST(json_extract_string(rv, '$.rating') AS INTEGER) AS rating,
+       TRY_CAST(json_extract_string(rv, '$.time') AS BIGINT) AS time,
+       json_extract_string(rv, '$.text') AS text
+FROM reviews
+"""
+
+REVIEWS_PER_PLACE_SQL = f"""
+WITH {_DETAILS}
+SELECT id, count(*) AS n_reviews, count(*) FILTER (WHERE json_extract_string(rv, '$.text') IS NULL) AS n_without_text
+FROM reviews GROUP BY id
+"""
+
+REVIEW_COVERAGE_SQL = f"""
+WITH {_DETAILS}
+SELECT count(*) AS n_reviews, count(DISTINCT id) AS n_places,
+       count(*) FILTER (WHERE json_extract_string(rv, '$.text') IS NULL) AS n_without_text,
+       count(DISTINCT id) - count(*) FILTER (WHERE json_extract_string(rv, '$.text') IS NULL) AS difference
+FROM reviews
+"""
+
+COMBINED_PLACES_SQL = f"""
+WITH {_LANDINGS}, {_HITS}, {_DETAILS},
+by_ref AS (SELECT * FROM latest_flat WHERE ref IS NOT NULL QUALIFY row_number() OVER (PARTITION BY ref ORDER BY fetch_seq DESC) = 1)
+SELECT p.place_id, p.ref, p.name, p.address, p.latitude, p.longitude, p.rating, p.total_ratings,
+       d.business_status, d.formatted_address, d.formatted_phone_number, d.price_level, d.website
+FROM first_seen p LEFT JOIN by_ref d ON p.ref = d.ref
+"""
+
+SEARCH_NAMES_SQL = f"""
+WITH {_LANDINGS}, {_HITS}
+SELECT place_id, name, address FROM first_seen WHERE contains(lower(name), 'pizza')
+"""
+
 # Query name -> reference SQL, for the jobs whose result plain SQL states directly.
 REFERENCE_SQL = {
     "popular_places": POPULAR_PLACES_SQL,
@@ -167,4 +333,16 @@ REFERENCE_SQL = {
     "city_ranking": CITY_RANKING_SQL,
     "reconcile_counts": RECONCILE_COUNTS_SQL,
     "missing_details": MISSING_DETAILS_SQL,
+    "nearby_hits": NEARBY_HITS_SQL,
+    "discover_places": DISCOVER_PLACES_SQL,
+    "detail_requests": DETAIL_REQUESTS_SQL,
+    "page_yield": PAGE_YIELD_SQL,
+    "next_page_requests": NEXT_PAGE_REQUESTS_SQL,
+    "detail_results": DETAIL_RESULTS_SQL,
+    "place_details": PLACE_DETAILS_SQL,
+    "detail_reviews": DETAIL_REVIEWS_SQL,
+    "reviews_per_place": REVIEWS_PER_PLACE_SQL,
+    "review_coverage": REVIEW_COVERAGE_SQL,
+    "combined_places": COMBINED_PLACES_SQL,
+    "search_names": SEARCH_NAMES_SQL,
 }

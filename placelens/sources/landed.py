@@ -7,7 +7,7 @@ JSON object lands in the ``_corrupt`` field so callers can quarantine it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 NEARBY_BODY_SCHEMA = (
@@ -41,10 +41,21 @@ def parse_body(body: Column, schema: str) -> Column:
     return F.from_json(body, schema, _JSON_OPTIONS)
 
 
+def numbered_landings(responses: DataFrame) -> DataFrame:
+    """Add ``landing``: 1 for the first landing of a page, then 2, 3, ... for repeats.
+
+    Landings of one (cell_seq, page_no) are ordered by ``fetched_at``, then by body text.
+    A page lands only a few times, so each window partition is small; the window's one
+    shuffle moves the raw rows before any parsing.
+    """
+    w = Window.partitionBy("cell_seq", "page_no").orderBy("fetched_at", "body")
+    return responses.withColumn("landing", F.row_number().over(w))
+
+
 def parsed_nearby(responses: DataFrame) -> DataFrame:
-    """Nearby-search responses with the parsed body in ``doc`` and a ``parsed`` flag."""
+    """Numbered nearby-search landings with the parsed body in ``doc`` and a ``parsed`` flag."""
     doc = parse_body(F.col("body"), NEARBY_BODY_SCHEMA)
-    return responses.withColumn("doc", doc).withColumn(
+    return numbered_landings(responses).withColumn("doc", doc).withColumn(
         "parsed", F.col("doc._corrupt").isNull() & F.col("body").isNotNull()
     )
 

@@ -1,3 +1,4 @@
+import datetime
 import glob
 import math
 import os
@@ -9,6 +10,18 @@ from placelens.plans import cleaning, discovery, ranking
 from placelens.plans.reference_sql import REFERENCE_SQL
 
 JOBS = {
+    "nearby_hits": discovery.nearby_hits,
+    "discover_places": discovery.discover_places,
+    "detail_requests": discovery.detail_requests,
+    "page_yield": discovery.page_yield,
+    "next_page_requests": discovery.next_page_requests,
+    "detail_results": discovery.detail_results,
+    "place_details": discovery.place_details,
+    "detail_reviews": discovery.detail_reviews,
+    "reviews_per_place": discovery.reviews_per_place,
+    "review_coverage": discovery.review_coverage,
+    "combined_places": discovery.combined_places,
+    "search_names": discovery.search_names,
     "popular_places": ranking.popular_places,
     "places_without_grades": ranking.places_without_grades,
     "places_with_counts": ranking.places_with_counts,
@@ -27,8 +40,15 @@ JOBS = {
 
 
 def _norm(v):
+    """Comparable form of a value: rounded floats, nested lists and structs as tuples."""
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None)
     return v
 
 
