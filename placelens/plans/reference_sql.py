@@ -26,6 +26,15 @@ def _grade_average(col: str) -> str:
     )
 
 
+def _mean3(a: str, b: str, c: str) -> str:
+    """Mean of three values skipping NULLs; NULL when all three are."""
+    return (
+        f"(CASE WHEN {a} IS NULL AND {b} IS NULL AND {c} IS NULL THEN NULL "
+        f"ELSE (coalesce({a}, 0) + coalesce({b}, 0) + coalesce({c}, 0)) "
+        f"/ (({a} IS NOT NULL)::INT + ({b} IS NOT NULL)::INT + ({c} IS NOT NULL)::INT) END)"
+    )
+
+
 POPULAR_PLACES_SQL = f"""
 SELECT {_int('unnamed_0')} AS unnamed_0, ref, name, {_int('total_ratings')} AS total_ratings
 FROM place_exports WHERE {_num('total_ratings')} > 2
@@ -317,6 +326,95 @@ WITH {_LANDINGS}, {_HITS}
 SELECT place_id, name, address FROM first_seen WHERE contains(lower(name), 'pizza')
 """
 
+def _grade_count(col: str) -> str:
+    """Number of grades in list text: none for NULL or [], four for Elite, else the list length."""
+    items = f"regexp_extract_all({col}, '[0-9]+(?:\\.[0-9]+)?|Elite')"
+    return f"CAST(CASE WHEN {col} IS NULL THEN 0 WHEN list_contains({items}, 'Elite') THEN 4 ELSE len({items}) END AS INTEGER)"
+
+
+GRADE_SUMMARY_SQL = f"""
+SELECT {_int('unnamed_0')} AS unnamed_0, {_grade_count('smileys')} AS smileys_count,
+       {_grade_average('smileys')} AS smileys_average
+FROM place_exports
+"""
+
+MISSING_FLAGS_SQL = f"""
+SELECT {_int('unnamed_0')} AS unnamed_0, CAST({_num('price_level')} IS NULL AS INTEGER) AS no_price,
+       CAST({_grade_average('smileys')} IS NULL AS INTEGER) AS no_smileys
+FROM place_exports
+"""
+
+# Every ranking input and derived column of the popular export rows, statistics over all of them.
+_FEATURES = f"""
+p AS (
+  SELECT {_int('unnamed_0')} AS unnamed_0, ref, name, city_name, {_num('rating')} AS r,
+         {_num('total_ratings')} AS n, {_num('price_level')} AS pl, {_grade_average('smileys')} AS g
+  FROM place_exports WHERE {_num('total_ratings')} > 2),
+s1 AS (SELECT min(r) r0, max(r) r1, min(pl) p0, max(pl) p1, avg(pl) pm, min(g) g0, max(g) g1, avg(g) gm FROM p),
+d AS (
+  SELECT *, ln(n) AS w,
+         coalesce(pl, pm) AS pl_filled, coalesce(g, gm) AS g_filled,
+         p1 - (pl - p0) AS pt, g1 - (g - g0) AS gt,
+         coalesce(p1 - (pl - p0), p1 + p0 - pm) AS ptf, coalesce(g1 - (g - g0), g1 + g0 - gm) AS gtf
+  FROM p, s1),
+e AS (SELECT *, r * w AS rw, pt * w AS pw, ptf * w AS pwf FROM d),
+s2 AS (SELECT min(rw) rw0, max(rw) rw1, min(pw) pw0, max(pw) pw1, min(pwf) pwf0, max(pwf) pwf1 FROM e),
+m AS (
+  SELECT *,
+    CASE WHEN r IS NULL THEN NULL WHEN r1 = r0 THEN 0.0 ELSE (r - r0) / (r1 - r0) END AS mr,
+    CASE WHEN pt IS NULL THEN NULL WHEN p1 = p0 THEN 0.0 ELSE (pt - p0) / (p1 - p0) END AS mp,
+    CASE WHEN gt IS NULL THEN NULL WHEN g1 = g0 THEN 0.0 ELSE (gt - g0) / (g1 - g0) END AS mq,
+    CASE WHEN ptf IS NULL THEN NULL WHEN p1 = p0 THEN 0.0 ELSE (ptf - p0) / (p1 - p0) END AS mpf,
+    CASE WHEN gtf IS NULL THEN NULL WHEN g1 = g0 THEN 0.0 ELSE (gtf - g0) / (g1 - g0) END AS mqf,
+    CASE WHEN rw IS NULL THEN NULL WHEN rw1 = rw0 THEN 0.0 ELSE (rw - rw0) / (rw1 - rw0) END AS mrw,
+    CASE WHEN pw IS NULL THEN NULL WHEN pw1 = pw0 THEN 0.0 ELSE (pw - pw0) / (pw1 - pw0) END AS mpw,
+    CASE WHEN pwf IS NULL THEN NULL WHEN pwf1 = pwf0 THEN 0.0 ELSE (pwf - pwf0) / (pwf1 - pwf0) END AS mpwf
+  FROM e, s2),
+ranked AS (
+  SELECT *,
+    {_mean3('mr', 'mp', 'mq')} AS ranking_scaled,
+    {_mean3('mr', 'mpf', 'mqf')} AS ranking_scaled_filled,
+    {_mean3('mrw', 'mpw', 'mq')} AS ranking_weighted_scaled,
+    {_mean3('mrw', 'mpwf', 'mqf')} AS ranking_weighted_scaled_filled
+  FROM m)"""
+
+IMPUTE_MEAN_SQL = f"""
+WITH {_FEATURES}
+SELECT unnamed_0, pl_filled AS price_level_filled, g_filled AS smileys_average_filled FROM ranked
+"""
+
+REVERSE_SCALE_SQL = f"""
+WITH {_FEATURES}
+SELECT unnamed_0, pt AS price_level_traversed, gt AS smileys_average_traversed FROM ranked
+"""
+
+POPULARITY_WEIGHTS_SQL = f"""
+WITH {_FEATURES}
+SELECT unnamed_0, w AS total_ratings_log, rw AS rating_weighted, pw AS price_weighted, pwf AS price_weighted_filled
+FROM ranked
+"""
+
+PLACE_RANKINGS_SQL = f"""
+WITH {_FEATURES}
+SELECT unnamed_0, ref, city_name, ranking_scaled, ranking_scaled_filled, ranking_weighted_scaled,
+       ranking_weighted_scaled_filled
+FROM ranked
+"""
+
+TOP_PLACES_SQL = f"""
+WITH {_FEATURES},
+stacked AS (
+  SELECT 'ranking_scaled_filled' AS measure, unnamed_0, ref, name, ranking_scaled_filled AS value FROM ranked
+  UNION ALL
+  SELECT 'ranking_weighted_scaled_filled', unnamed_0, ref, name, ranking_weighted_scaled_filled FROM ranked)
+SELECT * FROM (
+  SELECT measure,
+         CAST(row_number() OVER (PARTITION BY measure ORDER BY value DESC NULLS LAST, ref, unnamed_0) AS INTEGER) AS rank,
+         unnamed_0, ref, name, value
+  FROM stacked)
+WHERE rank <= 5
+"""
+
 # Query name -> reference SQL, for the jobs whose result plain SQL states directly.
 REFERENCE_SQL = {
     "popular_places": POPULAR_PLACES_SQL,
@@ -345,4 +443,11 @@ REFERENCE_SQL = {
     "review_coverage": REVIEW_COVERAGE_SQL,
     "combined_places": COMBINED_PLACES_SQL,
     "search_names": SEARCH_NAMES_SQL,
+    "grade_summary": GRADE_SUMMARY_SQL,
+    "missing_flags": MISSING_FLAGS_SQL,
+    "impute_mean": IMPUTE_MEAN_SQL,
+    "reverse_scale": REVERSE_SCALE_SQL,
+    "popularity_weights": POPULARITY_WEIGHTS_SQL,
+    "place_rankings": PLACE_RANKINGS_SQL,
+    "top_places": TOP_PLACES_SQL,
 }
