@@ -15,9 +15,14 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record index in the lo
 
 
 def renumber(df: DataFrame, order: str, out: str = "row_no", partitions: int | None = None) -> DataFrame:
-    """Number rows from 0 in ``order`` (a unique key) without a single-task window."""
-    n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = df.repartitionByRange(int(n), F.col(order)).sortWithinPartitions(order)
+    """Number rows from 0 in ``order`` (a unique key) without a single-task window.
+
+    Without an explicit ``partitions`` count, adaptive execution may merge adjacent
+    small ranges; merging keeps their order, so the numbering is unchanged.
+    """
+    ranged = (
+        df.repartitionByRange(partitions, F.col(order)) if partitions else df.repartitionByRange(F.col(order))
+    ).sortWithinPartitions(order)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).withColumns(
         {
             "_part": F.shiftright(F.col("_mid"), _LOCAL_BITS),

@@ -1,35 +1,21 @@
-"""Making the package importable on Python workers.
+"""Sending this package's Python code to executors.
 
-Jobs that run Python on executors (page parsing, similarity scoring) pickle
-functions by reference to this package. When the package is not installed on
-the workers, the first such job zips it once per SparkContext and ships it with
-``addPyFile``, the standard way to distribute job code.
+Jobs that run Python on executors (page parsing, similarity scoring) send their
+functions with cloudpickle. Registering the package for pickling by value makes
+those functions, and the helpers they call, travel inside the task itself, so
+executors need no installed copy of the package and no file is written for it.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
-import zipfile
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-_SHIPPED_FLAG = "_placelens_shipped"
+_PACKAGE = __name__.split(".")[0]
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Ship this package to the executors' Python path once per SparkContext."""
-    sc = spark.sparkContext
-    if getattr(sc, _SHIPPED_FLAG, False):
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    root = os.path.dirname(pkg_dir)
-    archive = os.path.join(tempfile.mkdtemp(prefix="placelens-code-"), "placelens.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(pkg_dir):
-            for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
-                    full = os.path.join(folder, f)
-                    zf.write(full, os.path.relpath(full, root))
-    sc.addPyFile(archive)
-    setattr(sc, _SHIPPED_FLAG, True)
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Pickle this package's functions by value whenever a job sends them to executors."""
+    cloudpickle.register_pickle_by_value(sys.modules[_PACKAGE])
