@@ -285,6 +285,19 @@ def _to_int(v: str | None) -> int | None:
 # ---------------------------------------------------------------- Spark jobs
 
 
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Give CPU-bound Python parsing at least one partition per core.
+
+    A large page table already arrives in many scan partitions and is left as it is;
+    only an input with fewer partitions than the default parallelism (a table stored
+    as a few large row groups) is spread round-robin, which cannot skew.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def listing_hits(pages: DataFrame) -> DataFrame:
     """One row per review-site search hit: ref, pos, name, url, plus the page's fetch keys."""
     ship_package(pages.sparkSession)
@@ -299,7 +312,7 @@ def listing_hits(pages: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["ref", "page_url", "fetched_at", "pos", "name", "url"])
 
     schema = "ref string, page_url string, fetched_at timestamp, pos int, name string, url string"
-    return pages.select("ref", "url", "fetched_at", "html").mapInPandas(run, schema)
+    return spread_for_python(pages.select("ref", "url", "fetched_at", "html")).mapInPandas(run, schema)
 
 
 def registry_candidates(pages: DataFrame) -> DataFrame:
@@ -318,7 +331,7 @@ def registry_candidates(pages: DataFrame) -> DataFrame:
             )
 
     schema = "ref string, fetched_at timestamp, pos int, url string, candidate_name string, candidate_address string"
-    return pages.select("ref", "fetched_at", "html").mapInPandas(run, schema)
+    return spread_for_python(pages.select("ref", "fetched_at", "html")).mapInPandas(run, schema)
 
 
 def inspection_grades(pages: DataFrame) -> DataFrame:
@@ -338,7 +351,7 @@ def inspection_grades(pages: DataFrame) -> DataFrame:
             )
 
     schema = "url string, fetched_at timestamp, smileys array<string>, cvr_number bigint"
-    return pages.select("url", "fetched_at", "html").mapInPandas(run, schema)
+    return spread_for_python(pages.select("url", "fetched_at", "html")).mapInPandas(run, schema)
 
 
 def company_numbers(pages: DataFrame) -> DataFrame:
@@ -356,7 +369,7 @@ def company_numbers(pages: DataFrame) -> DataFrame:
             )
 
     schema = "url string, fetched_at timestamp, cvr_number bigint"
-    return pages.select("url", "fetched_at", "html").mapInPandas(run, schema)
+    return spread_for_python(pages.select("url", "fetched_at", "html")).mapInPandas(run, schema)
 
 
 def review_blocks(pages: DataFrame) -> DataFrame:
@@ -376,7 +389,7 @@ def review_blocks(pages: DataFrame) -> DataFrame:
         "ref string, url string, name string, text string, rating double, lang int, "
         "source string, listing_name string"
     )
-    return pages.select("ref", "url", "html").mapInPandas(run, schema)
+    return spread_for_python(pages.select("ref", "url", "html")).mapInPandas(run, schema)
 
 
 def with_language_code(reviews: DataFrame, languages: DataFrame) -> DataFrame:
