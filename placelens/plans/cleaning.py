@@ -10,6 +10,7 @@ from placelens.operators.ordering import renumber
 from placelens.plans.ranking import exported_places
 from placelens.sources import sinks
 from placelens.sources.exports import popular
+from placelens.plans import sql_text as S
 
 
 def shared_addresses(spark: SparkSession, base: str) -> DataFrame:
@@ -18,6 +19,15 @@ def shared_addresses(spark: SparkSession, base: str) -> DataFrame:
     return duplicates.shared_addresses(rows).select("unnamed_0", "ref", "name", "address", "n_same")
 
 
+# Reference SQL (DuckDB, over the tables as views) stating what the job above returns.
+SHARED_ADDRESSES_SQL = f"""
+SELECT {S.whole('unnamed_0')} AS unnamed_0, ref, name, address,
+       count(*) OVER (PARTITION BY address) AS n_same
+FROM place_exports WHERE address IS NOT NULL
+QUALIFY count(*) OVER (PARTITION BY address) > 1
+"""
+
+
 def duplicate_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Pairs of popular places at one address whose names contain one another, for review."""
     rows = popular(exported_places(spark, base)).select(F.col("idx").alias("unnamed_0"), "name", "address")

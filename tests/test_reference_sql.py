@@ -2,12 +2,12 @@ import datetime
 import glob
 import math
 import os
+import sys
 
 import duckdb
 import pytest
 
 from placelens.plans import cleaning, discovery, ranking
-from placelens.plans.reference_sql import REFERENCE_SQL
 
 JOBS = {
     "grade_summary": ranking.grade_summary,
@@ -64,12 +64,13 @@ def _rows(rows):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_reference_sql(spark, data_root, folder, name):
     base = os.path.join(data_root, folder)
     con = duckdb.connect()
     for f in glob.glob(f"{base}/*.parquet"):
         con.execute(f"CREATE VIEW {os.path.basename(f)[:-8]} AS SELECT * FROM read_parquet('{f}')")
-    expected = _rows(con.execute(REFERENCE_SQL[name]).fetchall())
+    module = sys.modules[JOBS[name].__module__]
+    expected = _rows(con.execute(getattr(module, name.upper() + "_SQL")).fetchall())
     got = _rows(JOBS[name](spark, base).collect())
     assert got == expected
