@@ -3,7 +3,8 @@
 Stage tables are written as Parquet (or CSV with a header and quoted multi-line
 fields, or UTF-8 JSON lines) into a folder of their own. Jobs that must persist a
 stage write it under the cluster's shared ``spark.checkpoint.dir``; only when that
-setting is absent (local runs) is a fresh local folder created and recorded.
+setting is absent in a local-mode session is a fresh local folder created and
+recorded; a cluster session without the setting is an error.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        # Executors on other machines cannot read a folder on this one.
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="placelens-"))
     return sc.getCheckpointDir().rstrip("/")
 
