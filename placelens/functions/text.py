@@ -47,6 +47,12 @@ def clean_name(name: Column, cities: Column, stopwords: Column) -> Column:
     return F.when(name.isNotNull(), F.array_join(remove_stopwords(toks, stopwords), " "))
 
 
+def clean_name_without(name: Column, drop_positions: Column, stopwords: Column) -> Column:
+    """Search name given the 0-based positions of the city tokens to drop, then stopwords."""
+    toks = F.filter(tokens(name), lambda t, i: ~F.array_contains(drop_positions, i))
+    return F.when(name.isNotNull(), F.array_join(remove_stopwords(toks, stopwords), " "))
+
+
 def match_address(street_: Column, postal_code: Column, city: Column) -> Column:
     """Address used for inspection matching, with fallbacks for missing parts.
 

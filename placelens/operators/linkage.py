@@ -31,32 +31,68 @@ def top_tokens(counts: DataFrame, k: int = 30) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(w).cast("int")).select("rank", "token", "n")
 
 
-def search_lists(names: DataFrame, cities: DataFrame, k: int = 30) -> DataFrame:
-    """One row holding the city list and the ranked stopword list used to clean names.
+# City names travel to every task as one array while there are at most this many;
+# beyond it the city tokens of each name are found with a join instead.
+MAX_SHIPPED_CITIES = 100_000
+
+
+def search_lists(names: DataFrame, cities: DataFrame, k: int = 30, max_cities: int = MAX_SHIPPED_CITIES) -> DataFrame:
+    """One row holding the ranked stopword list and the city list used to clean names.
 
     Stopwords come from all raw names given; cities are the distinct non-NULL city names.
-    Both are tiny (k tokens and one entry per city), so they travel as one broadcast row.
+    The stopword list has at most ``k`` entries. The distinct cities are counted first;
+    up to ``max_cities`` they are listed in the row, and above it ``cities`` is NULL and
+    :func:`with_clean_names` removes city tokens with a join against the city table.
     """
     stop = top_tokens(token_counts(names), k).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "token"))), lambda s: s["token"]).alias(
             "stopwords"
         )
     )
-    city = cities.filter(F.col("city_name").isNotNull()).agg(
-        F.array_sort(F.collect_set("city_name")).alias("cities")
-    )
+    distinct = cities.filter(F.col("city_name").isNotNull()).select("city_name").distinct()
+    if distinct.count() <= max_cities:
+        city = distinct.agg(F.coalesce(F.array_sort(F.collect_list("city_name")), F.array().cast("array<string>")).alias("cities"))
+    else:
+        city = stop.sparkSession.range(1).select(F.lit(None).cast("array<string>").alias("cities"))
     return stop.crossJoin(city).select(
-        F.coalesce("stopwords", F.array().cast("array<string>")).alias("stopwords"),
-        F.coalesce("cities", F.array().cast("array<string>")).alias("cities"),
+        F.coalesce("stopwords", F.array().cast("array<string>")).alias("stopwords"), "cities"
     )
 
 
-def with_clean_names(df: DataFrame, lists: DataFrame, name: str = "name") -> DataFrame:
-    """Add ``clean_name`` using a one-row table of ``cities`` and ``stopwords``."""
-    joined = df.crossJoin(F.broadcast(lists))
-    return joined.withColumn(
-        "clean_name", T.clean_name(F.col(name), F.col("cities"), F.col("stopwords"))
-    ).drop("cities", "stopwords")
+def city_token_positions(df: DataFrame, key: str, name: str, cities: DataFrame) -> DataFrame:
+    """``df`` with ``_city_pos``: 0-based positions of the first occurrence of every city-name
+    token in ``name``, found by joining the distinct tokens of each name with the city table.
+
+    ``key`` must be unique per row. Used when the city list is too long to ship to every task.
+    """
+    toks = df.select(key, F.posexplode(T.tokens(F.col(name))).alias("pos", "token"))
+    first = toks.groupBy(key, "token").agg(F.min("pos").alias("pos"))
+    city = cities.filter(F.col("city_name").isNotNull()).select(F.col("city_name").alias("token")).distinct()
+    hits = first.join(city, "token", "left_semi").groupBy(key).agg(F.collect_list("pos").alias("_city_pos"))
+    return df.join(hits, key, "left")
+
+
+def with_clean_names(
+    df: DataFrame, lists: DataFrame, name: str = "name", key: str | None = None, cities: DataFrame | None = None
+) -> DataFrame:
+    """Add ``clean_name`` using the one-row table from :func:`search_lists`.
+
+    When that row lists the cities they are applied as an array; when it does not (too
+    many cities to ship), ``key`` (unique per row) and the ``cities`` table are required.
+    """
+    shipped = lists.select(F.col("cities").isNotNull()).first()[0]
+    if shipped:
+        joined = df.crossJoin(F.broadcast(lists))
+        return joined.withColumn(
+            "clean_name", T.clean_name(F.col(name), F.col("cities"), F.col("stopwords"))
+        ).drop("cities", "stopwords")
+    if key is None or cities is None:
+        raise ValueError("a row key and the city table are needed when the city list is not shipped")
+    marked = city_token_positions(df, key, name, cities).crossJoin(F.broadcast(lists.select("stopwords")))
+    drop = F.coalesce(F.col("_city_pos"), F.array().cast("array<int>"))
+    return marked.withColumn(
+        "clean_name", T.clean_name_without(F.col(name), drop, F.col("stopwords"))
+    ).drop("_city_pos", "stopwords")
 
 
 def with_match_keys(df: DataFrame, address: str, postal_code: str, city: str) -> DataFrame:

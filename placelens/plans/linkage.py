@@ -31,7 +31,9 @@ def _export_lists(exports: DataFrame) -> DataFrame:
 def clean_names(spark: SparkSession, base: str) -> DataFrame:
     """Search name of every exported place: city tokens and corpus stopwords removed."""
     exports = exported_places(spark, base)
-    named = linkage.with_clean_names(exports.select("idx", "name"), _export_lists(exports))
+    named = linkage.with_clean_names(
+        exports.select("idx", "name"), _export_lists(exports), key="idx", cities=exports.select("city_name")
+    )
     return named.select(F.col("idx").alias("unnamed_0"), "clean_name")
 
 
@@ -53,6 +55,8 @@ def match_keys(spark: SparkSession, base: str) -> DataFrame:
     named = linkage.with_clean_names(
         exports.select("idx", "name", "address", _postal_or_null("postal_code").alias("pc"), "city_name"),
         _export_lists(exports),
+        key="idx",
+        cities=exports.select("city_name"),
     )
     keyed = linkage.with_match_keys(named, "address", "pc", "city_name")
     return keyed.select(F.col("idx").alias("unnamed_0"), "match_address", "query_text")
@@ -109,7 +113,7 @@ def located_search_keys(spark: SparkSession, base: str) -> DataFrame:
         spark, geo.last_containing_area(found, read_table(spark, base, "postal_areas")), "located_for_linkage"
     )
     lists = linkage.search_lists(located.select("name"), located.select("city_name"))
-    named = linkage.with_clean_names(located, lists)
+    named = linkage.with_clean_names(located, lists, key="place_id", cities=located.select("city_name"))
     return linkage.with_match_keys(named, "address", "postal_code", "city_name")
 
 

@@ -95,7 +95,9 @@ def enrich_stream(
 
     def link_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        named = linkage.with_clean_names(batch, s.read.parquet(lists_path))
+        named = linkage.with_clean_names(
+            batch, s.read.parquet(lists_path), key="place_id", cities=s.read.parquet(places_path).select("city_name")
+        )
         keys = linkage.with_match_keys(named, "address", "postal_code", "city_name")
         linked = link_jobs.link_places(keys, s.read.parquet(candidates_path), s.read.parquet(inspections_path), threshold)
         linked.select(
@@ -125,7 +127,10 @@ def resume_enrichment(spark: SparkSession, base: str, threshold: float = 50) ->
     lists = linkage.search_lists(exports.select("name"), exports.select("city_name"))
     pc = F.when(F.trim("postal_code").isin("", "nan"), F.lit(None).cast("string")).otherwise(F.col("postal_code"))
     named = linkage.with_clean_names(
-        todo.select(F.col("idx").alias("place_id"), "ref", "name", "address", pc.alias("pc"), "city_name"), lists
+        todo.select(F.col("idx").alias("place_id"), "ref", "name", "address", pc.alias("pc"), "city_name"),
+        lists,
+        key="place_id",
+        cities=exports.select("city_name"),
     )
     keys = linkage.with_match_keys(named, "address", "pc", "city_name")
     linked = link_jobs.link_places(keys, link_jobs.registry_candidates(spark, base), link_jobs.inspections(spark, base), threshold)
