@@ -7,91 +7,112 @@ Both jobs first *whiten* the coordinates with the Cholesky factor of ``H``, so t
 kernel becomes ``exp(-|u_p - u_q|^2 / 2)`` in plain Euclidean units, and collapse
 repeated locations into weights (a location shared by many places is one row).
 
+The bandwidth is one aggregate pass whose five numbers enter the plan as literals.
 ``exact_density`` joins each location with the locations in its own and the eight
 neighbouring grid cells of side ``R``, where ``R`` is chosen so that every omitted
 term is below ``1e-15 / n``: the sum is exact to double precision, and the join
 never pairs points that cannot contribute. ``binned_density`` is the scalable
 approximation: weights are spread bilinearly onto a grid of spacing ``delta``,
-convolved with the separable kernel one axis at a time (two aggregations over a
-small broadcast table of kernel offsets), and read back bilinearly at each point.
+convolved with the separable kernel one axis at a time (two aggregations, the kernel
+offsets generated beside each grid node), and read back bilinearly at each point.
 Its work depends on the grid, not on the number of point pairs.
 """
 
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _stats(points: DataFrame) -> DataFrame:
-    """One row: n and the whitening factors of H (NULL when S is singular or n < 2)."""
-    s = points.agg(
+class Bandwidth(NamedTuple):
+    """Scott's-rule bandwidth of a point set: its size and the whitening factors of ``H``."""
+
+    n: int
+    la: float | None
+    lb: float | None
+    lc: float | None
+    norm: float | None
+
+    @property
+    def usable(self) -> bool:
+        return self.norm is not None
+
+
+def bandwidth(points: DataFrame) -> Bandwidth:
+    """One aggregate pass over ``x``, ``y``; the five numbers come back to the driver.
+
+    The factors are NULL when the sample covariance is singular or there are fewer than two points.
+    """
+    row = points.agg(
         F.count(F.lit(1)).alias("n"),
         F.var_samp("x").alias("sxx"),
         F.var_samp("y").alias("syy"),
         F.covar_samp("x", "y").alias("sxy"),
-    )
-    f = F.pow(F.col("n").cast("double"), F.lit(-1.0 / 3.0))
-    det = F.col("sxx") * F.col("syy") - F.col("sxy") * F.col("sxy")
-    ok = (F.col("n") >= 2) & (det > 0) & (F.col("sxx") > 0)
-    h11, h12, h22 = f * F.col("sxx"), f * F.col("sxy"), f * F.col("syy")
-    a = F.sqrt(h11)
-    b = F.try_divide(h12, a)
-    c = F.sqrt(h22 - b * b)
-    return s.select(
-        "n",
-        F.when(ok, a).alias("la"),
-        F.when(ok, b).alias("lb"),
-        F.when(ok, c).alias("lc"),
-        F.when(ok, 2 * math.pi * F.col("n") * f * F.sqrt(det)).alias("norm"),
-    )
-
-
-def _whitened_locations(points: DataFrame, stats: DataFrame) -> DataFrame:
+    ).first()
+    n, sxx, syy, sxy = row.n, row.sxx, row.syy, row.sxy
+    if n < 2 or sxx is None or syy is None or sxy is None:
+        return Bandwidth(n, None, None, None, None)
+    det = sxx * syy - sxy * sxy
+    if not (det > 0 and sxx > 0):
+        return Bandwidth(n, None, None, None, None)
+    f = n ** (-1.0 / 3.0)
+    a = math.sqrt(f * sxx)
+    b = f * sxy / a
+    c = math.sqrt(f * syy - b * b)
+    return Bandwidth(n, a, b, c, 2 * math.pi * n * f * math.sqrt(det))
+
+
+def _whitened_locations(points: DataFrame, bw: Bandwidth) -> DataFrame:
     """Distinct locations with their multiplicity and whitened coordinates (u, v)."""
     locs = points.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w"))
-    j = locs.crossJoin(F.broadcast(stats))
-    u = F.try_divide(F.col("x"), F.col("la"))
-    v = F.try_divide(F.col("y") - F.col("lb") * u, F.col("lc"))
-    return j.select("x", "y", "w", u.alias("u"), v.alias("v"), "n", "norm")
+    u = F.col("x") / F.lit(bw.la)
+    v = (F.col("y") - F.lit(bw.lb) * u) / F.lit(bw.lc)
+    return locs.select("x", "y", "w", u.alias("u"), v.alias("v"))
 
 
-def cutoff_radius(n_col) -> F.Column:
+def _undefined(points: DataFrame) -> DataFrame:
+    """Every distinct location with a NULL density (singular or too small input)."""
+    return points.select("x", "y").distinct().withColumn("density", F.lit(None).cast("double"))
+
+
+def cutoff_radius(n: int) -> float:
     """Radius (in bandwidths) beyond which n omitted terms sum below 1e-15."""
-    return F.sqrt(2 * (F.log(F.greatest(n_col.cast("double"), F.lit(1.0))) + 15 * math.log(10)))
+    return math.sqrt(2 * (math.log(max(float(n), 1.0)) + 15 * math.log(10)))
 
 
 def exact_density(points: DataFrame) -> DataFrame:
     """Density at every distinct (x, y) of ``points``; returns x, y, density."""
     pts = points.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    stats = _stats(pts).withColumn("r", cutoff_radius(F.col("n")))
-    locs = _whitened_locations(pts, stats.drop("r")).crossJoin(F.broadcast(stats.select("r")))
-    good = locs.filter(F.col("norm").isNotNull()).withColumns(
-        {"cu": F.floor(F.col("u") / F.col("r")), "cv": F.floor(F.col("v") / F.col("r"))}
+    bw = bandwidth(pts)
+    if not bw.usable:
+        return _undefined(pts)
+    r = cutoff_radius(bw.n)
+    good = _whitened_locations(pts, bw).withColumns(
+        {"cu": F.floor(F.col("u") / r), "cv": F.floor(F.col("v") / r)}
     )
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
     queries = good.select(
         F.col("x").alias("qx"), F.col("y").alias("qy"), F.col("u").alias("qu"), F.col("v").alias("qv"),
-        "norm", "r", F.explode(offsets).alias("o"), "cu", "cv",
-    ).select("qx", "qy", "qu", "qv", "norm", "r", (F.col("cu") + F.col("o.dx")).alias("cu"), (F.col("cv") + F.col("o.dy")).alias("cv"))
+        F.explode(offsets).alias("o"), "cu", "cv",
+    ).select("qx", "qy", "qu", "qv", (F.col("cu") + F.col("o.dx")).alias("cu"), (F.col("cv") + F.col("o.dy")).alias("cv"))
     sources = good.select("cu", "cv", "u", "v", "w")
     d2 = (F.col("qu") - F.col("u")) ** 2 + (F.col("qv") - F.col("v")) ** 2
-    pairs = queries.join(sources, ["cu", "cv"]).filter(d2 <= F.col("r") * F.col("r"))
-    summed = pairs.groupBy("qx", "qy", "norm").agg(F.sum(F.col("w") * F.exp(-0.5 * d2)).alias("s"))
-    dens = summed.select(F.col("qx").alias("x"), F.col("qy").alias("y"), (F.col("s") / F.col("norm")).alias("density"))
-    singular = locs.filter(F.col("norm").isNull()).select("x", "y", F.lit(None).cast("double").alias("density"))
-    return dens.unionByName(singular)
+    pairs = queries.join(sources, ["cu", "cv"]).filter(d2 <= r * r)
+    summed = pairs.groupBy("qx", "qy").agg(F.sum(F.col("w") * F.exp(-0.5 * d2)).alias("s"))
+    return summed.select(F.col("qx").alias("x"), F.col("qy").alias("y"), (F.col("s") / F.lit(bw.norm)).alias("density"))
 
 
 def binned_density(points: DataFrame, delta: float = 0.1, radius: float = 7.0) -> DataFrame:
     """Approximate density at every distinct (x, y): bilinear binning, separable convolution,
     bilinear read-back. ``delta`` is the grid spacing and ``radius`` the kernel cut-off, in bandwidths."""
     pts = points.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    stats = _stats(pts)
-    locs = _whitened_locations(pts, stats)
-    good = locs.filter(F.col("norm").isNotNull()).withColumns(
+    bw = bandwidth(pts)
+    if not bw.usable:
+        return _undefined(pts)
+    good = _whitened_locations(pts, bw).withColumns(
         {"gu": F.col("u") / delta, "gv": F.col("v") / delta}
     ).withColumns(
         {"i0": F.floor("gu"), "j0": F.floor("gv")}
@@ -111,34 +132,34 @@ def binned_density(points: DataFrame, delta: float = 0.1, radius: float = 7.0) -
         F.col("c.i").alias("i"), F.col("c.j").alias("j"), (F.col("w") * F.col("c.f")).alias("m")
     )
     grid = spread.groupBy("i", "j").agg(F.sum("m").alias("m"))
+    # Kernel offsets and weights along one axis: 2 * ceil(radius / delta) + 1 entries, set by
+    # the parameters alone, generated next to each grid node without a join.
     k = int(math.ceil(radius / delta))
-    kernel = pts.sparkSession.createDataFrame(
-        [(o, math.exp(-0.5 * (o * delta) ** 2)) for o in range(-k, k + 1)], "o long, kw double"
-    )
+    kernel = F.explode(
+        F.array(*[F.struct(F.lit(o).alias("o"), F.lit(math.exp(-0.5 * (o * delta) ** 2)).alias("kw")) for o in range(-k, k + 1)])
+    ).alias("k")
     along_i = (
-        grid.crossJoin(F.broadcast(kernel))
-        .select((F.col("i") + F.col("o")).alias("i"), "j", (F.col("m") * F.col("kw")).alias("m"))
+        grid.select("i", "j", "m", kernel)
+        .select((F.col("i") + F.col("k.o")).alias("i"), "j", (F.col("m") * F.col("k.kw")).alias("m"))
         .groupBy("i", "j")
         .agg(F.sum("m").alias("m"))
     )
     # Only grid nodes next to a query point are needed after the second pass.
     targets = good.select(F.explode(corners).alias("c")).select(F.col("c.i").alias("i"), F.col("c.j").alias("j")).distinct()
     along_j = (
-        along_i.crossJoin(F.broadcast(kernel))
-        .select("i", (F.col("j") + F.col("o")).alias("j"), (F.col("m") * F.col("kw")).alias("m"))
+        along_i.select("i", "j", "m", kernel)
+        .select("i", (F.col("j") + F.col("k.o")).alias("j"), (F.col("m") * F.col("k.kw")).alias("m"))
         .join(targets, ["i", "j"], "left_semi")
         .groupBy("i", "j")
         .agg(F.sum("m").alias("g"))
     )
-    q = good.select("x", "y", "norm", F.explode(corners).alias("c")).select(
-        "x", "y", "norm", F.col("c.i").alias("i"), F.col("c.j").alias("j"), F.col("c.f").alias("f")
+    q = good.select("x", "y", F.explode(corners).alias("c")).select(
+        "x", "y", F.col("c.i").alias("i"), F.col("c.j").alias("j"), F.col("c.f").alias("f")
     )
-    read = q.join(along_j, ["i", "j"], "left").groupBy("x", "y", "norm").agg(
+    read = q.join(along_j, ["i", "j"], "left").groupBy("x", "y").agg(
         F.sum(F.col("f") * F.coalesce(F.col("g"), F.lit(0.0))).alias("s")
     )
-    dens = read.select("x", "y", (F.col("s") / F.col("norm")).alias("density"))
-    singular = locs.filter(F.col("norm").isNull()).select("x", "y", F.lit(None).cast("double").alias("density"))
-    return dens.unionByName(singular)
+    return read.select("x", "y", (F.col("s") / F.lit(bw.norm)).alias("density"))
 
 
 def density_at_points(points: DataFrame, densities: DataFrame) -> DataFrame:
