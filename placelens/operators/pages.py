@@ -398,3 +398,18 @@ def with_language_code(reviews: DataFrame, languages: DataFrame) -> DataFrame:
     return joined.withColumn(
         "lang_code", F.when(F.col("lang").isNotNull(), F.coalesce("lang_code", F.col("lang").cast("string")))
     )
+
+
+def language_summary(feed: DataFrame) -> DataFrame:
+    """Per ``lang_code`` of a review feed (NULL codes form one group): reviews, distinct
+    listings reviewed (by ``ref``), reviews without text, and the mean of the known scores.
+
+    One language can hold most reviews; the counts and sums are combined on every task
+    before the shuffle, and the distinct listings are counted after a partial de-duplication.
+    """
+    return feed.groupBy("lang_code").agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.count_distinct("ref").alias("n_listings"),
+        F.count_if(F.col("text").isNull()).alias("no_text"),
+        F.avg("rating").alias("mean_rating"),
+    )

@@ -69,6 +69,14 @@ def review_feed(spark: SparkSession, base: str) -> DataFrame:
     return table
 
 
+def review_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Reviews, listings reviewed, reviews without text and mean score per language code: the
+    summary behind deciding which review languages to keep and how to map their ids."""
+    blocks = pages.review_blocks(read_table(spark, base, "review_pages"))
+    feed = pages.with_language_code(blocks, read_table(spark, base, "languages"))
+    return pages.language_summary(feed).select("lang_code", "n_reviews", "n_listings", "no_text", "mean_rating")
+
+
 def review_search_queue(
     spark: SparkSession, base: str, limit: int = 200, base_url: str = REVIEW_SITE
 ) -> DataFrame:

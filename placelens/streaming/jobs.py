@@ -72,13 +72,20 @@ def new_places_stream(
 
 
 def enrich_stream(
-    spark: SparkSession, base: str, output: str | None = None, checkpoint: str | None = None, threshold: float = 50
+    spark: SparkSession,
+    base: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    threshold: float = 50,
+    files_per_batch: int = 8,
 ) -> DataFrame:
     """Inspection linkage as a restartable stream over located places.
 
     The stopword and city lists are computed once over the whole place table and frozen
     in a written table before the stream starts, so results do not depend on batch
     boundaries. Each micro-batch of places is linked and written under its batch id.
+    Every batch joins its places with the whole candidate table, so ``files_per_batch``
+    trades progress granularity against repeated candidate scans.
     """
     root = sinks.work_dir(spark, "enrich")
     output = output or f"{root}/linked"
@@ -105,7 +112,7 @@ def enrich_stream(
             F.col("checked").cast("int"), F.lit(batch_id).cast("bigint").alias("batch_id"),
         ).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
-    stream = spark.readStream.schema(spark.read.parquet(places_path).schema).option("maxFilesPerTrigger", 1).parquet(places_path)
+    stream = spark.readStream.schema(spark.read.parquet(places_path).schema).option("maxFilesPerTrigger", files_per_batch).parquet(places_path)
     query = stream.writeStream.foreachBatch(link_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return spark.read.parquet(output)

@@ -131,3 +131,20 @@ def test_parsing_spreads_few_partitions(spark):
     spread = pages.spread_for_python(df.coalesce(1))
     assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
     assert spread.select(F.count("ref")).first()[0] == 1
+
+
+def test_language_summary_matches_brute_force(spark):
+    # Made-up review feed rows: one language holds most rows, NULL codes form their own group.
+    rows = [(f"r{i % 7}", "da" if i % 10 else ("en" if i % 20 else None), None if i % 9 == 0 else "t", float(i % 5) if i % 4 else None)
+            for i in range(200)]
+    feed = spark.createDataFrame(rows, "ref string, lang_code string, text string, rating double")
+    got = {r.lang_code: (r.n_reviews, r.n_listings, r.no_text, r.mean_rating) for r in pages.language_summary(feed).collect()}
+    want = {}
+    for code in {r[1] for r in rows}:
+        g = [r for r in rows if r[1] == code]
+        scores = [r[3] for r in g if r[3] is not None]
+        want[code] = (len(g), len({r[0] for r in g}), sum(r[2] is None for r in g), sum(scores) / len(scores) if scores else None)
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k][:3] == want[k][:3]
+        assert (got[k][3] is None and want[k][3] is None) or abs(got[k][3] - want[k][3]) < 1e-12
