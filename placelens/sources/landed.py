@@ -7,9 +7,11 @@ JSON object lands in the ``_corrupt`` field so callers can quarantine it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placelens.operators.ordering import renumber
+
 NEARBY_BODY_SCHEMA = (
     "html_attributions array<string>, next_page_token string, status string, "
     "results array<struct<place_id: string, reference: string, name: string, vicinity: string, "
@@ -44,12 +46,22 @@ def parse_body(body: Column, schema: str) -> Column:
 def numbered_landings(responses: DataFrame) -> DataFrame:
     """Add ``landing``: 1 for the first landing of a page, then 2, 3, ... for repeats.
 
-    Landings of one (cell_seq, page_no) are ordered by ``fetched_at``, then by body text.
-    A page lands only a few times, so each window partition is small; the window's one
-    shuffle moves the raw rows before any parsing.
+    Landings of one (cell_seq, page_no) are ordered by ``fetched_at``, then by body text;
+    identical copies are interchangeable. A window per page would put every landing of a
+    page in one task, and one page may be landed very many times. Instead all rows are
+    numbered in (page, fetched_at, body) order by range partitioning, with a unique
+    tie-break so that even identical copies spread over tasks, and each page's first
+    number, a partial aggregate, is subtracted.
     """
-    w = Window.partitionBy("cell_seq", "page_no").orderBy("fetched_at", "body")
-    return responses.withColumn("landing", F.row_number().over(w))
+    tagged = responses.withColumn("_tie", F.monotonically_increasing_id())
+    keyed = tagged.withColumn("_order", F.struct("cell_seq", "page_no", "fetched_at", "body", "_tie"))
+    numbered = renumber(keyed, "_order", "_global")
+    first = numbered.groupBy("cell_seq", "page_no").agg(F.min("_global").alias("_first"))
+    return (
+        numbered.join(first, ["cell_seq", "page_no"])
+        .withColumn("landing", (F.col("_global") - F.col("_first") + 1).cast("int"))
+        .drop("_tie", "_order", "_global", "_first")
+    )
 
 
 def parsed_nearby(responses: DataFrame) -> DataFrame:
