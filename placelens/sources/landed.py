@@ -7,11 +7,9 @@ JSON object lands in the ``_corrupt`` field so callers can quarantine it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from placelens.operators.ordering import renumber
-
 NEARBY_BODY_SCHEMA = (
     "html_attributions array<string>, next_page_token string, status string, "
     "results array<struct<place_id: string, reference: string, name: string, vicinity: string, "
@@ -43,31 +41,75 @@ def parse_body(body: Column, schema: str) -> Column:
     return F.from_json(body, schema, _JSON_OPTIONS)
 
 
-def numbered_landings(responses: DataFrame) -> DataFrame:
-    """Add ``landing``: 1 for the first landing of a page, then 2, 3, ... for repeats.
+# Rows of (page, instant, body id, rank) sent to every task when repeated landings tie on time.
+MAX_SHIPPED_TIES = 1_000_000
+
+
+def _body_id(body: Column) -> Column:
+    """Identity of a body text: two independent 64- and 32-bit hashes, and whether it is NULL."""
+    return F.struct(body.isNull().alias("n"), F.xxhash64(body).alias("h1"), F.hash(body).alias("h2"))
+
+
+def _landing_key(body_rank: Column) -> Column:
+    """Landing key: a missing time sorts after every time, then time, then body rank."""
+    return F.struct(
+        F.col("fetched_at").isNull().alias("no_time"), F.col("fetched_at").alias("time"), body_rank.alias("body_rank")
+    )
+
+
+def landing_order(responses: DataFrame, max_shipped: int = MAX_SHIPPED_TIES) -> DataFrame:
+    """Add ``landing``: a key ordering the repeated landings of one page.
 
     Landings of one (cell_seq, page_no) are ordered by ``fetched_at``, then by body text;
-    identical copies are interchangeable. A window per page would put every landing of a
-    page in one task, and one page may be landed very many times. Instead all rows are
-    numbered in (page, fetched_at, body) order by range partitioning, with a unique
-    tie-break so that even identical copies spread over tasks, and each page's first
-    number, a partial aggregate, is subtracted.
+    identical copies get equal keys and are interchangeable. The key is
+    ``struct(fetched_at, body_rank)``, where ``body_rank`` is 0 unless different bodies
+    landed for the page at the same instant, and then the 0-based rank of the body among
+    them. Keys are only ever compared within one page.
+
+    Nothing is sorted by body text except the rare tied rows: ties are found by a partial
+    aggregate of body hashes per (page, instant), their ranks come from a window over the
+    tied rows only, and the ranks reach the rows through a broadcast join when their
+    counted number is at most ``max_shipped`` (a shuffle join otherwise).
     """
-    tagged = responses.withColumn("_tie", F.monotonically_increasing_id())
-    keyed = tagged.withColumn("_order", F.struct("cell_seq", "page_no", "fetched_at", "body", "_tie"))
-    numbered = renumber(keyed, "_order", "_global")
-    first = numbered.groupBy("cell_seq", "page_no").agg(F.min("_global").alias("_first"))
-    return (
-        numbered.join(first, ["cell_seq", "page_no"])
-        .withColumn("landing", (F.col("_global") - F.col("_first") + 1).cast("int"))
-        .drop("_tie", "_order", "_global", "_first")
+    group = ["cell_seq", "page_no", "fetched_at"]
+    keyed = responses.withColumn("_bid", _body_id(F.col("body")))
+    tied = (
+        keyed.groupBy(*group)
+        .agg(F.min("_bid").alias("_lo"), F.max("_bid").alias("_hi"))
+        .filter(F.col("_lo") != F.col("_hi"))
+        .select(*[F.col(c).alias(f"_t_{c}") for c in group])
+    )
+    n_tied = tied.count()
+    if n_tied == 0:
+        return keyed.withColumn("landing", _landing_key(F.lit(0))).drop("_bid")
+    tied = F.broadcast(tied) if n_tied <= max_shipped else tied
+    in_tie = [F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in group]
+    bodies = (
+        keyed.join(tied, in_tie, "left_semi")
+        .groupBy(*group, "_bid")
+        .agg(F.min("body").alias("_body"))
+    )
+    # Partitioned by page and instant: only bodies landed for one page at one instant meet here.
+    w = Window.partitionBy(*group).orderBy(F.asc_nulls_last("_body"))
+    ranks = bodies.select(
+        *[F.col(c).alias(f"_r_{c}") for c in group],
+        F.col("_bid").alias("_r_bid"),
+        (F.dense_rank().over(w) - 1).alias("_rank"),
+    )
+    if ranks.count() <= max_shipped:
+        ranks = F.broadcast(ranks)
+    # Null-safe on the page and instant, so rows with a missing time or page still find their rank.
+    cond = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in group] + [F.col("_bid") == F.col("_r_bid")]
+    joined = keyed.join(ranks, cond, "left")
+    return joined.withColumn("landing", _landing_key(F.coalesce("_rank", F.lit(0)))).drop(
+        "_bid", "_rank", "_r_bid", *[f"_r_{c}" for c in group]
     )
 
 
 def parsed_nearby(responses: DataFrame) -> DataFrame:
-    """Numbered nearby-search landings with the parsed body in ``doc`` and a ``parsed`` flag."""
+    """Nearby-search landings with their order key, the parsed body in ``doc`` and a ``parsed`` flag."""
     doc = parse_body(F.col("body"), NEARBY_BODY_SCHEMA)
-    return numbered_landings(responses).withColumn("doc", doc).withColumn(
+    return landing_order(responses).withColumn("doc", doc).withColumn(
         "parsed", F.col("doc._corrupt").isNull() & F.col("body").isNotNull()
     )
 
