@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from placelens.operators import density
 from placelens.operators.ordering import renumber
 from placelens.plans.ranking import exported_places
+from placelens.sources import sinks
 from placelens.sources.exports import popular
 
 
@@ -38,7 +39,15 @@ def point_density_binned(spark: SparkSession, base: str) -> DataFrame:
 def by_density(spark: SparkSession, base: str) -> DataFrame:
     """Popular places ranked from the sparsest to the densest surroundings."""
     pts = _points(spark, base)
-    dens = density.density_at_points(pts, density.exact_density(pts.select("x", "y")))
+    # Numbering reads its input twice (partition counts, then rows); the pairwise density
+    # sums are written once under the shared folder so they are not computed twice.
+    dens = sinks.persisted(
+        spark,
+        density.density_at_points(pts, density.exact_density(pts.select("x", "y"))).select(
+            "unnamed_0", "ref", "density"
+        ),
+        "density_for_ranking",
+    )
     keyed = dens.withColumn(
         "_ord", F.struct(F.col("density").isNull().alias("a"), F.col("density").alias("b"), F.col("ref").alias("c"), F.col("unnamed_0").alias("d"))
     )
