@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placelens.sources import sinks
+
 Q = 3
 
 
@@ -119,10 +121,11 @@ def resolve_duplicates(df: DataFrame, order: list[Column]) -> DataFrame:
     keyed = df.withColumn("lname", F.lower("name")).withColumn("_sk", F.struct(*order))
     with_addr = keyed.filter(F.col("address").isNotNull())
     # Best row of every (address, name) group; other rows of the group always go.
-    best = (
-        with_addr.filter(F.length("lname") > 0)
-        .groupBy("address", "lname")
-        .agg(F.min("_sk").alias("_best"))
+    # Read by six branches below; written once so the rows are scanned and grouped once.
+    best = sinks.persisted(
+        df.sparkSession,
+        with_addr.filter(F.length("lname") > 0).groupBy("address", "lname").agg(F.min("_sk").alias("_best")),
+        "address_name_groups",
     )
     pairs = containment_pairs(best.select("address", "lname"))
     o = best.select("address", F.col("lname").alias("outer"), F.col("_best").alias("_bo"))
