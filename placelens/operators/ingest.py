@@ -39,8 +39,8 @@ def nearby_hits(parsed: DataFrame) -> DataFrame:
     """One row per element of ``results`` in parseable nearby pages, repeats included.
 
     Keeps ``cell_seq``, ``page_no``, ``pos`` (0-based index in results), the page's
-    ``next_page_token`` and its ``landing`` number (repeated landings of one page in
-    order), next to the flattened result fields.
+    ``next_page_token`` and its ``landing`` key (which orders repeated landings of one
+    page), next to the flattened result fields.
     """
     pages = parsed.filter(F.col("parsed")).select(
         "cell_seq",
