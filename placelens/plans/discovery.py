@@ -51,6 +51,7 @@ def nearby_hits(spark: SparkSession, base: str) -> DataFrame:
 
 
 # Nearby landings numbered per page: earliest fetched_at first, then smaller body text.
+# In the statements below a body parses only when it is a JSON object.
 _LANDINGS = """
 landings AS (
     SELECT *, row_number() OVER (PARTITION BY cell_seq, page_no ORDER BY fetched_at, body) AS landing
@@ -63,7 +64,7 @@ _HITS = """
 results AS (
     SELECT cell_seq, page_no, landing, json_extract_string(body, '$.next_page_token') AS next_page_token,
            json_extract(body, '$.results[*]') AS res
-    FROM landings WHERE json_valid(body)
+    FROM landings WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
 ),
 hits AS (
     SELECT cell_seq, page_no, landing, next_page_token,
@@ -156,7 +157,7 @@ _PAGE_YIELD = """
 pages AS (SELECT * FROM landings QUALIFY row_number() OVER (PARTITION BY cell_seq, page_no ORDER BY landing) = 1),
 page_hits AS (
     SELECT cell_seq, page_no, unnest(res) AS r, unnest(generate_series(0, len(res) - 1)) AS pos
-    FROM (SELECT cell_seq, page_no, json_extract(body, '$.results[*]') AS res FROM pages WHERE json_valid(body))
+    FROM (SELECT cell_seq, page_no, json_extract(body, '$.results[*]') AS res FROM pages WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END)
 ),
 new_hits AS (
     SELECT cell_seq, page_no FROM page_hits WHERE json_extract_string(r, '$.place_id') IS NOT NULL
@@ -165,7 +166,7 @@ new_hits AS (
 yield AS (
     SELECT p.cell_seq, CAST(p.page_no AS INTEGER) AS page_no,
            (SELECT count(*) FROM new_hits n WHERE n.cell_seq = p.cell_seq AND n.page_no = p.page_no) AS new_places,
-           CASE WHEN json_valid(p.body) THEN json_extract_string(p.body, '$.next_page_token') END AS token
+           CASE WHEN CASE WHEN json_valid(p.body) THEN json_type(p.body) = 'OBJECT' ELSE false END THEN json_extract_string(p.body, '$.next_page_token') END AS token
     FROM pages p
 )"""
 
@@ -194,7 +195,7 @@ def next_page_requests(spark: SparkSession, base: str, base_url: str = NEARBY_UR
 NEXT_PAGE_REQUESTS_SQL = f"""
 WITH landings AS (
     SELECT *, row_number() OVER (PARTITION BY cell_seq, page_no ORDER BY fetched_at, body) AS landing
-    FROM nearby_responses WHERE json_valid(body)
+    FROM nearby_responses WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
 ), {_PAGE_YIELD}
 SELECT cell_seq, page_no + 1 AS next_page_no,
        'https://maps.example.test/maps/api/place/nearbysearch/json?pagetoken=' || token AS url
@@ -217,7 +218,7 @@ returned AS (
            json_extract_string(body, '$.result.reference') AS ref,
            json_extract_string(body, '$.status') AS status
     FROM detail_responses
-    WHERE json_valid(body) AND json_extract_string(body, '$.result.place_id') IS NOT NULL
+    WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AND json_extract_string(body, '$.result.place_id') IS NOT NULL
 ),
 latest AS (SELECT * FROM returned QUALIFY row_number() OVER (PARTITION BY place_id ORDER BY fetch_seq DESC) = 1),
 latest_flat AS (
@@ -314,10 +315,10 @@ def reconcile_counts(spark: SparkSession, base: str) -> DataFrame:
 # Reference SQL (DuckDB, over the tables as views) stating what the job above returns.
 RECONCILE_COUNTS_SQL = """
 WITH hits AS (
-  SELECT unnest(json_extract(body, '$.results[*]')) AS r FROM nearby_responses WHERE json_valid(body)),
+  SELECT unnest(json_extract(body, '$.results[*]')) AS r FROM nearby_responses WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END),
 pl AS (SELECT count(DISTINCT json_extract_string(r, '$.place_id')) AS n FROM hits),
 dt AS (SELECT count(DISTINCT json_extract_string(body, '$.result.place_id')) AS n
-       FROM detail_responses WHERE json_valid(body))
+       FROM detail_responses WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END)
 SELECT pl.n AS n_places, dt.n AS n_details, dt.n - pl.n AS difference FROM pl, dt
 """
 
@@ -334,7 +335,7 @@ MISSING_DETAILS_SQL = """
 SELECT DISTINCT requested_ref FROM detail_responses
 EXCEPT
 SELECT json_extract_string(body, '$.result.place_id') FROM detail_responses
-WHERE json_valid(body) AND json_extract_string(body, '$.result.place_id') IS NOT NULL
+WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AND json_extract_string(body, '$.result.place_id') IS NOT NULL
 """
 
 
