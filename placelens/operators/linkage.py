@@ -41,22 +41,21 @@ def search_lists(names: DataFrame, cities: DataFrame, k: int = 30, max_cities: i
 
     Stopwords come from all raw names given; cities are the distinct non-NULL city names.
     The stopword list has at most ``k`` entries. The distinct cities are counted first;
-    up to ``max_cities`` they are listed in the row, and above it ``cities`` is NULL and
-    :func:`with_clean_names` removes city tokens with a join against the city table.
+    up to ``max_cities`` they are listed in the row's ``cities`` column; above it the row
+    has no ``cities`` column and :func:`with_clean_names` removes city tokens with a join
+    against the city table. The choice is in the schema, so no job is needed to read it.
     """
     stop = top_tokens(token_counts(names), k).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "token"))), lambda s: s["token"]).alias(
             "stopwords"
         )
     )
+    stop = stop.select(F.coalesce("stopwords", F.array().cast("array<string>")).alias("stopwords"))
     distinct = cities.filter(F.col("city_name").isNotNull()).select("city_name").distinct()
-    if distinct.count() <= max_cities:
-        city = distinct.agg(F.coalesce(F.array_sort(F.collect_list("city_name")), F.array().cast("array<string>")).alias("cities"))
-    else:
-        city = stop.sparkSession.range(1).select(F.lit(None).cast("array<string>").alias("cities"))
-    return stop.crossJoin(city).select(
-        F.coalesce("stopwords", F.array().cast("array<string>")).alias("stopwords"), "cities"
-    )
+    if distinct.count() > max_cities:
+        return stop
+    city = distinct.agg(F.coalesce(F.array_sort(F.collect_list("city_name")), F.array().cast("array<string>")).alias("cities"))
+    return stop.crossJoin(city).select("stopwords", "cities")
 
 
 def city_token_positions(df: DataFrame, key: str, name: str, cities: DataFrame) -> DataFrame:
@@ -77,11 +76,10 @@ def with_clean_names(
 ) -> DataFrame:
     """Add ``clean_name`` using the one-row table from :func:`search_lists`.
 
-    When that row lists the cities they are applied as an array; when it does not (too
-    many cities to ship), ``key`` (unique per row) and the ``cities`` table are required.
+    When that row has a ``cities`` column they are applied as an array; when it does not
+    (too many cities to ship), ``key`` (unique per row) and the ``cities`` table are required.
     """
-    shipped = lists.select(F.col("cities").isNotNull()).first()[0]
-    if shipped:
+    if "cities" in lists.columns:
         joined = df.crossJoin(F.broadcast(lists))
         return joined.withColumn(
             "clean_name", T.clean_name(F.col(name), F.col("cities"), F.col("stopwords"))
