@@ -322,7 +322,10 @@ def describe_numeric(spark: SparkSession, base: str) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max of numeric columns.
 
     One aggregate pass computes every statistic of every column; ``percentile`` is
-    exact with linear interpolation (1, 2, 3, 4 give 1.75, 2.5, 3.25).
+    exact with linear interpolation (1, 2, 3, 4 give 1.75, 2.5, 3.25). Its buffer maps
+    each distinct value to a count, combined per task before the final merge, so its size
+    follows the distinct values (ratings on a 0.1 grid, five price levels, whole rating
+    counts), not the number of rows.
     """
     places = popular(exported_places(spark, base))
     cols = {"rating": "rating_d", "total_ratings": "total_ratings_n", "price_level": "price_level_d"}
