@@ -71,6 +71,14 @@ def test_plan_shape(spark, data_root, name):
     assert runs_python == (name in PYTHON_JOBS)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job", [discovery.page_yield, discovery.next_page_requests, discovery.detail_requests, discovery.search_names])
+def test_landed_responses_are_never_sorted_globally(spark, data_root, folder, job):
+    # Repeated landings are ordered within each page; response bodies never pass through a range exchange.
+    plan = _plan(job(spark, os.path.join(data_root, folder)))
+    assert "rangepartitioning" not in plan.lower()
+
+
 def test_scans_read_only_needed_columns(spark, data_root):
     df = ranking.places_without_grades(spark, os.path.join(data_root, "sf0.001"))
     text = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
