@@ -8,6 +8,8 @@ import datetime
 import json
 import os
 
+import pytest
+
 from placelens.streaming import jobs
 
 
@@ -21,7 +23,25 @@ def _land(spark, base, rows):
     df.coalesce(1).write.mode("append").parquet(os.path.join(base, "nearby_responses.parquet"))
 
 
-def test_new_places_stream_emits_each_place_once_across_restarts(spark, scratch_dir):
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@pytest.mark.parametrize("provider", [None, ROCKSDB])
+def test_new_places_stream_emits_each_place_once_across_restarts(spark, scratch_dir, provider):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    if provider:
+        spark.conf.set(key, provider)
+    try:
+        _restarts(spark, scratch_dir)
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def _restarts(spark, scratch_dir):
     base = os.path.join(scratch_dir, "landed")
     out = os.path.join(scratch_dir, "new_places")
     ckpt = os.path.join(scratch_dir, "new_places_checkpoint")
