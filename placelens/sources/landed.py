@@ -62,14 +62,16 @@ def landing_order(responses: DataFrame, max_shipped: int = MAX_SHIPPED_TIES) ->
 
     Landings of one (cell_seq, page_no) are ordered by ``fetched_at``, then by body text;
     identical copies get equal keys and are interchangeable. The key is
-    ``struct(fetched_at, body_rank)``, where ``body_rank`` is 0 unless different bodies
-    landed for the page at the same instant, and then the 0-based rank of the body among
-    them. Keys are only ever compared within one page.
+    ``struct(no_time, time, body_rank)``: a missing time sorts after every time, and
+    ``body_rank`` is 0 unless different bodies landed for the page at the same instant,
+    and then the 0-based rank of the body among them (a missing body last). Keys are only
+    ever compared within one page.
 
     Nothing is sorted by body text except the rare tied rows: ties are found by a partial
-    aggregate of body hashes per (page, instant), their ranks come from a window over the
-    tied rows only, and the ranks reach the rows through a broadcast join when their
-    counted number is at most ``max_shipped`` (a shuffle join otherwise).
+    aggregate of body identities (a 64-bit and a 32-bit hash) per (page, instant), their
+    ranks come from a window over the tied rows only, and the ranks reach the rows through
+    a broadcast join when their counted number is at most ``max_shipped`` (a shuffle join
+    otherwise).
     """
     group = ["cell_seq", "page_no", "fetched_at"]
     keyed = responses.withColumn("_bid", _body_id(F.col("body")))
