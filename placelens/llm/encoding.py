@@ -56,12 +56,19 @@ class WordEncoder:
     def _encode(self, tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        """ASCII pieces go straight to the merges; others are first spelled as bytes."""
+        merge = self.bare.model.tokenize if pieces else None
+        found = {p: np.array([t.id for t in merge(p)], "<u4").tobytes() for p in pieces if p.isascii()}
+        others = [p for p in pieces if not p.isascii()]
+        return found | dict(zip(others, self._encode(self.bare, others)))
+
     def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
         texts = [w.decode() for w in words]
         split = [self.pattern.findall(t.lower()) if self.pattern and self.plain.fullmatch(t) else None for t in texts]
         known = self.pieces
         fresh = list({p for parts in split if parts is not None for p in parts if p not in known})
-        new = dict(zip(fresh, self._encode(self.bare, fresh))) if fresh else {}
+        new = self._encode_pieces(fresh)
         whole = iter(self._encode(self.full, [t for t, parts in zip(texts, split) if parts is None]))
         found = {
             w: next(whole) if parts is None else b"".join([new[p] if p in new else known[p] for p in parts])
@@ -74,10 +81,12 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text."""
         split = [t.encode().split() for t in texts]  # of bytes: at ASCII white space only
-        words = self.words
-        missing = list({w for own in split for w in own if w not in words})
-        fresh = self._learn(missing) if missing else {}
-        if len(words) + len(fresh) <= MOST_WORDS:
-            words.update(fresh)
-            return [b"".join([words[w] for w in own]) for own in split]
-        return [b"".join([words[w] if w in words else fresh[w] for w in own]) for own in split]
+        found = [list(map(self.words.get, own)) for own in split]
+        missing = {w for own, ids in zip(split, found) if None in ids for w, i in zip(own, ids) if i is None}
+        fresh = self._learn(list(missing)) if missing else {}
+        if len(self.words) + len(fresh) <= MOST_WORDS:
+            self.words.update(fresh)
+        return [
+            b"".join([fresh[w] if i is None else i for w, i in zip(own, ids)] if None in ids else ids)
+            for own, ids in zip(split, found)
+        ]
