@@ -4,9 +4,10 @@ Jaccard distance is a metric, so a document's distances to a few pivots say whic
 other documents can be near it. The join works on distinct shingle sets only:
 
 1. Documents with equal sets become one class (copies are never paired).
-2. Classes are dealt into regions. Two classes share a region when three of their
-   min-hashes agree; with ``REGIONS`` such triples a pair at similarity 0.75 misses
-   all of them with a chance of about 3 in a billion, and nearer pairs with less.
+2. Classes are dealt into regions. Two classes share a region when four of their
+   min-hashes agree; with ``REGIONS`` such groups of four a pair at similarity 0.75 misses
+   all of them with a chance of about 1 in 80 million, and nearer pairs with less. Regions are also
+   cut by size, since near sets differ little in size.
 3. Where few members of a region lie outside its largest connected part, those are compared
    directly with the others. Otherwise the region gets a pivot: every member's exact distance
    to it is measured, and members within the radius are linked to it. By the triangle
@@ -21,6 +22,7 @@ No round emits all pairs of a large region, and no region is gathered in one tas
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,9 +35,10 @@ from placelens.llm.components import components
 from placelens.llm.tables import persisted, read_table
 from placelens.runtime import ship_package
 
-REGIONS = 36
-AGREEING = 3
+REGIONS = 48
+AGREEING = 4
 FEW_OUTSIDE = 24
+FEW_LATER = 1000
 PERCENT = 75
 
 
@@ -99,7 +102,7 @@ def _near(percent: int) -> Column:
 def jaccard_links(docs: DataFrame, classes: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links ``a, b`` between classes whose sets overlap by ``percent``; enough of them to connect every group.
 
-    ``classes`` has ``doc_id`` (its representative in ``docs``) and ``regions``. A pair of classes that
+    ``classes`` has ``doc_id`` (its representative in ``docs``), ``n_shingles`` and ``regions``. A pair of classes that
     other links connect already may be left out.
     """
     spark = docs.sparkSession
@@ -107,13 +110,17 @@ def jaccard_links(docs: DataFrame, classes: DataFrame, percent: int = PERCENT) -
     slack = 1e-9  # so that rounding never parts two members
     dealt = classes.select("doc_id", F.explode("regions").alias("region"))
     shared = persisted(spark, dealt.groupBy("region").agg(F.count("*").alias("n")).filter("n > 1"), "regions")
-    alone = [F.col("doc_id").alias("component"), F.lit(0.0).alias("distance"), F.lit(0).cast("bigint").alias("visits")]
-    members = persisted(spark, dealt.join(shared, "region").select("region", "doc_id", *alone), "members")
+    # Near sets differ in size by at most this factor, so they are in one band or in neighbouring ones.
+    band = F.floor(F.log("n_shingles") / (slack - math.log(percent / 100)))
+    bands = F.array(F.struct(band.alias("band"), F.lit(0).cast("bigint").alias("visits")), F.struct((band - 1).alias("band"), F.lit(1 << 62).alias("visits")))
+    sized = dealt.join(shared, "region").join(classes.select("doc_id", "n_shingles"), "doc_id").withColumn("at", F.explode(bands))
+    alone = [F.col("doc_id").alias("component"), F.lit(0.0).alias("distance"), "at.visits"]
+    members = persisted(spark, sized.select(F.xxhash64("region", "at.band").alias("region"), "doc_id", *alone), "members")
     wanted = persisted(spark, members.select("doc_id").distinct(), "wanted")
     sets = docs.join(wanted, "doc_id").mapInArrow(_shingle_sets, "doc_id bigint, shingles array<bigint>")
     sets = persisted(spark, sets, "shingle_sets")
     links = spark.createDataFrame([], "a bigint, b bigint")
-    for level in range(63):
+    for level in range(62):
         parts = members.groupBy("region", "component").agg(
             F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id", "region"), F.col("doc_id").alias("doc_id"))).alias("pivot"), F.bit_and("visits").alias("visits")
         )
@@ -124,7 +131,8 @@ def jaccard_links(docs: DataFrame, classes: DataFrame, percent: int = PERCENT) -
         regions = regions.select("region", "pivot", F.col("main.component").alias("main"), (F.col("n") - F.col("main.n")).alias("outside"), "all_visit")
         regions = persisted(spark, regions.filter("outside > 0 and all_visit = 0").drop("all_visit"), "regions")
         unsettled = persisted(spark, members.join(regions, "region"), "unsettled")
-        few, many = unsettled.filter(F.col("outside") <= FEW_OUTSIDE), unsettled.filter(F.col("outside") > FEW_OUTSIDE)
+        most = FEW_LATER if level else FEW_OUTSIDE
+        few, many = unsettled.filter(F.col("outside") <= most), unsettled.filter(F.col("outside") > most)
         renamed = few.select("region", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", "distance", "visits")])
         direct = few.filter("component <> main").join(renamed, "region").filter(
             (F.col("component") != F.col("other_component"))

@@ -46,6 +46,7 @@ def test_groups_equal_brute_force(spark):
 
 def test_rings_of_large_regions_lose_no_group(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "FEW_OUTSIDE", 6)
+    monkeypatch.setattr(jaccard_join, "FEW_LATER", 6)
     rows = _rows(2, 14)
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     assert sorted(map(tuple, near_duplicate_groups(docs).collect())) == _expected(rows)
