@@ -38,7 +38,7 @@ LENGTH_BANDS = (28, 40, 64)
 SCORE_STEPS = 60
 
 
-def _found(text: Column, pattern: str) -> Column:
+def found_spans(text: Column, pattern: str) -> Column:
     """Leftmost matches that do not overlap, as ``array<struct<at, to, value>>`` in characters, ``to`` exclusive.
 
     The pieces between matches give the positions; texts without a match are scanned once.
@@ -105,7 +105,7 @@ def _candidates(docs: DataFrame) -> DataFrame:
     """Long strings with digits and letters outside the known spans, each with its decoy's score."""
     apart = lambda x: ~F.exists("known", lambda y: (y["at"] < x["to"]) & (x["at"] < y["to"]))
     mixed = lambda x: x["value"].rlike("[0-9]") & x["value"].rlike("[A-Za-z]")
-    raw = F.filter(_found(F.col("text"), CANDIDATE), lambda x: mixed(x) & apart(x))
+    raw = F.filter(found_spans(F.col("text"), CANDIDATE), lambda x: mixed(x) & apart(x))
 
     def measured(x: Column) -> Column:
         size = x["to"] - x["at"]
@@ -145,9 +145,9 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     long_enough = lambda x: F.length(F.regexp_extract(x["value"], ASSIGN, 2)) >= ASSIGN_LEAST
     rows = rows.withColumns(
         {
-            "assign": _of_kind(F.filter(_found(F.col("text"), ASSIGN), long_enough), "assign"),
-            "access": _of_kind(_found(F.col("text"), ACCESS), "access"),
-            "hex": _of_kind(_found(F.col("text"), HEX), "hex"),
+            "assign": _of_kind(F.filter(found_spans(F.col("text"), ASSIGN), long_enough), "assign"),
+            "access": _of_kind(found_spans(F.col("text"), ACCESS), "access"),
+            "hex": _of_kind(found_spans(F.col("text"), HEX), "hex"),
         }
     ).withColumn("known", F.concat("assign", "access", "hex"))
     count = lambda c: F.size(c).cast("bigint").alias(f"n_{c}")
