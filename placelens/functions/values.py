@@ -29,18 +29,15 @@ def number(c: str | Column) -> Column:
 
 def whole_number(c: str | Column, type_: str = "bigint") -> Column:
     """Text read through double, then truncated to an integral type."""
-    return number(c).cast(type_)
+    return number(c).try_cast(type_)
 
 
 def postal_code_text(c: str | Column) -> Column:
-    """Postal code as text: ``'2100.0'`` becomes ``'2100'``, ranges stay, blank or ``'nan'`` is NULL."""
+    """Postal code as text: ``'2100.0'`` becomes ``'2100'``, ranges and leading zeros stay, blank or ``'nan'`` is NULL."""
     v = F.trim(_col(c).cast("string"))
-    as_num = number(v)
-    whole = (as_num.isNotNull()) & (as_num == F.floor(as_num))
     return (
         F.when(v.isNull() | (v == "") | (F.lower(v) == "nan"), F.lit(None).cast("string"))
-        .when(whole, F.floor(as_num).cast("bigint").cast("string"))
-        .otherwise(v)
+        .otherwise(F.regexp_replace(v, r"^([0-9]+)\.0*$", "$1"))
     )
 
 

@@ -3,7 +3,8 @@
 A global ``row_number()`` over an unpartitioned window moves every row into one
 task. ``renumber`` instead range-partitions by the order key, numbers rows inside
 each partition, and adds the running count of the earlier partitions, which is a
-table with one row per partition.
+table with one row per partition. The partitioned rows are written once, because
+partitioning them again for the counts could draw other bounds.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from placelens.sources import sinks
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record index in the low 33 bits
 
 
@@ -29,6 +32,7 @@ def renumber(df: DataFrame, order: str, out: str = "row_no", partitions: int | N
             "_local": F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
         }
     )
+    tagged = sinks.persisted(df.sparkSession, tagged, "numbered")
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: the running sum is over a table the size of the partition count.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -176,7 +176,8 @@ def _cvr_text(doc: Node) -> str:
 
 
 def _as_number(text: str) -> int | None:
-    return int(text) if re.fullmatch(r"[+-]?[0-9]+", text) else None
+    """The number, or None where the text is none or does not fit a bigint."""
+    return int(text) if re.fullmatch(r"[+-]?[0-9]{1,18}", text) else None
 
 
 def company_number(html: str | None) -> int | None:
@@ -277,9 +278,10 @@ def _to_float(v: str | None) -> float | None:
 
 def _to_int(v: str | None) -> int | None:
     try:
-        return int(v.strip()) if v is not None else None
+        n = int(v.strip()) if v is not None and len(v) < 100 else None
     except ValueError:
         return None
+    return n if n is not None and abs(n) < 2**31 else None
 
 
 # ---------------------------------------------------------------- Spark jobs

@@ -49,7 +49,8 @@ def clean_place_table(spark: SparkSession, base: str) -> DataFrame:
     """Popular places, numbered in export order, repeat listings removed, columns typed; written."""
     rows = popular(exported_places(spark, base))
     numbered = renumber(rows, "idx", "row_no")
-    kept = duplicates.resolve_duplicates(numbered, _most_rated_first())
+    # Rows equal in both rating count and ref are not repeats of one another here; both stay.
+    kept = duplicates.resolve_duplicates(numbered, _most_rated_first()[:2])
     table = kept.select(
         "row_no",
         F.col("idx").alias("index"),

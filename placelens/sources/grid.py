@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Search box as (longitude min, latitude min, longitude max, latitude max), in degrees.
 SEARCH_BOX = (12.43943947366, 55.60302908406, 12.68002470150, 55.76820299353)
-# Spacing of search centres: about 500 m apart in longitude and latitude at this latitude.
+# Spacing of search centres: about 250 m apart in longitude and latitude at this latitude.
 LON_STEP = 0.004
 LAT_STEP = 0.00225
 # Search radius in metres and the place type of every nearby search.

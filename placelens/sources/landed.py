@@ -9,9 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    StringType,
+    StructField,
+    StructType,
+    _parse_datatype_string,
+)
 
 NEARBY_BODY_SCHEMA = (
-    "html_attributions array<string>, next_page_token string, status string, "
+    "next_page_token string, status string, "
     "results array<struct<place_id: string, reference: string, name: string, vicinity: string, "
     "geometry: struct<location: struct<lat: double, lng: double>>, rating: double, "
     "user_ratings_total: bigint, types: array<string>, price_level: int, business_status: string>>, "
@@ -19,7 +28,7 @@ NEARBY_BODY_SCHEMA = (
 )
 
 DETAIL_BODY_SCHEMA = (
-    "status string, html_attributions array<string>, "
+    "status string, "
     "result struct<place_id: string, reference: string, name: string, business_status: string, "
     "formatted_address: string, formatted_phone_number: string, price_level: int, website: string, "
     "opening_hours: struct<periods: array<struct<open: struct<day: int, time: string>, "
@@ -28,7 +37,7 @@ DETAIL_BODY_SCHEMA = (
     "_corrupt string"
 )
 
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -36,9 +45,36 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def _lenient(kind: DataType) -> DataType:
+    """The same layout with text in place of numbers, so that no value's type can spoil its body."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _lenient(f.dataType)) for f in kind])
+    if isinstance(kind, ArrayType):
+        return ArrayType(_lenient(kind.elementType))
+    return StringType()
+
+
+def _typed(value: Column, kind: DataType) -> Column:
+    """Turn the texts of a leniently parsed value into the wanted types; what does not fit becomes NULL."""
+    if isinstance(kind, StructType):
+        fields = F.struct(*[_typed(value[f.name], f.dataType).alias(f.name) for f in kind])
+        return F.when(value.isNotNull(), fields)
+    if isinstance(kind, ArrayType):
+        return value if isinstance(kind.elementType, StringType) else F.transform(value, lambda x: _typed(x, kind.elementType))
+    if isinstance(kind, StringType):
+        return value
+    return value.try_cast(kind) if isinstance(kind, DoubleType) else F.coalesce(value.try_cast(kind), value.try_cast("double").try_cast(kind))
+
+
 def parse_body(body: Column, schema: str) -> Column:
-    """Parse a JSON body; a non-object or truncated body sets ``_corrupt``."""
-    return F.from_json(body, schema, _JSON_OPTIONS)
+    """Parse a JSON body; one that is blank, truncated or not an object sets ``_corrupt``.
+
+    Numbers are read from any form (``12``, ``12.0``, ``"12"``); a field of another type is NULL by itself.
+    """
+    kind = _parse_datatype_string(schema)
+    doc = _typed(F.from_json(body, _lenient(kind), _JSON_OPTIONS), kind)
+    whole = F.coalesce(body.rlike(r"^\s*\{(?s:.*)\}\s*$"), F.lit(False))
+    return F.when(whole, doc).otherwise(F.struct(*[(body if f.name == "_corrupt" else F.lit(None).cast(f.dataType)).alias(f.name) for f in kind]))
 
 
 # Rows of (page, instant, body id, rank) sent to every task when repeated landings tie on time.

@@ -8,9 +8,12 @@ batch idempotent.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placelens.functions.values import postal_code_text, whole_number
 from placelens.operators import linkage
 from placelens.plans import linkage as link_jobs
 from placelens.sources import sinks
@@ -24,7 +27,19 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def stream_table(spark: SparkSession, base: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def _written_once(spark: SparkSession, folder: str, name: str, make) -> str:
+    """The table ``name`` of ``folder``, written by the first run that completes it and kept by later ones."""
+    def complete() -> list[str]:
+        jvm = spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}-*/_SUCCESS")
+        fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return sorted(s.getPath().getParent().toString() for s in fs.globStatus(pattern) or [])
+
+    found = complete()
+    return found[0] if found else sinks.write_table(make(), f"{folder}/{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stream_table(spark: SparkSession, base: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """A landed table read as a file stream (a folder of Parquet files, or one file)."""
     path = f"{base.rstrip('/')}/{name}.parquet"
     schema = read_table(spark, base, name).schema
@@ -81,24 +96,26 @@ def enrich_stream(
 ) -> DataFrame:
     """Inspection linkage as a restartable stream over located places.
 
-    The stopword and city lists are computed once over the whole place table and frozen
-    in a written table before the stream starts, so results do not depend on batch
-    boundaries. Each micro-batch of places is linked and written under its batch id.
+    The places, the stopword and city lists and the registry tables are frozen beside the
+    checkpoint by the first run, so results depend neither on batch boundaries nor on restarts;
+    a restart with the same ``output`` and ``checkpoint`` goes on where the last run ended. Each micro-batch of places is linked and written under its batch id.
     Every batch joins its places with the whole candidate table, so ``files_per_batch``
     trades progress granularity against repeated candidate scans.
     """
     root = sinks.work_dir(spark, "enrich")
     output = output or f"{root}/linked"
     checkpoint = checkpoint or f"{root}/checkpoint"
-    located = link_jobs.located_search_keys(spark, base).select(
+    located = lambda: link_jobs.located_search_keys(spark, base).select(
         "place_id", "ref", "name", "address", "postal_code", "city_name"
     )
-    places_path = sinks.write_table(located, f"{root}/places")
-    lists_path = sinks.write_table(
-        linkage.search_lists(located.select("name"), located.select("city_name")), f"{root}/lists"
+    frozen = checkpoint.rstrip("/") + "_tables"
+    places_path = _written_once(spark, frozen, "places", located)
+    places = spark.read.parquet(places_path)
+    lists_path = _written_once(
+        spark, frozen, "lists", lambda: linkage.search_lists(places.select("name"), places.select("city_name"))
     )
-    candidates_path = sinks.write_table(link_jobs.registry_candidates(spark, base), f"{root}/candidates")
-    inspections_path = sinks.write_table(link_jobs.inspections(spark, base), f"{root}/inspections")
+    candidates_path = _written_once(spark, frozen, "candidates", lambda: link_jobs.registry_candidates(spark, base))
+    inspections_path = _written_once(spark, frozen, "inspections", lambda: link_jobs.inspections(spark, base))
 
     def link_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -124,15 +141,15 @@ def resume_enrichment(spark: SparkSession, base: str, threshold: float = 50) ->
     from placelens.plans.ranking import exported_places
 
     exports = exported_places(spark, base)
-    done = exports.filter(F.col("checked_registry").cast("int") == 1).select(
+    done = exports.filter(whole_number("checked_registry") == 1).select(
         F.col("idx").alias("unnamed_0"), "ref", "name",
         F.col("grades").alias("smileys"), F.col("cvr_number_n").alias("cvr_number"),
         F.lit(1).alias("checked_registry"), F.lit(False).alias("linked_now"),
     )
-    todo = exports.filter(F.coalesce(F.col("checked_registry").cast("int"), F.lit(0)) != 1)
+    todo = exports.filter(F.coalesce(whole_number("checked_registry"), F.lit(0)) != 1)
     # Stopwords and cities come from the whole export, checked rows included.
     lists = linkage.search_lists(exports.select("name"), exports.select("city_name"))
-    pc = F.when(F.trim("postal_code").isin("", "nan"), F.lit(None).cast("string")).otherwise(F.col("postal_code"))
+    pc = postal_code_text("postal_code")
     named = linkage.with_clean_names(
         todo.select(F.col("idx").alias("place_id"), "ref", "name", "address", pc.alias("pc"), "city_name"),
         lists,

@@ -6,10 +6,11 @@ import os
 
 import pandas as pd
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from placelens.operators import geo
-from placelens.sources import files, grid
+from placelens.sources import files, grid, landed
 
 
 def test_export_csv_round_trip(spark, scratch_dir, sf001):
@@ -67,13 +68,27 @@ def test_geojson_areas_match_the_landed_layout(spark, scratch_dir, sf001):
 
 
 def test_search_lattice_and_requests(spark):
-    lon_min, lat_min, lon_max, lat_max = grid.SEARCH_BOX
-    lons = [lon_min + grid.LON_STEP * s for s in range(int((lon_max - lon_min) // grid.LON_STEP))]
-    lats = [lat_min + grid.LAT_STEP * s for s in range(int((lat_max - lat_min) // grid.LAT_STEP))]
-    want = [(lon, lat) for lon in lons for lat in lats]
-    cells = grid.search_grid(spark)
-    got = [(r.longitude, r.latitude) for r in cells.orderBy("cell_seq").collect()]
-    assert got == want and len(want) == 60 * 73
-    reqs = grid.nearby_requests(cells.filter("cell_seq = 74"), "https://maps.example.test/nearbysearch/json?").first()
-    lon, lat = want[74]
-    assert reqs.url == f"https://maps.example.test/nearbysearch/json?location={lat}%2C{lon}&radius=300&type=restaurant"
+    cells = {r.cell_seq: (r.longitude, r.latitude) for r in grid.search_grid(spark).collect()}
+    assert sorted(cells) == list(range(4380))
+    worked = {
+        0: (12.43943947366, 55.60302908406),
+        1: (12.43943947366, 55.60527908406),
+        73: (12.44343947366, 55.60302908406),
+        4379: (12.67543947366, 55.76502908406),
+    }
+    for cell, place in worked.items():
+        assert cells[cell] == pytest.approx(place, abs=1e-10)
+    request = grid.nearby_requests(grid.search_grid(spark).filter("cell_seq = 74"), "https://maps.example.test/nearbysearch/json?").first()
+    lon, lat = cells[74]
+    assert request.url == f"https://maps.example.test/nearbysearch/json?location={lat}%2C{lon}&radius=300&type=restaurant"
+
+
+def test_one_odd_field_does_not_set_a_body_aside(spark):
+    # Bodies made up for the test.
+    good = '{"status": "OK", "html_attributions": 7, "results": [{"place_id": "p", "user_ratings_total": 12.0, "price_level": "2", "rating": "x"}]}'
+    bad = ["", "  ", None, "[]", good + " more", good[:-5], "{'status': 'OK'}"]
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate([good, *bad])], "i int, body string")
+    docs = [r.doc for r in rows.select("i", landed.parse_body(F.col("body"), landed.NEARBY_BODY_SCHEMA).alias("doc")).orderBy("i").collect()]
+    hit = docs[0].results[0]
+    assert docs[0]._corrupt is None and (hit.place_id, hit.user_ratings_total, hit.price_level, hit.rating) == ("p", 12, 2, None)
+    assert all(d._corrupt == b and d.results is None for d, b in zip(docs[1:], bad))

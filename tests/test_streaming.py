@@ -58,3 +58,10 @@ def _restarts(spark, scratch_dir):
     # A restart with nothing new changes nothing.
     again = sorted(r.place_id for r in jobs.new_places_stream(spark, base, out, ckpt).collect())
     assert again == second
+
+
+def test_linkage_stream_restarts_without_repeating_places(spark, sf001, scratch_dir):
+    where = {"output": f"{scratch_dir}/linked", "checkpoint": f"{scratch_dir}/progress"}
+    first = sorted(r.place_id for r in jobs.enrich_stream(spark, sf001, **where).collect())
+    again = sorted(r.place_id for r in jobs.enrich_stream(spark, sf001, **where).collect())
+    assert first and again == first and len(set(first)) == len(first)

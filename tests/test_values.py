@@ -45,3 +45,10 @@ def test_grade_summary(spark):
     g = V.grade_list("s")
     got = df.select(V.grade_count(g), V.grade_average(g)).collect()
     assert [tuple(r) for r in got] == [(0, None), (4, 1.0), (2, 1.5), (0, None), (1, 2.0)]
+
+
+def test_odd_numbers_fail_no_row(spark):
+    df = spark.createDataFrame([("Infinity",), ("1e30",), ("12.0",), (None,)], "v string")
+    assert [r[0] for r in df.select(V.whole_number("v")).collect()] == [None, None, 12, None]
+    codes = spark.createDataFrame([("0800",), ("2100.0",), ("1000-1499",), ("nan",)], "v string")
+    assert [r[0] for r in codes.select(V.postal_code_text("v")).collect()] == ["0800", "2100", "1000-1499", None]
