@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placelens.llm.batches import slices, words_of
+from placelens.llm.batches import mix, slices, words_of
 from placelens.llm.tables import read_table
 from placelens.runtime import ship_package
 
@@ -41,16 +41,22 @@ def _answer(text: str) -> str:
     return parts[-1] if len(parts) > 1 else ""
 
 
-def common_length(a: list[int], b: list[int]) -> int:
-    """Length of the longest common subsequence, with one bit per entry of ``a``."""
+def places_in(words: list[int]) -> dict[int, int]:
+    """For every word a number with one bit per place where it stands."""
     masks: dict[int, int] = {}
-    for i, x in enumerate(a):
+    for i, x in enumerate(words):
         masks[x] = masks.get(x, 0) | 1 << i
-    full = row = (1 << len(a)) - 1
-    for x in b:
-        hit = row & masks.get(x, 0)
-        row = (row + hit | row - hit) & full
-    return len(a) - row.bit_count()
+    return masks
+
+
+def common_length(masks: dict[int, int], size: int, other: list[int]) -> int:
+    """Length of the longest common subsequence of ``other`` and the ``size`` words that ``masks`` places."""
+    full = row = (1 << size) - 1
+    for x in other:
+        if x in masks:
+            hit = row & masks[x]
+            row = (row + hit | row - hit) & full
+    return size - row.bit_count()
 
 
 def _places(vocabulary: np.ndarray, hashes: np.ndarray, filter_bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,6 +118,43 @@ def latent_space(items, size: int, rank: int = RANK, rounds: int = 2) -> np.ndar
     return left[:, strength > 1e-9 * max(strength.max(initial=0), 1e-300)]
 
 
+class ItemWords:
+    """How often each item has each word, to tell quickly whether a passage can hold enough of an item."""
+
+    def __init__(self, items: list[np.ndarray], vocabulary: int) -> None:
+        self.vocabulary, self.sizes = vocabulary, np.array([len(own) for own in items])
+        self.keys, self.counts = np.unique(np.concatenate([i * vocabulary + own for i, own in enumerate(items)]), return_counts=True)
+        self.table = np.zeros(1 << (16 * len(self.keys)).bit_length(), bool)
+        self.table[self._slot(self.keys)] = True
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return mix(keys.astype(np.uint64)) & np.uint64(len(self.table) - 1)
+
+    def enough(self, share: float, items: np.ndarray, where: np.ndarray, which: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """For each item and stretch ``low`` to ``high``: whether the stretch has ``share`` of the item's words, in any order.
+
+        ``where`` lists the places of vocabulary words in order, ``which`` their numbers.
+        """
+        first, end = np.searchsorted(where, low), np.searchsorted(where, high)
+        able = np.zeros(len(items), bool)
+        for a in range(0, len(items), 16_384):
+            own, sizes = items[a : a + 16_384], (end - first)[a : a + 16_384]
+            pair = np.repeat(np.arange(len(own)), sizes)
+            at = np.arange(len(pair)) + np.repeat(first[a : a + 16_384] - (np.cumsum(sizes) - sizes), sizes)
+            word = which[at]
+            shared = np.flatnonzero(self.table[self._slot(own[pair] * self.vocabulary + word)])
+            # Counting every occurrence gives too many; pairs that fall short even so are out.
+            most = np.bincount(pair[shared], minlength=len(own))
+            shared = shared[most[pair[shared]] >= share * self.sizes[own[pair[shared]]]]
+            keys, times = np.unique(pair[shared] * self.vocabulary + word[shared], return_counts=True)
+            pair, word = np.divmod(keys, self.vocabulary)
+            wanted = own[pair] * self.vocabulary + word
+            found = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+            times = np.where(self.keys[found] == wanted, np.minimum(times, self.counts[found]), 0)
+            able[a : a + 16_384] = np.bincount(pair, times, len(own)) >= share * self.sizes[own]
+        return able
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Items of ``benchmark`` (``item_id, text``) found in ``docs`` (``doc_id, text``).
 
@@ -144,18 +187,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for (columns, _), common in zip(rows, only_common):
         if common:
             used[columns] = np.maximum(used[columns], 1e-3)
-    model = spark.sparkContext.broadcast(
-        (vocabulary, used, (space * used[:, None]).astype(np.float32), latent, [i for i, _ in items], [w.tolist() for w in words], [a.tolist() for a in answers])
-    )
+    shares = ItemWords([np.searchsorted(vocabulary, own) for own in words], len(vocabulary))
+    sized = [[(places_in(own.tolist()), len(own)) for own in texts] for texts in (words, answers)]
+    model = spark.sparkContext.broadcast((vocabulary, used, (space * used[:, None]).astype(np.float32), latent, [i for i, _ in items], *sized, shares))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, used, space, latent, item_ids, item_words, item_answers = model.value
-        bits = _bits(vocabulary[used > 0])
+        vocabulary, used, space, latent, item_ids, item_words, item_answers, shares = model.value
+        bits, lengths = _bits(vocabulary), shares.sizes
         for batch in batches:
             for part in slices(batch, most=1_000_000):
                 words = words_of(part.column("text"))
-                where, which = _places(vocabulary, words.hashes, bits)
-                where, which = where[used[which] > 0], which[used[which] > 0]
+                known, known_words = _places(vocabulary, words.hashes, bits)
+                where, which = known[used[known_words] > 0], known_words[used[known_words] > 0]
                 doc = np.searchsorted(words.first, where, "right") - 1
                 block = (where - words.first[doc]) // STEP
                 # Every word belongs to the passage that begins in its block and to the one before.
@@ -170,18 +213,19 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     end = starts[a + 2048] if a + 2048 < len(starts) else len(codes)
                     vectors = np.add.reduceat(space[column[own[0] : end]], own - own[0], axis=0)
                     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-                    for passage, item in zip(*np.nonzero(vectors @ latent.T >= COSINE)):
-                        d, b = divmod(int(codes[own[passage]]), 1 << 32)
-                        target = item_words[item]
-                        low = max(int(words.first[d]) + (b - 1) * STEP - len(target), int(words.first[d]))
-                        high = min(int(words.first[d]) + (b - 1) * STEP + PASSAGE + len(target), int(words.first[d + 1]))
+                    passage, item = np.nonzero(vectors @ latent.T >= COSINE)
+                    d, b = np.divmod(codes[own[passage]], 1 << 32)
+                    begin = words.first[d] + (b - 1) * STEP
+                    low = np.maximum(begin - lengths[item], words.first[d])
+                    high = np.minimum(begin + PASSAGE + lengths[item], words.first[d + 1])
+                    able = shares.enough(COVER_WITH_ANSWER, item, known, known_words, low, high)
+                    for d, i, low, high in zip(*(x[able].tolist() for x in (d, item, low, high))):
                         near = words.hashes[low:high].tolist()
-                        cover = common_length(target, near) / len(target)
-                        answer = item_answers[item]
-                        answered = bool(answer) and common_length(answer, near) == len(answer)
-                        if cover >= COVER or (answered and cover >= COVER_WITH_ANSWER):
-                            best = found.get((d, item), (0.0, 0))
-                            found[d, item] = max(best, (cover, int(words.first[d]) - low))
+                        cover = common_length(*item_words[i], near) / item_words[i][1]
+                        answer, size = item_answers[i]
+                        if cover >= COVER or (size and cover >= COVER_WITH_ANSWER and common_length(answer, size, near) == size):
+                            best = found.get((d, i), (0.0, 0))
+                            found[d, i] = max(best, (cover, int(words.first[d]) - low))
                 doc_ids = part.column("doc_id").to_pylist()
                 out = [(doc_ids[d], item_ids[i], cover, -low) for (d, i), (cover, low) in found.items()]
                 kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64())

@@ -2,7 +2,7 @@ import random
 
 import corpus_pipeline
 import pytest
-from placelens.llm.contamination import common_length, contaminated
+from placelens.llm.contamination import common_length, contaminated, places_in
 from placelens.llm.passages import repeated_passages
 
 
@@ -36,7 +36,7 @@ def test_shared_passages_are_found_and_no_others(spark):
 
 
 def test_common_subsequence():
-    assert common_length([1, 2, 3, 4], [2, 9, 4, 1]) == 2 and common_length([1], []) == 0
+    assert common_length(places_in([1, 2, 3, 4]), 4, [2, 9, 4, 1]) == 2 and common_length(places_in([1]), 1, []) == 0
 
 
 def test_leaks_are_found_also_when_reworded(spark):
