@@ -111,13 +111,20 @@ def duplicate_pairs(df: DataFrame, id_col: str = "unnamed_0") -> DataFrame:
     return out.withColumn("same_name", F.lower("name_a") == F.lower("name_b"))
 
 
-def resolve_duplicates(df: DataFrame, order: list[Column]) -> DataFrame:
+def resolve_duplicates(df: DataFrame, order: list[Column], decisions: DataFrame | None = None) -> DataFrame:
     """Drop repeat listings: a row goes when another row at the same address, with a
     non-empty lower-cased name containing or contained in its own, sorts earlier by ``order``.
 
     ``order`` lists the sort columns (earliest first, ascending); rows need ``address`` and ``name``.
     Whether the earlier row is itself dropped does not matter.
+
+    ``decisions`` (``ref, keep``, at most one row per ``ref``) are a person's and come first: a row to keep
+    stays, one not to keep goes and drops no other. The result then has the column ``keep``, NULL where undecided.
     """
+    stays = F.lit(False)
+    if decisions is not None:
+        df = df.join(decisions.select("ref", "keep"), "ref", "left").filter(F.coalesce("keep", F.lit(True)))
+        stays = F.col("keep").isNotNull()
     keyed = df.withColumn("lname", F.lower("name")).withColumn("_sk", F.struct(*order))
     with_addr = keyed.filter(F.col("address").isNotNull())
     # Best row of every (address, name) group; other rows of the group always go.
@@ -148,4 +155,4 @@ def resolve_duplicates(df: DataFrame, order: list[Column]) -> DataFrame:
         (nonempty & ((F.col("_sk") != F.col("_best")) | F.coalesce(F.col("_lost"), F.lit(False))))
         | ((F.col("lname") == "") & F.col("_first").isNotNull() & (F.col("_first") < F.col("_sk")))
     )
-    return marked.filter(~F.coalesce(drop, F.lit(False))).drop("lname", "_sk", "_best", "_lost", "_first")
+    return marked.filter(stays | ~F.coalesce(drop, F.lit(False))).drop("lname", "_sk", "_best", "_lost", "_first")

@@ -124,19 +124,20 @@ def latest_details(results: DataFrame) -> DataFrame:
 def latest_reviews(results: DataFrame) -> DataFrame:
     """One row per review embedded in the latest fetch of every returned place."""
     latest = _first_by(
-        results.select("place_id", "fetch_seq", F.col("result.reviews").alias("reviews")),
+        results.select("place_id", "fetch_seq", "ref", F.col("result.reviews").alias("reviews")),
         "place_id",
         ["fetch_seq"],
-        ["reviews"],
+        ["ref", "reviews"],
         largest=True,
     )
-    return latest.select(F.col("place_id").alias("id"), F.explode("reviews").alias("rv")).select(
+    return latest.select(F.col("place_id").alias("id"), "ref", F.explode("reviews").alias("rv")).select(
         "id",
         F.col("rv.author_name").alias("author_name"),
         F.col("rv.language").alias("language"),
         F.col("rv.rating").alias("rating"),
         F.col("rv.time").alias("time"),
         F.col("rv.text").alias("text"),
+        "ref",
     )
 
 

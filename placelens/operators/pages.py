@@ -25,6 +25,12 @@ from placelens.runtime import ship_package
 
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
+# End tags that HTML lets a page leave out: these start tags end the listed open parts of the same table.
+_CELLS = {"td", "th"}
+_ROWS = _CELLS | {"tr"}
+_SECTIONS = _ROWS | {"tbody", "thead", "tfoot"}
+_ENDED_BY = {"td": _CELLS, "th": _CELLS, "tr": _ROWS, "tbody": _SECTIONS, "thead": _SECTIONS, "tfoot": _SECTIONS}
+
 
 class Node:
     """An element: tag, attributes and children (nodes or text strings) in document order."""
@@ -79,7 +85,16 @@ class _TreeBuilder(HTMLParser):
         self.root = Node("#document", {})
         self.stack = [self.root]
 
+    def _end_open_parts(self, tag: str) -> None:
+        ended = _ENDED_BY.get(tag, ())
+        for i in range(len(self.stack) - 1, 0, -1) if ended else ():
+            if self.stack[i].tag == "table":
+                return
+            if self.stack[i].tag in ended:
+                del self.stack[i:]
+
     def handle_starttag(self, tag, attrs):
+        self._end_open_parts(tag)
         node = Node(tag, {k: (v if v is not None else "") for k, v in attrs})
         self.stack[-1].children.append(node)
         if tag not in _VOID:
@@ -249,11 +264,16 @@ def _first_direct_text(nodes: list[Node]) -> str | None:
     return None
 
 
+def _first_text(nodes: list[Node]) -> str | None:
+    """The whole text of the first element that has any, nested elements included."""
+    return next((text for text in (n.text() for n in nodes) if text), None)
+
+
 def page_reviews(html: str | None) -> list[tuple]:
     """(name, text, rating, lang, source, listing_name) of each ``o_review`` block."""
     doc = parse_html(html)
     title = doc.find(cls="title_container")
-    listing_name = _first_direct_text(title.find_all("a")) if title is not None else None
+    listing_name = _first_text(title.find_all("a")) if title is not None else None
     out = []
     for block in doc.find_all(cls="o_review"):
         name = _first_direct_text(block.find_all("a"))
@@ -262,7 +282,7 @@ def page_reviews(html: str | None) -> list[tuple]:
         lang = _first_attr(block, "data-lang_id")
         source = None
         greys = [g for info in block.find_all(cls="user_info") for g in info.find_all(cls="grey")]
-        byline = _first_direct_text(greys)
+        byline = _first_text(greys)
         if byline is not None and byline.split():
             source = byline.split()[-1]
         out.append((name, text, _to_float(rating), _to_int(lang), source, listing_name))

@@ -9,7 +9,7 @@ from placelens.operators import duplicates
 from placelens.operators.ordering import renumber
 from placelens.plans.ranking import exported_places
 from placelens.sources import sinks
-from placelens.sources.exports import popular
+from placelens.sources.exports import popular, typed_places
 from placelens.plans import sql_text as S
 
 
@@ -45,6 +45,15 @@ def resolve_duplicates(spark: SparkSession, base: str) -> DataFrame:
     return kept.select(F.col("idx").alias("unnamed_0"), "ref", "name", "address")
 
 
+def reviewed_places(exports: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Popular places of an export after a person's ``decisions`` (``ref, keep``) on repeat listings.
+
+    Where there is no decision, the most-rated listing is kept as in :func:`resolve_duplicates`.
+    """
+    kept = duplicates.resolve_duplicates(popular(typed_places(exports)), _most_rated_first(), decisions)
+    return kept.select(F.col("idx").alias("unnamed_0"), "ref", "name", "address", F.col("keep").isNotNull().alias("decided"))
+
+
 def clean_place_table(spark: SparkSession, base: str) -> DataFrame:
     """Popular places, numbered in export order, repeat listings removed, columns typed; written."""
     rows = popular(exported_places(spark, base))

@@ -265,7 +265,7 @@ SELECT * FROM latest_flat
 
 def detail_reviews(spark: SparkSession, base: str) -> DataFrame:
     """Reviews embedded in the latest details of every returned place."""
-    return ingest.latest_reviews(ingest.detail_results(_details(spark, base)))
+    return ingest.latest_reviews(ingest.detail_results(_details(spark, base))).drop("ref")
 
 
 # Reference SQL (DuckDB, over the tables as views) stating what the job above returns.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelens.operators import scoring
+from placelens.operators.statistics import column_statistics
 from placelens.sources.exports import popular, typed_places
 from placelens.sources.landed import read_table
 from placelens.plans import sql_text as S
@@ -247,8 +248,6 @@ SELECT * FROM (
 WHERE rank <= 5
 """
 
-# Query name -> reference SQL, for the jobs whose result plain SQL states directly.
-
 
 def city_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per-city count, missing-value sums and 19 means of the ranking model."""
@@ -365,6 +364,11 @@ GROUP BY c."column"
 """
 
 
+def describe_rankings(spark: SparkSession, base: str) -> DataFrame:
+    """Count, mean, deviation, bounds and quartiles of all 26 ranking columns over popular places."""
+    return column_statistics(scored_places(spark, base), scoring.RANKING_COLUMNS)
+
+
 def renumber_rows(spark: SparkSession, base: str) -> DataFrame:
     """Number popular places from 0 in export order, keeping the old position as ``index``."""
     places = popular(exported_places(spark, base)).select(F.col("idx").alias("index"))

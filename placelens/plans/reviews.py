@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from placelens.functions.requests import percent_encode
 from placelens.functions.values import location_text_parts
-from placelens.operators import pages
+from placelens.operators import ingest, pages
 from placelens.sources import sinks
-from placelens.sources.landed import read_table
+from placelens.sources.landed import parsed_details, read_table
 
 REVIEW_SITE = "https://reviews.example.test/"
 
@@ -69,6 +69,21 @@ def review_feed(spark: SparkSession, base: str) -> DataFrame:
     return table
 
 
+def all_reviews(spark: SparkSession, base: str) -> DataFrame:
+    """Reviews from place details and from review-site pages in one table; written.
+
+    Landed copies of one review page count once; equal reviews within it are all kept.
+    """
+    details = ingest.latest_reviews(ingest.detail_results(parsed_details(read_table(spark, base, "detail_responses"))))
+    blocks = pages.review_blocks(read_table(spark, base, "review_pages").distinct())
+    coded = pages.with_language_code(blocks, read_table(spark, base, "languages"))
+    table = details.select(
+        F.lit("details").alias("origin"), "ref", F.col("author_name").alias("author"), F.col("rating").cast("double").alias("rating"),
+        F.upper(F.substring_index("language", "-", 1)).alias("lang_code"), "text",
+    ).unionByName(coded.select(F.lit("pages").alias("origin"), "ref", F.col("name").alias("author"), "rating", "lang_code", "text"))
+    return sinks.persisted(spark, table, "all_reviews")
+
+
 def review_languages(spark: SparkSession, base: str) -> DataFrame:
     """Reviews, listings reviewed, reviews without text and mean score per language code: the
     summary behind deciding which review languages to keep and how to map their ids."""

@@ -97,6 +97,20 @@ def test_inspection_grades_and_company_numbers(spark):
     assert numbers["no_image"] == 12345678  # the company number does not need the grade images
 
 
+def test_omitted_end_tags_of_tables():
+    # HTML allows cells, rows and table bodies to be left open.
+    details = "".join(f"<tr><td>k{i}<td>{77 if i == 4 else 'v'}" for i in range(6))
+    nested = "<table><tr><td>inner</table>"
+    html = (
+        f'<table><tbody><tr><td>name {nested}<td><img src="/logo.png"><td><span><a href="#"><img src="{_grade_img(2)}"></a></span></table>'
+        f"<p><table>{details}</table>"
+    )
+    tables = pages.parse_html(html).find_all("table")
+    assert [t.text().startswith(x) for t, x in zip(tables, ("name inner", "inner", "k0v"))] == [True] * 3
+    flat = html.replace(nested, "")
+    assert pages.inspection_result(flat) == (["2"], 77) and pages.company_number(flat) == 77
+
+
 def _review(name, text, score, lang, byline):
     grey = f'<div class="user_info"><span class="grey">{byline}</span></div>' if byline is not None else ""
     return (
@@ -107,10 +121,10 @@ def _review(name, text, score, lang, byline):
 
 def test_review_blocks_round_trip(spark):
     html = (
-        '<div class="title_container"><a href="/l">Pizza &amp; Roma</a></div>'
+        '<div class="title_container"><a href="/l">Pizza <i>&amp; Roma</i></a></div>'
         + _review("Ann", "Great food", "5", "1", "via SiteA")
         + _review("Bo", "First line<br>lost line", "2.5", "99", None)
-        + _review("Cy", "x", "oops", " 2 ", "posted on   SiteB  ")
+        + _review("Cy", "x", "oops", " 2 ", "posted on   <b>SiteB</b>  ")
     )
     rows = [("p1", "u1", html), ("p2", "u2", "<p>no reviews")]
     df = spark.createDataFrame(rows, "ref string, url string, html string")

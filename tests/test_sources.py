@@ -79,8 +79,7 @@ def test_search_lattice_and_requests(spark):
     for cell, place in worked.items():
         assert cells[cell] == pytest.approx(place, abs=1e-10)
     request = grid.nearby_requests(grid.search_grid(spark).filter("cell_seq = 74"), "https://maps.example.test/nearbysearch/json?").first()
-    lon, lat = cells[74]
-    assert request.url == f"https://maps.example.test/nearbysearch/json?location={lat}%2C{lon}&radius=300&type=restaurant"
+    assert request.url == "https://maps.example.test/nearbysearch/json?location=55.6052791%2C12.4434395&radius=300&type=restaurant"
 
 
 def test_one_odd_field_does_not_set_a_body_aside(spark):
