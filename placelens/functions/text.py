@@ -24,13 +24,6 @@ def street(address: Column) -> Column:
     return F.regexp_substr(address, F.lit(STREET_PATTERN))
 
 
-def remove_first_occurrences(toks: Column, cities: Column) -> Column:
-    """Drop the first occurrence of every city name found among the tokens."""
-    return F.filter(
-        toks, lambda t, i: ~(F.array_contains(cities, t) & (F.array_position(toks, t) == i + 1))
-    )
-
-
 def remove_stopwords(toks: Column, stopwords: Column) -> Column:
     """For each stopword in rank order, drop its first occurrence while more than one token remains."""
 
@@ -41,13 +34,7 @@ def remove_stopwords(toks: Column, stopwords: Column) -> Column:
     return F.aggregate(stopwords, toks, step)
 
 
-def clean_name(name: Column, cities: Column, stopwords: Column) -> Column:
-    """Search name: city tokens removed, then corpus stopwords, joined by single spaces."""
-    toks = remove_first_occurrences(tokens(name), cities)
-    return F.when(name.isNotNull(), F.array_join(remove_stopwords(toks, stopwords), " "))
-
-
-def clean_name_without(name: Column, drop_positions: Column, stopwords: Column) -> Column:
+def clean_name(name: Column, drop_positions: Column, stopwords: Column) -> Column:
     """Search name given the 0-based positions of the city tokens to drop, then stopwords."""
     toks = F.filter(tokens(name), lambda t, i: ~F.array_contains(drop_positions, i))
     return F.when(name.isNotNull(), F.array_join(remove_stopwords(toks, stopwords), " "))

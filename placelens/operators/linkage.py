@@ -31,66 +31,25 @@ def top_tokens(counts: DataFrame, k: int = 30) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(w).cast("int")).select("rank", "token", "n")
 
 
-# City names travel to every task as one array while there are at most this many;
-# beyond it the city tokens of each name are found with a join instead.
-MAX_SHIPPED_CITIES = 100_000
+def stopwords(names: DataFrame, k: int = 30) -> DataFrame:
+    """One row with ``stopwords``: the ``k`` most frequent tokens of all raw names given, in rank order."""
+    ranked = top_tokens(token_counts(names), k).agg(F.array_sort(F.collect_list(F.struct("rank", "token"))).alias("ranked"))
+    return ranked.select(F.transform("ranked", lambda s: s["token"]).alias("stopwords"))
 
 
-def search_lists(names: DataFrame, cities: DataFrame, k: int = 30, max_cities: int = MAX_SHIPPED_CITIES) -> DataFrame:
-    """One row holding the ranked stopword list and the city list used to clean names.
+def with_clean_names(df: DataFrame, stop: DataFrame, cities: DataFrame, name: str = "name") -> DataFrame:
+    """Add ``clean_name``: ``name`` without its city tokens and without stopwords.
 
-    Stopwords come from all raw names given; cities are the distinct non-NULL city names.
-    The stopword list has at most ``k`` entries. The distinct cities are counted first;
-    up to ``max_cities`` they are listed in the row's ``cities`` column; above it the row
-    has no ``cities`` column and :func:`with_clean_names` removes city tokens with a join
-    against the city table. The choice is in the schema, so no job is needed to read it.
+    ``stop`` is the row of :func:`stopwords`; ``cities`` has ``city_name``, with repeats or NULLs. City tokens are
+    found by joining the tokens of every distinct name with the cities, so neither list is held in a task.
     """
-    stop = top_tokens(token_counts(names), k).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("rank", "token"))), lambda s: s["token"]).alias(
-            "stopwords"
-        )
-    )
-    stop = stop.select(F.coalesce("stopwords", F.array().cast("array<string>")).alias("stopwords"))
-    distinct = cities.filter(F.col("city_name").isNotNull()).select("city_name").distinct()
-    if distinct.count() > max_cities:
-        return stop
-    city = distinct.agg(F.coalesce(F.array_sort(F.collect_list("city_name")), F.array().cast("array<string>")).alias("cities"))
-    return stop.crossJoin(city).select("stopwords", "cities")
-
-
-def city_token_positions(df: DataFrame, key: str, name: str, cities: DataFrame) -> DataFrame:
-    """``df`` with ``_city_pos``: 0-based positions of the first occurrence of every city-name
-    token in ``name``, found by joining the distinct tokens of each name with the city table.
-
-    ``key`` must be unique per row. Used when the city list is too long to ship to every task.
-    """
-    toks = df.select(key, F.posexplode(T.tokens(F.col(name))).alias("pos", "token"))
-    first = toks.groupBy(key, "token").agg(F.min("pos").alias("pos"))
-    city = cities.filter(F.col("city_name").isNotNull()).select(F.col("city_name").alias("token")).distinct()
-    hits = first.join(city, "token", "left_semi").groupBy(key).agg(F.collect_list("pos").alias("_city_pos"))
-    return df.join(hits, key, "left")
-
-
-def with_clean_names(
-    df: DataFrame, lists: DataFrame, name: str = "name", key: str | None = None, cities: DataFrame | None = None
-) -> DataFrame:
-    """Add ``clean_name`` using the one-row table from :func:`search_lists`.
-
-    When that row has a ``cities`` column they are applied as an array; when it does not
-    (too many cities to ship), ``key`` (unique per row) and the ``cities`` table are required.
-    """
-    if "cities" in lists.columns:
-        joined = df.crossJoin(F.broadcast(lists))
-        return joined.withColumn(
-            "clean_name", T.clean_name(F.col(name), F.col("cities"), F.col("stopwords"))
-        ).drop("cities", "stopwords")
-    if key is None or cities is None:
-        raise ValueError("a row key and the city table are needed when the city list is not shipped")
-    marked = city_token_positions(df, key, name, cities).crossJoin(F.broadcast(lists.select("stopwords")))
+    names = df.filter(F.col(name).isNotNull()).select(F.col(name).alias("_name")).distinct()
+    first = names.select("_name", F.posexplode(T.tokens(F.col("_name"))).alias("pos", "token")).groupBy("_name", "token").agg(F.min("pos").alias("pos"))
+    city = cities.select(F.col("city_name").alias("token")).distinct()
+    found = first.join(city, "token", "left_semi").groupBy("_name").agg(F.collect_list("pos").alias("_city_pos"))
+    marked = df.join(found, F.col(name) == F.col("_name"), "left").crossJoin(F.broadcast(stop))
     drop = F.coalesce(F.col("_city_pos"), F.array().cast("array<int>"))
-    return marked.withColumn(
-        "clean_name", T.clean_name_without(F.col(name), drop, F.col("stopwords"))
-    ).drop("_city_pos", "stopwords")
+    return marked.withColumn("clean_name", T.clean_name(F.col(name), drop, F.col("stopwords"))).drop("_name", "_city_pos", "stopwords")
 
 
 def with_match_keys(df: DataFrame, address: str, postal_code: str, city: str) -> DataFrame:
@@ -139,6 +98,14 @@ def best_candidates(
     return best.select(*cols)
 
 
+def latest_pages(pages: DataFrame, urls: DataFrame) -> DataFrame:
+    """The pages of the last fetch of every address in ``urls``, so that no other page is read."""
+    last = pages.join(urls.select("url").distinct(), "url", "left_semi").groupBy("url").agg(F.max("fetched_at").alias("_last"))
+    wanted = last.select(F.col("url").alias("_url"), "_last")
+    same = (F.col("url") == F.col("_url")) & F.col("fetched_at").eqNullSafe(F.col("_last"))
+    return pages.join(wanted, same, "left_semi")
+
+
 def latest_inspections(grades: DataFrame) -> DataFrame:
     """Grades and company number of the latest fetch of every registry page."""
     last = grades.groupBy("url").agg(F.max(F.struct("fetched_at", "smileys", "cvr_number")).alias("_g"))
@@ -146,8 +113,8 @@ def latest_inspections(grades: DataFrame) -> DataFrame:
 
 
 def attach_inspections(places: DataFrame, best: DataFrame, inspections: DataFrame, key: str) -> DataFrame:
-    """Every place with its best match's url, grades and company number; all marked checked."""
-    linked = best.select(key, "url").join(inspections, "url", "left")
+    """Every place with its row of ``best`` (with ``url``), grades and company number; all marked checked."""
+    linked = best.join(inspections, "url", "left")
     return (
         places.join(linked, key, "left")
         .withColumn("smileys", F.when(F.size("smileys") > 0, F.col("smileys")))

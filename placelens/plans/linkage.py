@@ -24,16 +24,10 @@ def top_tokens(spark: SparkSession, base: str, k: int = 30) -> DataFrame:
     return linkage.top_tokens(token_counts(spark, base), k)
 
 
-def _export_lists(exports: DataFrame) -> DataFrame:
-    return linkage.search_lists(exports.select("name"), exports.select("city_name"))
-
-
 def clean_names(spark: SparkSession, base: str) -> DataFrame:
     """Search name of every exported place: city tokens and corpus stopwords removed."""
     exports = exported_places(spark, base)
-    named = linkage.with_clean_names(
-        exports.select("idx", "name"), _export_lists(exports), key="idx", cities=exports.select("city_name")
-    )
+    named = linkage.with_clean_names(exports.select("idx", "name"), linkage.stopwords(exports), exports)
     return named.select(F.col("idx").alias("unnamed_0"), "clean_name")
 
 
@@ -54,9 +48,8 @@ def match_keys(spark: SparkSession, base: str) -> DataFrame:
     exports = exported_places(spark, base)
     named = linkage.with_clean_names(
         exports.select("idx", "name", "address", _postal_or_null("postal_code").alias("pc"), "city_name"),
-        _export_lists(exports),
-        key="idx",
-        cities=exports.select("city_name"),
+        linkage.stopwords(exports),
+        exports,
     )
     keyed = linkage.with_match_keys(named, "address", "pc", "city_name")
     return keyed.select(F.col("idx").alias("unnamed_0"), "match_address", "query_text")
@@ -86,9 +79,10 @@ def best_match(spark: SparkSession, base: str, threshold: float = 50) -> DataFra
     return best.select("ref", "pos", "url", "score")
 
 
-def inspections(spark: SparkSession, base: str) -> DataFrame:
-    """Latest grades and company number of every registry business page."""
-    return linkage.latest_inspections(pages.inspection_grades(read_table(spark, base, "inspection_pages")))
+def inspections(spark: SparkSession, base: str, urls: DataFrame) -> DataFrame:
+    """Latest grades and company number of the registry business pages at ``urls``."""
+    landed = linkage.latest_pages(read_table(spark, base, "inspection_pages"), urls)
+    return linkage.latest_inspections(pages.inspection_grades(landed))
 
 
 def attach_inspections(spark: SparkSession, base: str, threshold: float = 50) -> DataFrame:
@@ -97,8 +91,8 @@ def attach_inspections(spark: SparkSession, base: str, threshold: float = 50) ->
     scored = linkage.pair_candidates(found, registry_candidates(spark, base)).withColumn(
         "score", linkage.name_ratio(F.col("name"), F.col("candidate_name"))
     )
-    best = linkage.best_candidates(scored, "place_id", "score", ["pos", "url"], [], threshold)
-    out = linkage.attach_inspections(found.select("place_id"), best, inspections(spark, base), "place_id")
+    best = sinks.persisted(spark, linkage.best_candidates(scored, "place_id", "score", ["pos", "url"], [], threshold), "best_matches")
+    out = linkage.attach_inspections(found.select("place_id"), best, inspections(spark, base, best), "place_id")
     return out.select("place_id", "url", "smileys", "cvr_number", F.col("checked").cast("int"))
 
 
@@ -112,8 +106,7 @@ def located_search_keys(spark: SparkSession, base: str) -> DataFrame:
     located = sinks.persisted(
         spark, geo.last_containing_area(found, read_table(spark, base, "postal_areas")), "located_for_linkage"
     )
-    lists = linkage.search_lists(located.select("name"), located.select("city_name"))
-    named = linkage.with_clean_names(located, lists, key="place_id", cities=located.select("city_name"))
+    named = linkage.with_clean_names(located, linkage.stopwords(located), located)
     return linkage.with_match_keys(named, "address", "postal_code", "city_name")
 
 
@@ -137,18 +130,22 @@ def score_candidates(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def link_places(keys: DataFrame, candidates: DataFrame, latest: DataFrame, threshold: float = 50) -> DataFrame:
-    """Link places (with match keys) to their best candidate's inspection results."""
-    scored = scored_candidates(keys, candidates)
-    best = linkage.best_candidates(scored, "place_id", "score", ["pos", "url"], [], threshold)
-    out = linkage.attach_inspections(keys.select("place_id", "ref", "name", "query_text"), best, latest, "place_id")
-    return out.join(best.select("place_id", "score"), "place_id", "left")
+def best_candidates(keys: DataFrame, candidates: DataFrame, threshold: float = 50) -> DataFrame:
+    """``place_id, pos, url, score`` of the best candidate of every place that has one above ``threshold``; written."""
+    best = linkage.best_candidates(scored_candidates(keys, candidates), "place_id", "score", ["pos", "url"], [], threshold)
+    return sinks.persisted(keys.sparkSession, best, "best_candidates")
+
+
+def link_places(keys: DataFrame, best: DataFrame, latest: DataFrame) -> DataFrame:
+    """Places (with match keys) with the inspection results of their best candidate."""
+    return linkage.attach_inspections(keys.select("place_id", "ref", "name", "query_text"), best, latest, "place_id")
 
 
 def inspection_linkage(spark: SparkSession, base: str) -> DataFrame:
     """Every located place with the grades and company number of its best registry match; written."""
     keys = located_search_keys(spark, base)
-    linked = link_places(keys, registry_candidates(spark, base), inspections(spark, base))
+    best = best_candidates(keys, registry_candidates(spark, base))
+    linked = link_places(keys, best, inspections(spark, base, best))
     table = linked.select(
         "place_id", "ref", "name", "query_text", "url", "score", "smileys", "cvr_number", F.col("checked").cast("int")
     )

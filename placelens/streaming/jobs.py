@@ -96,7 +96,7 @@ def enrich_stream(
 ) -> DataFrame:
     """Inspection linkage as a restartable stream over located places.
 
-    The places, the stopword and city lists and the registry tables are frozen beside the
+    The places, the stopwords and the registry tables are frozen beside the
     checkpoint by the first run, so results depend neither on batch boundaries nor on restarts;
     a restart with the same ``output`` and ``checkpoint`` goes on where the last run ended. Each micro-batch of places is linked and written under its batch id.
     Every batch joins its places with the whole candidate table, so ``files_per_batch``
@@ -111,19 +111,16 @@ def enrich_stream(
     frozen = checkpoint.rstrip("/") + "_tables"
     places_path = _written_once(spark, frozen, "places", located)
     places = spark.read.parquet(places_path)
-    lists_path = _written_once(
-        spark, frozen, "lists", lambda: linkage.search_lists(places.select("name"), places.select("city_name"))
-    )
+    stopwords_path = _written_once(spark, frozen, "stopwords", lambda: linkage.stopwords(places))
     candidates_path = _written_once(spark, frozen, "candidates", lambda: link_jobs.registry_candidates(spark, base))
-    inspections_path = _written_once(spark, frozen, "inspections", lambda: link_jobs.inspections(spark, base))
+    inspections_path = _written_once(spark, frozen, "inspections", lambda: link_jobs.inspections(spark, base, spark.read.parquet(candidates_path)))
 
     def link_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        named = linkage.with_clean_names(
-            batch, s.read.parquet(lists_path), key="place_id", cities=s.read.parquet(places_path).select("city_name")
-        )
+        named = linkage.with_clean_names(batch, s.read.parquet(stopwords_path), s.read.parquet(places_path))
         keys = linkage.with_match_keys(named, "address", "postal_code", "city_name")
-        linked = link_jobs.link_places(keys, s.read.parquet(candidates_path), s.read.parquet(inspections_path), threshold)
+        best = link_jobs.best_candidates(keys, s.read.parquet(candidates_path), threshold)
+        linked = link_jobs.link_places(keys, best, s.read.parquet(inspections_path))
         linked.select(
             "place_id", "ref", "name", "query_text", "url", "score", "smileys", "cvr_number",
             F.col("checked").cast("int"), F.lit(batch_id).cast("bigint").alias("batch_id"),
@@ -148,16 +145,15 @@ def resume_enrichment(spark: SparkSession, base: str, threshold: float = 50) ->
     )
     todo = exports.filter(F.coalesce(whole_number("checked_registry"), F.lit(0)) != 1)
     # Stopwords and cities come from the whole export, checked rows included.
-    lists = linkage.search_lists(exports.select("name"), exports.select("city_name"))
     pc = postal_code_text("postal_code")
     named = linkage.with_clean_names(
         todo.select(F.col("idx").alias("place_id"), "ref", "name", "address", pc.alias("pc"), "city_name"),
-        lists,
-        key="place_id",
-        cities=exports.select("city_name"),
+        linkage.stopwords(exports),
+        exports,
     )
     keys = linkage.with_match_keys(named, "address", "pc", "city_name")
-    linked = link_jobs.link_places(keys, link_jobs.registry_candidates(spark, base), link_jobs.inspections(spark, base), threshold)
+    best = link_jobs.best_candidates(keys, link_jobs.registry_candidates(spark, base), threshold)
+    linked = link_jobs.link_places(keys, best, link_jobs.inspections(spark, base, best))
     fresh = linked.select(
         F.col("place_id").alias("unnamed_0"), "ref", "name", "smileys", "cvr_number",
         F.lit(1).alias("checked_registry"), F.lit(True).alias("linked_now"),
