@@ -15,7 +15,10 @@ other documents can be near it. The join works on distinct shingle sets only:
    by the radius at most, so the region is cut into rings of that width, members visit the
    ring below their own, and the rings are the regions of the next round. Each region has
    its own pivot, so a dense group is seen from many sides and is connected after one round.
-4. Connected components of the exact links give every document its group.
+4. Unlike members that lie about equally far from every pivot, such as different texts around one
+   boilerplate block, stay together however many pivots are taken. A region that did not at least
+   halve in a round is therefore settled by the rare shingles of its members, which is exact too.
+5. Connected components of the exact links give every document its group.
 
 No round emits all pairs of a large region, and no region is gathered in one task.
 """
@@ -24,6 +27,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -99,6 +103,29 @@ def _near(percent: int) -> Column:
     return F.col("common") * 100 >= F.col("all") * percent
 
 
+def _pairs_by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``doc_id, pivot`` of ``members`` (``doc_id, component``) to compare, enough to connect all that are near.
+
+    Near sets share a shingle among the rarest of each, those beyond the overlap they need. Shingles that no other
+    member has cannot be shared. Among members that are equal but for those, the one with the fewest is near
+    to whatever any of them is near to, so members are compared with such representatives only.
+    """
+    spark = members.sparkSession
+    held = members.join(sets, "doc_id").select("doc_id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    held = persisted(spark, held, "held_shingles")
+    holders = persisted(spark, held.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1"), "shared_shingles")
+    rest = held.join(holders, "shingle").groupBy("doc_id", "component", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle")))["shingle"].alias("rest"))
+    own = F.col("size") - F.size("rest")
+    needed = F.ceil(F.col("size") * percent / 100 - 1e-9)
+    room = (F.col("size") - needed + 1 - own).cast("int")
+    rest = persisted(spark, rest.withColumns({"own": own, "room": room}).filter("room > 0"), "shared_parts")
+    heads = rest.groupBy("rest").agg(F.min(F.struct("own", "doc_id"))["doc_id"].alias("doc_id")).select("doc_id")
+    rare = persisted(spark, rest.select("doc_id", "component", "size", F.explode(F.slice("rest", F.lit(1), F.col("room"))).alias("shingle")), "rare_shingles")
+    heads = rare.join(heads, "doc_id").select("shingle", F.col("doc_id").alias("pivot"), F.col("component").alias("other"), F.col("size").alias("other_size"))
+    fits = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
+    return rare.join(heads, "shingle").filter((F.col("component") != F.col("other")) & fits).select("doc_id", "pivot").distinct()
+
+
 def jaccard_links(docs: DataFrame, classes: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links ``a, b`` between classes whose sets overlap by ``percent``; enough of them to connect every group.
 
@@ -114,25 +141,27 @@ def jaccard_links(docs: DataFrame, classes: DataFrame, percent: int = PERCENT) -
     band = F.floor(F.log("n_shingles") / (slack - math.log(percent / 100)))
     bands = F.array(F.struct(band.alias("band"), F.lit(0).cast("bigint").alias("visits")), F.struct((band - 1).alias("band"), F.lit(1 << 62).alias("visits")))
     sized = dealt.join(shared, "region").join(classes.select("doc_id", "n_shingles"), "doc_id").withColumn("at", F.explode(bands))
-    alone = [F.col("doc_id").alias("component"), F.lit(0.0).alias("distance"), "at.visits"]
+    alone = [F.col("doc_id").alias("component"), F.lit(0.0).alias("distance"), "at.visits", F.lit(1 << 62).alias("before")]
     members = persisted(spark, sized.select(F.xxhash64("region", "at.band").alias("region"), "doc_id", *alone), "members")
     wanted = persisted(spark, members.select("doc_id").distinct(), "wanted")
     sets = docs.join(wanted, "doc_id").mapInArrow(_shingle_sets, "doc_id bigint, shingles array<bigint>")
     sets = persisted(spark, sets, "shingle_sets")
     links = spark.createDataFrame([], "a bigint, b bigint")
-    for level in range(62):
+    for level in count():
         parts = members.groupBy("region", "component").agg(
-            F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id", "region"), F.col("doc_id").alias("doc_id"))).alias("pivot"), F.bit_and("visits").alias("visits")
+            F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id", "region"), F.col("doc_id").alias("doc_id"))).alias("pivot"), F.bit_and("visits").alias("visits"), F.min("before").alias("before")
         )
         regions = parts.groupBy("region").agg(
-            F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main"), F.min("pivot")["doc_id"].alias("pivot"), F.bit_and("visits").alias("all_visit")
+            F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main"), F.min("pivot")["doc_id"].alias("pivot"), F.bit_and("visits").alias("all_visit"), F.min("before").alias("before")
         )
         # Members outside the largest connected part; where there are none, or only visitors, nothing is left to find.
-        regions = regions.select("region", "pivot", F.col("main.component").alias("main"), (F.col("n") - F.col("main.n")).alias("outside"), "all_visit")
+        regions = regions.select("region", "pivot", F.col("main.component").alias("main"), (F.col("n") - F.col("main.n")).alias("outside"), "all_visit", "before")
         regions = persisted(spark, regions.filter("outside > 0 and all_visit = 0").drop("all_visit"), "regions")
-        unsettled = persisted(spark, members.join(regions, "region"), "unsettled")
+        unsettled = persisted(spark, members.drop("before").join(regions, "region"), "unsettled")
         most = FEW_LATER if level else FEW_OUTSIDE
-        few, many = unsettled.filter(F.col("outside") <= most), unsettled.filter(F.col("outside") > most)
+        few, large = unsettled.filter(F.col("outside") <= most), unsettled.filter(F.col("outside") > most)
+        # Every further round at least halves a region, so their number stays below the bits of ``visits``.
+        many, stuck = large.filter("outside <= before / 2"), large.filter("outside > before / 2")
         renamed = few.select("region", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", "distance", "visits")])
         direct = few.filter("component <> main").join(renamed, "region").filter(
             (F.col("component") != F.col("other_component"))
@@ -141,6 +170,8 @@ def jaccard_links(docs: DataFrame, classes: DataFrame, percent: int = PERCENT) -
             & (F.col("visits").bitwiseAND(F.col("other_visits")) == 0)
         )
         pairs = direct.select("doc_id", F.col("other_doc_id").alias("pivot")).union(many.filter("doc_id <> pivot").select("doc_id", "pivot"))
+        if not stuck.isEmpty():
+            pairs = pairs.union(_pairs_by_rare_shingles(persisted(spark, stuck.select("doc_id", "component").distinct(), "stuck"), sets, percent))
         pairs = pairs.select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct()
         measured = persisted(spark, _measured(pairs, sets), "measured")
         links = persisted(spark, links.union(measured.filter(_near(percent)).select("a", "b")), "links")
@@ -153,12 +184,11 @@ def jaccard_links(docs: DataFrame, classes: DataFrame, percent: int = PERCENT) -
         ring = F.floor(F.col("far") / (radius + slack))
         own = F.struct(ring.alias("ring"), F.col("visits").alias("visits"))
         below = F.struct((ring - 1).alias("ring"), F.col("visits").bitwiseOR(F.lit(1 << level)).alias("visits"))
-        spread = many.join(far, ["doc_id", "pivot"]).select("region", "doc_id", "far", F.explode(F.array(own, below)).alias("at"))
+        spread = many.join(far, ["doc_id", "pivot"]).select("region", "doc_id", "far", F.col("outside").alias("before"), F.explode(F.array(own, below)).alias("at"))
         spread = spread.join(groups, "doc_id", "left").select(
-            F.xxhash64("region", "at.ring").alias("region"), "doc_id", F.coalesce("group", "doc_id").alias("component"), F.col("far").alias("distance"), "at.visits"
+            F.xxhash64("region", "at.ring").alias("region"), "doc_id", F.coalesce("group", "doc_id").alias("component"), F.col("far").alias("distance"), "at.visits", "before"
         )
         members = persisted(spark, spread, "members")
-    raise RuntimeError("a region of unlike documents is still unsettled; use more agreeing min-hashes")
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:

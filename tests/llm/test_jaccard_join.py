@@ -52,5 +52,20 @@ def test_rings_of_large_regions_lose_no_group(spark, monkeypatch):
     assert sorted(map(tuple, near_duplicate_groups(docs).collect())) == _expected(rows)
 
 
+def test_different_texts_around_one_long_block(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "FEW_LATER", 20)
+    rng = random.Random(3)
+    block, rows, group = [f"b{i}" for i in range(80)], [], {}
+    for i in range(500):
+        own = [f"w{rng.randrange(10**9)}" for _ in range(16)]
+        rows.append((i, " ".join(block + own)))
+        group[i] = i
+        if i % 50 == 0:  # the same text but for its last word
+            rows.append((1000 + i, " ".join(block + own[:-1] + ["changed"])))
+            group[1000 + i] = i
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicate_groups(docs).collect()} == group
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
