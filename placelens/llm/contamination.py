@@ -27,7 +27,6 @@ PASSAGE, STEP = 64, 32
 COSINE = 0.3
 COVER = 0.7
 COVER_WITH_ANSWER = 0.5
-COMMON = 0.02  # words in more documents than this share weigh nothing
 _SENTENCE = re.compile(r"(?<=[.!?])\s+|\n+")
 
 
@@ -74,7 +73,10 @@ def _bits(vocabulary: np.ndarray) -> np.ndarray:
 
 
 def _weights(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """Inverse document frequency of every vocabulary word over all documents."""
+    """Inverse document frequency of every vocabulary word over all documents, 1 for a word that all have.
+
+    No word weighs nothing: an item copied into many documents makes its own words frequent.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +96,7 @@ def _weights(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     counts = np.zeros(len(vocabulary) + 1)
     counts[found["word"]] = found["n"]  # the last entry, -1, is the number of documents
     n = max(counts[-1], 1.0)
-    return np.where(counts[:-1] > max(COMMON * n, 5), 0.0, np.log((n + 1) / (counts[:-1] + 1)) + 1)
+    return np.log((n + 1) / (counts[:-1] + 1)) + 1
 
 
 def latent_space(items, size: int, rank: int = RANK, rounds: int = 2) -> np.ndarray:
@@ -176,45 +178,40 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     rows = []
     for own in words:
         columns, counts = np.unique(np.searchsorted(vocabulary, own), return_counts=True)
-        # An item of common words only is compared by those.
-        weight = idf[columns] if idf[columns].any() else np.full(len(columns), 1e-3)
-        rows.append((columns, counts * weight))
+        rows.append((columns, counts * idf[columns]))
     space = latent_space(spark.sparkContext.parallelize(rows), len(vocabulary))
     latent = np.stack([values @ space[columns] for columns, values in rows]).astype(np.float32)
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
-    only_common = np.array([not idf[columns].any() for columns, _ in rows])
-    used = np.where(idf > 0, idf, 0.0)
-    for (columns, _), common in zip(rows, only_common):
-        if common:
-            used[columns] = np.maximum(used[columns], 1e-3)
     shares = ItemWords([np.searchsorted(vocabulary, own) for own in words], len(vocabulary))
     sized = [[(places_in(own.tolist()), len(own)) for own in texts] for texts in (words, answers)]
-    model = spark.sparkContext.broadcast((vocabulary, used, (space * used[:, None]).astype(np.float32), latent, [i for i, _ in items], *sized, shares))
+    model = spark.sparkContext.broadcast((vocabulary, (space * idf[:, None]).astype(np.float32), latent, [i for i, _ in items], *sized, shares))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, used, space, latent, item_ids, item_words, item_answers, shares = model.value
+        vocabulary, space, latent, item_ids, item_words, item_answers, shares = model.value
         bits, lengths = _bits(vocabulary), shares.sizes
         for batch in batches:
             for part in slices(batch, most=1_000_000):
                 words = words_of(part.column("text"))
                 known, known_words = _places(vocabulary, words.hashes, bits)
-                where, which = known[used[known_words] > 0], known_words[used[known_words] > 0]
-                doc = np.searchsorted(words.first, where, "right") - 1
-                block = (where - words.first[doc]) // STEP
-                # Every word belongs to the passage that begins in its block and to the one before.
-                code = doc * (1 << 32) + block + 1
-                codes, column = np.concatenate([code, code - 1]), np.concatenate([which, which])
-                order = np.argsort(codes, kind="stable")
-                codes, column = codes[order], column[order]
-                starts = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]])) if len(codes) else np.empty(0, np.int64)
+                doc = np.searchsorted(words.first, known, "right") - 1
+                codes = doc * (1 << 32) + (known - words.first[doc]) // STEP + 1
+                starts = np.flatnonzero(np.diff(codes, prepend=-1))
+                blocks, ends = codes[starts], np.append(starts[1:], len(codes))
+                # A passage is a block and the next one; blocks without known words are left out.
+                follows = np.diff(blocks, prepend=-1) == 1
                 found = {}
-                for a in range(0, len(starts), 2048):
-                    own = starts[a : a + 2048]
-                    end = starts[a + 2048] if a + 2048 < len(starts) else len(codes)
-                    vectors = np.add.reduceat(space[column[own[0] : end]], own - own[0], axis=0)
+                for a in range(0, len(starts), 512):
+                    b = min(a + 512, len(starts))
+                    more = min(b + 1, len(starts))
+                    sums = np.add.reduceat(space[known_words[starts[a] : ends[more - 1]]], starts[a:more] - starts[a], axis=0)
+                    first = np.flatnonzero(~follows[a:b])
+                    vectors = np.concatenate([sums[: b - a], sums[first]])
+                    joined = np.flatnonzero(follows[a + 1 : more])
+                    vectors[joined] += sums[joined + 1]
+                    passages = np.concatenate([blocks[a:b], blocks[a:b][first] - 1])
                     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
                     passage, item = np.nonzero(vectors @ latent.T >= COSINE)
-                    d, b = np.divmod(codes[own[passage]], 1 << 32)
+                    d, b = np.divmod(passages[passage], 1 << 32)
                     begin = words.first[d] + (b - 1) * STEP
                     low = np.maximum(begin - lengths[item], words.first[d])
                     high = np.minimum(begin + PASSAGE + lengths[item], words.first[d + 1])

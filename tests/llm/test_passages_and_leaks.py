@@ -60,6 +60,20 @@ def test_leaks_are_found_also_when_reworded(spark):
     assert contaminated(docs.limit(0), benchmark).collect() == []
 
 
+def test_leaks_in_many_documents_are_found_beside_rare_words(spark):
+    rng = random.Random(10)
+    items = [(i, " ".join(_words(rng, 20))) for i in range(30)]
+    rows = []
+    for i in range(300):
+        own = _words(rng, 100)
+        if i % 10 == 0:  # one item in a tenth of the documents, each time next to a word of another item
+            own[50:50] = [*items[0][1].split(), items[1 + i // 10 % 29][1].split()[0]]
+        rows.append((i, " ".join(own)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    assert {(r.doc_id, r.item_id) for r in contaminated(docs, benchmark).collect()} == {(i, 0) for i in range(0, 300, 10)}
+
+
 @pytest.mark.parametrize("tables", ["odd"])
 def test_pipeline_runs_on_odd_tables(spark, data_root, tables):
     rows = corpus_pipeline.run(spark, f"{data_root}/{tables}").collect()
