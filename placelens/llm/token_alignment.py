@@ -28,7 +28,7 @@ from placelens.llm.tables import persisted, read_table
 from placelens.runtime import ship_package
 
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
-SECTION_BYTES = 16_000_000  # of text, whose words are encoded and whose pairs are counted together
+SECTION_BYTES = 8_000_000  # of text, whose words are encoded and whose pairs are counted together
 ALIGNED_BYTES = 1_000_000  # of text, whose tokens are held at once
 WORDS_AT_ONCE = 1000
 BYTE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
