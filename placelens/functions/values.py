@@ -8,6 +8,8 @@ JVM-side expressions only, so they stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -21,10 +23,21 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_NUMBER_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def number(c: str | Column) -> Column:
-    """Text read as a double: ``'12.0'`` is 12; blank, ``'nan'`` or garbage is NULL."""
-    out = F.trim(_col(c).cast("string")).try_cast("double")
-    return F.when(F.isnan(out), F.lit(None).cast("double")).otherwise(out)
+    """Text read as a double: ``'12.0'`` is 12; blank, ``'nan'`` or other text is NULL.
+
+    Casting alone would also read Java's suffixed forms such as ``'12d'``.
+    """
+    text = F.trim(_col(c).cast("string"))
+    return F.when(text.rlike(_NUMBER_RE), text.try_cast("double"))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def whole_number(c: str | Column, type_: str = "bigint") -> Column:

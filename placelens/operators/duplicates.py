@@ -138,16 +138,14 @@ def resolve_duplicates(df: DataFrame, order: list[Column], decisions: DataFrame
     o = best.select("address", F.col("lname").alias("outer"), F.col("_best").alias("_bo"))
     i = best.select("address", F.col("lname").alias("inner"), F.col("_best").alias("_bi"))
     rel = pairs.join(o, ["address", "outer"]).join(i, ["address", "inner"])
-    beaten = rel.select(
-        "address",
-        F.when(F.col("_bo") < F.col("_bi"), F.col("inner")).otherwise(F.col("outer")).alias("lname"),
-    ).distinct()
-    losers_by_pair = best.join(beaten, ["address", "lname"], "left_semi").select("address", "_best")
+    # Of two names the one whose best row sorts later goes; where both sort equally, both stay.
+    later = F.when(F.col("_bo") < F.col("_bi"), F.col("inner")).when(F.col("_bi") < F.col("_bo"), F.col("outer"))
+    beaten = rel.select("address", later.alias("lname")).filter(F.col("lname").isNotNull()).distinct()
     # Empty names are contained in every non-empty name at the address.
     first_named = best.groupBy("address").agg(F.min("_best").alias("_first"))
     marked = (
         keyed.join(best, ["address", "lname"], "left")
-        .join(losers_by_pair.withColumn("_lost", F.lit(True)), ["address", "_best"], "left")
+        .join(beaten.withColumn("_lost", F.lit(True)), ["address", "lname"], "left")
         .join(first_named, "address", "left")
     )
     nonempty = F.length("lname") > 0

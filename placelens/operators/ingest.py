@@ -42,12 +42,13 @@ def nearby_hits(parsed: DataFrame) -> DataFrame:
     ``next_page_token`` and its ``landing`` key (which orders repeated landings of one
     page), next to the flattened result fields.
     """
-    pages = parsed.filter(F.col("parsed")).select(
+    # Not a filter: Spark would move it below the parsing and parse twice.
+    pages = parsed.select(
         "cell_seq",
         "page_no",
         "landing",
         F.col("doc.next_page_token").alias("next_page_token"),
-        F.posexplode(F.col("doc.results")).alias("pos", "r"),
+        F.posexplode(F.when(F.col("parsed"), F.col("doc.results"))).alias("pos", "r"),
     )
     return pages.select(
         "cell_seq",
@@ -67,7 +68,7 @@ def nearby_hits(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _first_by(df: DataFrame, key: str, order: list[str], payload: list[str], largest: bool = False) -> DataFrame:
+def first_by(df: DataFrame, key: str, order: list[str], payload: list[str], largest: bool = False) -> DataFrame:
     """One row per ``key``: the row with the smallest (or largest) ``order`` tuple."""
     packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *payload)
     agg = F.max(packed) if largest else F.min(packed)
@@ -76,17 +77,19 @@ def _first_by(df: DataFrame, key: str, order: list[str], payload: list[str], lar
 
 
 def first_seen(hits: DataFrame) -> DataFrame:
-    """The first sighting of every place: pages in (cell_seq, page_no) order, repeated
-    landings of one page in landing order, results in position order."""
+    """The first sighting of every place: pages in (cell_seq, page_no) order, results in position
+    order; landing order decides only between landings that list the place at one position."""
     named = hits.filter(F.col("place_id").isNotNull())
     payload = [c for c in HIT_FIELDS if c != "place_id"]
-    won = _first_by(named, "place_id", ["cell_seq", "page_no", "landing", "pos"], payload)
+    won = first_by(named, "place_id", ["cell_seq", "page_no", "pos", "landing"], payload)
     return won.select(*HIT_FIELDS, "cell_seq", "page_no", "pos")
 
 
 def detail_results(parsed: DataFrame) -> DataFrame:
     """Parseable detail fetches that returned a place: one row per fetch."""
-    return parsed.filter(F.col("parsed") & F.col("doc.result.place_id").isNotNull()).select(
+    # Chosen while unnesting, because Spark would move a filter below the parsing and parse twice.
+    found = F.filter(F.array("doc"), lambda d: d["_corrupt"].isNull() & d["result"]["place_id"].isNotNull())
+    return parsed.select("fetch_seq", "requested_ref", "fetched_at", F.explode(found).alias("doc")).select(
         "fetch_seq",
         "requested_ref",
         "fetched_at",
@@ -106,6 +109,11 @@ def opening_schedule(periods: Column) -> Column:
     return F.when(F.size(periods) == 7, pairs).cast(V.OPENING_HOURS_TYPE)
 
 
+def without_country(address: Column) -> Column:
+    """An address without ``', Danmark'`` at its end."""
+    return F.regexp_replace(address, r", Danmark\z", "")
+
+
 def latest_details(results: DataFrame) -> DataFrame:
     """The last fetch (largest ``fetch_seq``) of every returned place, flattened."""
     flat = results.select(
@@ -118,12 +126,12 @@ def latest_details(results: DataFrame) -> DataFrame:
         opening_schedule(F.col("result.opening_hours.periods")).alias("opening_hours"),
     )
     payload = ["ref", "requested_ref", "status", *DETAIL_FIELDS, "opening_hours"]
-    return _first_by(flat, "place_id", ["fetch_seq"], payload, largest=True)
+    return first_by(flat, "place_id", ["fetch_seq"], payload, largest=True)
 
 
 def latest_reviews(results: DataFrame) -> DataFrame:
     """One row per review embedded in the latest fetch of every returned place."""
-    latest = _first_by(
+    latest = first_by(
         results.select("place_id", "fetch_seq", "ref", F.col("result.reviews").alias("reviews")),
         "place_id",
         ["fetch_seq"],
@@ -146,7 +154,7 @@ def attach_details(places: DataFrame, details: DataFrame) -> DataFrame:
 
     When several detail rows carry the same reference, the one from the latest fetch wins.
     """
-    by_ref = _first_by(
+    by_ref = first_by(
         details.filter(F.col("ref").isNotNull()), "ref", ["fetch_seq"], DETAIL_FIELDS, largest=True
     )
     return places.join(by_ref.drop("fetch_seq"), "ref", "left")
@@ -158,7 +166,7 @@ def page_yield(parsed: DataFrame, hits: DataFrame, max_page: int = 10) -> DataFr
     A hit is new when the place's first sighting is that very hit, so new places per
     page are a count of first-sighting winners grouped by page.
     """
-    pages = _first_by(
+    pages = first_by(
         parsed.select(
             "cell_seq",
             "page_no",

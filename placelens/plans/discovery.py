@@ -38,6 +38,14 @@ def places(spark: SparkSession, base: str) -> DataFrame:
     return ingest.first_seen(hits(spark, base))
 
 
+def detailed_places(spark: SparkSession, base: str) -> DataFrame:
+    """``place_id, ref, name, address`` from the last fetch of every place, the address without its country."""
+    fetched = ingest.detail_results(_details(spark, base)).select(
+        "place_id", "fetch_seq", "ref", F.col("result.name").alias("name"), ingest.without_country(F.col("result.formatted_address")).alias("address")
+    )
+    return ingest.first_by(fetched, "place_id", ["fetch_seq"], ["ref", "name", "address"], largest=True).drop("fetch_seq")
+
+
 def nearby_hits(spark: SparkSession, base: str) -> DataFrame:
     """One row per search result; unparseable bodies are written to a quarantine table."""
     parsed = _nearby(spark, base)
@@ -86,7 +94,7 @@ flat AS (
 ),
 first_seen AS (
     SELECT * FROM flat WHERE place_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY place_id ORDER BY cell_seq, page_no, landing, pos) = 1
+    QUALIFY row_number() OVER (PARTITION BY place_id ORDER BY cell_seq, page_no, pos, landing) = 1
 )"""
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from placelens.functions import text as T
 from placelens.functions.similarity import ratio_col
-from placelens.operators import geo, linkage, pages
-from placelens.plans.discovery import places as discovered_places
+from placelens.operators import geo, linkage, pages, registry
+from placelens.plans.discovery import detailed_places, places as discovered_places
 from placelens.plans.ranking import exported_places
 from placelens.sources import sinks
 from placelens.sources.landed import read_table
@@ -150,3 +150,15 @@ def inspection_linkage(spark: SparkSession, base: str) -> DataFrame:
         "place_id", "ref", "name", "query_text", "url", "score", "smileys", "cvr_number", F.col("checked").cast("int")
     )
     return sinks.persisted(spark, table, "inspection_linkage")
+
+
+def match_whole_registry(spark: SparkSession, base: str, threshold: float = 50) -> DataFrame:
+    """Every place with details and the inspection results of its best match among all registry entries of its postal code.
+
+    Unlike :func:`inspection_linkage` this needs no search page of the place's own: any entry that some search has
+    brought up counts. A place without a match keeps its row with NULLs.
+    """
+    places = sinks.persisted(spark, detailed_places(spark, base), "detailed_places")
+    best = sinks.persisted(spark, registry.best_entries(places, registry_candidates(spark, base), threshold), "registry_matches")
+    linked = linkage.attach_inspections(places.select("place_id", "ref"), best, inspections(spark, base, best), "place_id")
+    return linked.select("place_id", "ref", "url", "candidate_name", "candidate_address", "score", "smileys", "cvr_number")

@@ -19,6 +19,8 @@ from pyspark.sql.types import (
     _parse_datatype_string,
 )
 
+from placelens.functions.values import once
+
 NEARBY_BODY_SCHEMA = (
     "next_page_token string, status string, "
     "results array<struct<place_id: string, reference: string, name: string, vicinity: string, "
@@ -72,9 +74,9 @@ def parse_body(body: Column, schema: str) -> Column:
     Numbers are read from any form (``12``, ``12.0``, ``"12"``); a field of another type is NULL by itself.
     """
     kind = _parse_datatype_string(schema)
-    doc = _typed(F.from_json(body, _lenient(kind), _JSON_OPTIONS), kind)
     whole = F.coalesce(body.rlike(r"^\s*\{(?s:.*)\}\s*$"), F.lit(False))
-    return F.when(whole, doc).otherwise(F.struct(*[(body if f.name == "_corrupt" else F.lit(None).cast(f.dataType)).alias(f.name) for f in kind]))
+    spoiled = F.struct(*[(body if f.name == "_corrupt" else F.lit(None).cast(f.dataType)).alias(f.name) for f in kind])
+    return F.when(whole, once(F.from_json(body, _lenient(kind), _JSON_OPTIONS), lambda doc: _typed(doc, kind))).otherwise(spoiled)
 
 
 # Rows of (page, instant, body id, rank) sent to every task when repeated landings tie on time.
