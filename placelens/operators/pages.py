@@ -356,6 +356,19 @@ def registry_candidates(pages: DataFrame) -> DataFrame:
     return spread_for_python(pages.select("ref", "fetched_at", "html")).mapInPandas(run, schema)
 
 
+def registry_entries(pages: DataFrame) -> DataFrame:
+    """One row per registry search page (also of a stream), with the items of its first result group in ``entries``."""
+    ship_package(pages.sparkSession)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            found = [[{"pos": p, "url": u, "candidate_name": n, "candidate_address": a} for p, u, n, a in registry_items(html)] for html in b["html"]]
+            yield pd.DataFrame({"ref": b["ref"], "entries": found})
+
+    schema = "ref string, entries array<struct<pos: int, url: string, candidate_name: string, candidate_address: string>>"
+    return pages.select("ref", "html").mapInPandas(run, schema)
+
+
 def inspection_grades(pages: DataFrame) -> DataFrame:
     """Grades and company number of every registry business page row."""
     ship_package(pages.sparkSession)

@@ -38,6 +38,11 @@ def places(spark: SparkSession, base: str) -> DataFrame:
     return ingest.first_seen(hits(spark, base))
 
 
+def latest_details(spark: SparkSession, base: str) -> DataFrame:
+    """The last fetch of every returned place, flattened (not persisted)."""
+    return ingest.latest_details(ingest.detail_results(_details(spark, base)))
+
+
 def detailed_places(spark: SparkSession, base: str) -> DataFrame:
     """``place_id, ref, name, address`` from the last fetch of every place, the address without its country."""
     fetched = ingest.detail_results(_details(spark, base)).select(
@@ -291,8 +296,7 @@ FROM reviews
 def combined_places(spark: SparkSession, base: str) -> DataFrame:
     """Discovered places with their latest details attached by reference; written."""
     found = places(spark, base).drop("types", "cell_seq", "page_no", "pos")
-    details = ingest.latest_details(ingest.detail_results(_details(spark, base)))
-    table = ingest.attach_details(found, details).select(
+    table = ingest.attach_details(found, latest_details(spark, base)).select(
         "place_id", "ref", "name", "address", "latitude", "longitude", "rating", "total_ratings",
         *ingest.DETAIL_FIELDS,
     )
