@@ -11,6 +11,8 @@ from placelens.plans.ranking import exported_places
 from placelens.sources import sinks
 from placelens.sources.exports import popular
 
+ROUGHLY = 0.01  # error of a density's sum, to which every point adds 1 at its own place
+
 
 def _points(spark: SparkSession, base: str) -> DataFrame:
     rows = popular(exported_places(spark, base)).filter(
@@ -25,14 +27,14 @@ def _points(spark: SparkSession, base: str) -> DataFrame:
 def point_density(spark: SparkSession, base: str) -> DataFrame:
     """Exact Gaussian kernel density at every popular place (Scott's rule bandwidth)."""
     pts = _points(spark, base)
-    out = density.density_at_points(pts, density.exact_density(pts.select("x", "y")))
+    out = density.density_at_points(pts, density.kernel_density(pts.select("x", "y")))
     return out.select("unnamed_0", "latitude", "longitude", "density")
 
 
 def point_density_binned(spark: SparkSession, base: str) -> DataFrame:
-    """Grid-binned approximation of the kernel density, for inputs too large for exact sums."""
+    """Approximate kernel density from shorter series, for very large inputs."""
     pts = _points(spark, base)
-    out = density.density_at_points(pts, density.binned_density(pts.select("x", "y")))
+    out = density.density_at_points(pts, density.kernel_density(pts.select("x", "y"), tolerance=ROUGHLY))
     return out.select("unnamed_0", "latitude", "longitude", "density")
 
 
@@ -43,7 +45,7 @@ def by_density(spark: SparkSession, base: str) -> DataFrame:
     # sums are written once under the shared folder so they are not computed twice.
     dens = sinks.persisted(
         spark,
-        density.density_at_points(pts, density.exact_density(pts.select("x", "y"))).select(
+        density.density_at_points(pts, density.kernel_density(pts.select("x", "y"))).select(
             "unnamed_0", "ref", "density"
         ),
         "density_for_ranking",
