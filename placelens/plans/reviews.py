@@ -29,8 +29,8 @@ def first_listing(spark: SparkSession, base: str) -> DataFrame:
     chosen = search.groupBy("ref").agg(F.min(F.struct("fetched_at", "url")).alias("_p")).select(
         "ref", F.col("_p.fetched_at").alias("fetched_at"), F.col("_p.url").alias("page_url")
     )
-    hits = pages.listing_hits(search).join(chosen, ["ref", "fetched_at", "page_url"], "left_semi")
-    first = hits.groupBy("ref").agg(F.min(F.struct("pos", "name", "url")).alias("_h"))
+    wanted = search.join(chosen.withColumnRenamed("page_url", "url"), ["ref", "fetched_at", "url"], "left_semi")
+    first = pages.listing_hits(wanted).groupBy("ref").agg(F.min(F.struct("pos", "name", "url")).alias("_h"))
     return first.select(
         "ref",
         F.col("_h.name").alias("name"),

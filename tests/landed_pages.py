@@ -5,12 +5,19 @@ import json
 
 DAY = datetime.datetime(2021, 3, 1)
 
+EXPORTED = [
+    "unnamed_0", "ref", "name", "address", "location", "rating", "total_ratings", "types", "business_status", "formatted_address",
+    "formatted_phone_number", "price_level", "website", "opening_hours", "postal_code", "city_name", "smileys", "cvr_number", "checked_registry",
+]
+
 LAYOUTS = {
     "nearby_responses": "cell_seq bigint, page_no int, fetched_at timestamp, body string",
     "detail_responses": "fetch_seq bigint, requested_ref string, fetched_at timestamp, body string",
     "postal_areas": "area_seq bigint, postal_code string, city_name string, polygons array<array<array<array<double>>>>",
     "registry_search_pages": "ref string, url string, fetched_at timestamp, html string",
     "inspection_pages": "url string, fetched_at timestamp, html string",
+    "listing_search_pages": "ref string, url string, fetched_at timestamp, html string",
+    "place_exports": ", ".join(f"{c} string" for c in EXPORTED),
 }
 
 
@@ -43,3 +50,9 @@ def registry_page(ref, *items):
 def inspection_page(url, grade, number):
     rows = "".join(f"<tr><td>k<td>{number if i == 4 else 'v'}" for i in range(6))
     return (url, DAY, f"<table><tr><td>name<td><img src='/PublishingImages/{grade}Smiley.png'></table><table>{rows}</table>")
+
+
+def exported(idx, name, **values):
+    """A row of an exported place table; what isn't given is missing."""
+    row = {"unnamed_0": str(idx), "ref": f"r{idx}", "name": name, "types": "[]", "checked_registry": "0"} | values
+    return tuple(row.get(c) for c in EXPORTED)

@@ -17,8 +17,9 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-# Jobs whose plans run Python: page readers and the similarity ratio. Every other job stays in the JVM.
+# Jobs whose plans run Python: page readers, the similarity ratio and kernel densities. Every other job stays in the JVM.
 PYTHON_JOBS = {
+    "point_density", "point_density_binned",
     "listing_hits", "first_listing", "registry_candidates", "inspection_grades", "company_numbers",
     "candidate_name_ratios", "best_match", "attach_inspections", "score_candidates", "review_languages",
 }

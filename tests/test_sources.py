@@ -63,7 +63,7 @@ def test_geojson_areas_match_the_landed_layout(spark, scratch_dir, sf001):
     assert got[1] == ("2000", "South", [[square], far])
     assert got[2] == ("3000", "Nowhere", []) and got[3] == ("4000", "Empty", [])
     pts = spark.createDataFrame([(0.2, 0.2), (0.5, 0.5), (5.8, 5.2), (9.0, 9.0)], "longitude double, latitude double")
-    owner = {(r.longitude, r.latitude): r.area_seq for r in geo.last_containing_area(pts, areas, cell=0.25).collect()}
+    owner = {(r.longitude, r.latitude): r.area_seq for r in geo.last_containing_area(pts, areas, sizes=(0.25,)).collect()}
     assert owner == {(0.2, 0.2): 1, (0.5, 0.5): 1, (5.8, 5.2): 1, (9.0, 9.0): None}
 
 
