@@ -128,7 +128,7 @@ def resolve_duplicates(df: DataFrame, order: list[Column], decisions: DataFrame
     keyed = df.withColumn("lname", F.lower("name")).withColumn("_sk", F.struct(*order))
     with_addr = keyed.filter(F.col("address").isNotNull())
     # Best row of every (address, name) group; other rows of the group always go.
-    # Read by six branches below; written once so the rows are scanned and grouped once.
+    # Read by several branches below; written once so the rows are scanned and grouped once.
     best = sinks.persisted(
         df.sparkSession,
         with_addr.filter(F.length("lname") > 0).groupBy("address", "lname").agg(F.min("_sk").alias("_best")),
@@ -141,16 +141,10 @@ def resolve_duplicates(df: DataFrame, order: list[Column], decisions: DataFrame
     # Of two names the one whose best row sorts later goes; where both sort equally, both stay.
     later = F.when(F.col("_bo") < F.col("_bi"), F.col("inner")).when(F.col("_bi") < F.col("_bo"), F.col("outer"))
     beaten = rel.select("address", later.alias("lname")).filter(F.col("lname").isNotNull()).distinct()
-    # Empty names are contained in every non-empty name at the address.
-    first_named = best.groupBy("address").agg(F.min("_best").alias("_first"))
-    marked = (
-        keyed.join(best, ["address", "lname"], "left")
-        .join(beaten.withColumn("_lost", F.lit(True)), ["address", "lname"], "left")
-        .join(first_named, "address", "left")
-    )
-    nonempty = F.length("lname") > 0
-    drop = F.col("address").isNotNull() & (
-        (nonempty & ((F.col("_sk") != F.col("_best")) | F.coalesce(F.col("_lost"), F.lit(False))))
-        | ((F.col("lname") == "") & F.col("_first").isNotNull() & (F.col("_first") < F.col("_sk")))
-    )
-    return marked.filter(stays | ~F.coalesce(drop, F.lit(False))).drop("lname", "_sk", "_best", "_lost", "_first")
+    lost = best.join(beaten.withColumn("_lost", F.lit(True)), ["address", "lname"], "left")
+    # An empty name is contained in every other name at the address, so it is judged by the first of them all.
+    empty = best.groupBy("address").agg(F.min("_best").alias("_best")).select("address", F.lit("").alias("lname"), "_best", F.lit(None).cast("boolean").alias("_lost"))
+    # Whole rows are joined once only, with what their address and name decide.
+    marked = keyed.join(lost.unionByName(empty), ["address", "lname"], "left")
+    drop = (F.col("_best") < F.col("_sk")) | F.coalesce("_lost", F.lit(False))
+    return marked.filter(stays | ~F.coalesce(drop, F.lit(False))).drop("lname", "_sk", "_best", "_lost")
