@@ -160,30 +160,24 @@ def attach_details(places: DataFrame, details: DataFrame) -> DataFrame:
     return places.join(by_ref.drop("fetch_seq"), "ref", "left")
 
 
-def page_yield(parsed: DataFrame, hits: DataFrame, max_page: int = 10) -> DataFrame:
-    """Per distinct page: places no earlier page had, whether it has a token, whether its next page is due.
+def standing_pages(parsed: DataFrame) -> DataFrame:
+    """``cell_seq, page_no, landing, next_page_token`` of the landing that stands for each page: its earliest."""
+    token = F.when(F.col("parsed"), F.col("doc.next_page_token")).alias("next_page_token")
+    landings = parsed.select(F.struct("cell_seq", "page_no").alias("page"), "landing", token)
+    return first_by(landings, "page", ["landing"], ["next_page_token"]).select("page.*", "landing", "next_page_token")
 
-    A hit is new when the place's first sighting is that very hit, so new places per
-    page are a count of first-sighting winners grouped by page.
+
+def new_places(pages: DataFrame, hits: DataFrame) -> DataFrame:
+    """The places on ``pages``, each with the first page that lists it."""
+    return first_seen(hits.join(pages.select("cell_seq", "page_no", "landing"), ["cell_seq", "page_no", "landing"], "left_semi"))
+
+
+def page_yield(pages: DataFrame, found: DataFrame, max_page: int = 10) -> DataFrame:
+    """Per page: places no earlier page had, whether it has a token, whether its next page is due.
+
+    ``pages`` comes from :func:`standing_pages` and ``found`` from :func:`new_places`.
     """
-    pages = first_by(
-        parsed.select(
-            "cell_seq",
-            "page_no",
-            "landing",
-            F.when(F.col("parsed"), F.col("doc.next_page_token")).alias("next_page_token"),
-        ).withColumn("page", F.struct("cell_seq", "page_no")),
-        "page",
-        ["landing"],
-        ["next_page_token"],
-    ).select("page.cell_seq", "page.page_no", "landing", "next_page_token")
-    # Hits from the representative (earliest given) landing of each page only.
-    rep_hits = hits.join(
-        pages.select("cell_seq", "page_no", "landing"),
-        ["cell_seq", "page_no", "landing"],
-        "left_semi",
-    )
-    winners = first_seen(rep_hits).groupBy("cell_seq", "page_no").agg(F.count(F.lit(1)).alias("new_places"))
+    winners = found.groupBy("cell_seq", "page_no").agg(F.count(F.lit(1)).alias("new_places"))
     out = pages.join(winners, ["cell_seq", "page_no"], "left").select(
         "cell_seq",
         "page_no",

@@ -157,10 +157,14 @@ FROM first_seen
 """
 
 
+def _page_yield(parsed: DataFrame) -> DataFrame:
+    pages = ingest.standing_pages(parsed)
+    return ingest.page_yield(pages, ingest.new_places(pages, ingest.nearby_hits(parsed)))
+
+
 def page_yield(spark: SparkSession, base: str) -> DataFrame:
     """Per landed page: places it added first, whether it has a token and whether its next page is due."""
-    parsed = _nearby(spark, base)
-    return ingest.page_yield(parsed, ingest.nearby_hits(parsed)).select(
+    return _page_yield(_nearby(spark, base)).select(
         "cell_seq", "page_no", "new_places", "has_token", "next_due"
     )
 
@@ -196,7 +200,7 @@ FROM yield
 def next_page_requests(spark: SparkSession, base: str, base_url: str = NEARBY_URL) -> DataFrame:
     """A request for the next page of every parseable landed page whose next page is due."""
     parsed = _nearby(spark, base).filter(F.col("parsed"))
-    due = ingest.page_yield(parsed, ingest.nearby_hits(parsed)).filter(F.col("next_due"))
+    due = _page_yield(parsed).filter(F.col("next_due"))
     return due.select(
         "cell_seq",
         (F.col("page_no") + 1).cast("int").alias("next_page_no"),

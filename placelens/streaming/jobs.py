@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelens.functions.values import postal_code_text, whole_number
-from placelens.operators import linkage
+from placelens.operators import ingest, linkage
 from placelens.plans import linkage as link_jobs
 from placelens.sources import sinks
-from placelens.sources.landed import NEARBY_BODY_SCHEMA, parse_body, read_table
+from placelens.sources.landed import NEARBY_BODY_SCHEMA, parse_body, parsed_nearby, read_table
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -86,6 +86,39 @@ def new_places_stream(
     return spark.read.schema("place_id string, ref string, name string, cell_seq bigint, page_no int").parquet(output)
 
 
+def page_yield_stream(spark: SparkSession, base: str, output: str | None = None, checkpoint: str | None = None, files_per_batch: int = 1000) -> DataFrame:
+    """The yield of every landed search page, judging only pages that landed since the last run.
+
+    Each batch appends its pages and the places they brought up to ``output``; a later batch leaves out what earlier ones hold. When
+    pages land in order, the result is that of judging all pages together. A repeated landing of a page that was judged before changes nothing.
+    """
+    output = output or sinks.work_dir(spark, "page_yield")
+    checkpoint = checkpoint or output.rstrip("/") + "_checkpoint"
+    page_layout = "cell_seq bigint, page_no int, new_places bigint, has_token boolean, next_due boolean"
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+
+        def earlier(name: str, layout: str) -> DataFrame:
+            folder = f"{output}/{name}"
+            if not _is_dir(s, folder):
+                return s.createDataFrame([], layout)
+            # A batch that is done again after a failure must not see what it wrote itself.
+            return s.read.schema(f"{layout}, batch_id bigint").parquet(folder).filter(F.col("batch_id") < batch_id).drop("batch_id")
+
+        parsed = parsed_nearby(batch.join(earlier("pages", page_layout), ["cell_seq", "page_no"], "left_anti"))
+        pages = ingest.standing_pages(parsed)
+        found = ingest.new_places(pages, ingest.nearby_hits(parsed)).select("place_id", "cell_seq", "page_no")
+        fresh = found.join(earlier("places", "place_id string"), "place_id", "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{output}/places/batch_id={batch_id}")
+        judged = ingest.page_yield(pages, s.read.parquet(f"{output}/places/batch_id={batch_id}"))
+        judged.drop("next_page_token").write.mode("overwrite").parquet(f"{output}/pages/batch_id={batch_id}")
+
+    stream = stream_table(spark, base, "nearby_responses", files_per_batch)
+    stream.writeStream.foreachBatch(judge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    return spark.read.schema(page_layout).parquet(f"{output}/pages").select("cell_seq", "page_no", "new_places", "has_token", "next_due")
+
+
 def enrich_stream(
     spark: SparkSession,
     base: str,

@@ -10,6 +10,7 @@ import os
 
 import pytest
 
+from placelens.plans import discovery
 from placelens.streaming import jobs
 
 
@@ -60,6 +61,15 @@ def _restarts(spark, scratch_dir):
     assert again == second
 
 
+def test_page_yield_in_steps_equals_that_of_all_pages(spark, scratch_dir):
+    base, where = f"{scratch_dir}/landed", {"output": f"{scratch_dir}/yield", "checkpoint": f"{scratch_dir}/progress"}
+    for step in ([_page(0, 0, [1, 2, 3]), _page(0, 1, [3, 4])], [_page(0, 1, [7, 8, 9]), _page(1, 0, [2, 5, 5, 6])], [_page(2, 0, []), (2, 1, None, "{not json")]):
+        _land(spark, base, step)
+        got = sorted(jobs.page_yield_stream(spark, base, **where).collect())
+        assert got == sorted(discovery.page_yield(spark, base).collect())
+    assert [(r.cell_seq, r.page_no, r.new_places) for r in got] == [(0, 0, 3), (0, 1, 1), (1, 0, 2), (2, 0, 0), (2, 1, 0)]
+
+
 def test_linkage_stream_restarts_without_repeating_places(spark, sf001, scratch_dir):
     where = {"output": f"{scratch_dir}/linked", "checkpoint": f"{scratch_dir}/progress"}
     first = sorted(r.place_id for r in jobs.enrich_stream(spark, sf001, **where).collect())
