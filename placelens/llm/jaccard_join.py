@@ -12,22 +12,21 @@ other documents can be near it. The join works on distinct shingle sets only:
    directly with the others. Otherwise the region gets a pivot: every member's exact distance
    to it is measured, and members within the radius are linked to it. By the triangle
    inequality two members can only be near each other if their distances to the pivot differ
-   by the radius at most, so the region is cut into rings of that width, members visit the
-   ring below their own, and the rings are the regions of the next round. Each region has
-   its own pivot, so a dense group is seen from many sides and is connected after one round.
-4. Unlike members that lie about equally far from every pivot, such as different texts around one
-   boilerplate block, stay together however many pivots are taken. A region that did not at least
-   halve in a round is therefore settled by the rare shingles of its members, which is exact too.
+   by the radius at most, so the region is cut into rings of that width and members visit the
+   ring below their own. Each region has its own pivot, so a dense group is seen from many
+   sides and nearly all of it is connected by now.
+4. Rings whose members are connected are done. Members of the others meet by their rare
+   shingles: sets of given sizes that are near have one in common among the rarest of each.
+   How many of those count depends on both sizes, so partners are sought size by size.
 5. Connected components of the exact links give every document its group.
 
-No round emits all pairs of a large region, and no region is gathered in one task.
+No step emits all pairs of a large region, and no region is gathered in one task.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +41,7 @@ from placelens.runtime import ship_package
 REGIONS = 48
 AGREEING = 4
 FEW_OUTSIDE = 24
-FEW_LATER = 1000
+SIZE_STEP = 1.05
 PERCENT = 75
 
 
@@ -103,27 +102,48 @@ def _near(percent: int) -> Column:
     return F.col("common") * 100 >= F.col("all") * percent
 
 
-def _pairs_by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``doc_id, pivot`` of ``members`` (``doc_id, component``) to compare, enough to connect all that are near.
+def _by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of ``members`` (``doc_id, component``) to compare, enough to connect all that are near.
 
-    Near sets share a shingle among the rarest of each, those beyond the overlap they need. Shingles that no other
-    member has cannot be shared. Among members that are equal but for those, the one with the fewest is near
-    to whatever any of them is near to, so members are compared with such representatives only.
+    All shingles are put in one order, rarest first. Sets of ``m`` and ``n`` shingles that are near share at least
+    ``percent * (m + n) / (100 + percent)`` of them, so each has one of the shared ones before its last so many.
+    Shingles that no other member has cannot be shared. Among members that are equal but for those, the one
+    with the fewest is near to whatever any of them is near to, so members are compared with such heads only.
     """
     spark = members.sparkSession
     held = members.join(sets, "doc_id").select("doc_id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     held = persisted(spark, held, "held_shingles")
-    holders = persisted(spark, held.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1"), "shared_shingles")
+    holders = held.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1")
     rest = held.join(holders, "shingle").groupBy("doc_id", "component", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle")))["shingle"].alias("rest"))
-    own = F.col("size") - F.size("rest")
-    needed = F.ceil(F.col("size") * percent / 100 - 1e-9)
-    room = (F.col("size") - needed + 1 - own).cast("int")
-    rest = persisted(spark, rest.withColumns({"own": own, "room": room}).filter("room > 0"), "shared_parts")
-    heads = rest.groupBy("rest").agg(F.min(F.struct("own", "doc_id"))["doc_id"].alias("doc_id")).select("doc_id")
-    rare = persisted(spark, rest.select("doc_id", "component", "size", F.explode(F.slice("rest", F.lit(1), F.col("room"))).alias("shingle")), "rare_shingles")
-    heads = rare.join(heads, "doc_id").select("shingle", F.col("doc_id").alias("pivot"), F.col("component").alias("other"), F.col("size").alias("other_size"))
-    fits = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
-    return rare.join(heads, "shingle").filter((F.col("component") != F.col("other")) & fits).select("doc_id", "pivot").distinct()
+    near = math.ceil(math.log(100 / percent) / math.log(SIZE_STEP)) + 1
+    band = F.floor(F.log("size") / math.log(SIZE_STEP))
+    facing = F.explode(F.sequence(F.greatest(F.col("band") - near, F.lit(0)), F.col("band") + near))
+    least = F.ceil(F.pow(F.lit(SIZE_STEP), "facing") - 1e-6)  # the smallest size in the band faced
+    needed = F.ceil((F.col("size") + least) * percent / (100 + percent) - 1e-9)
+    rest = rest.withColumn("band", band).withColumn("facing", facing).withColumn("room", (F.size("rest") - needed + 1).cast("int"))
+    rest = persisted(spark, rest.filter("room > 0"), "shared_parts")
+    heads = rest.groupBy("rest").agg(F.min(F.struct("size", "doc_id"))["doc_id"].alias("doc_id")).select("doc_id")
+    rare = rest.select("doc_id", "component", "size", "band", "facing", F.size("rest").alias("n"), F.posexplode(F.slice("rest", F.lit(1), F.col("room"))).alias("at", "shingle"))
+    rare = persisted(spark, rare.withColumn("left", F.col("n") - F.col("at")).drop("n", "at"), "rare_shingles")
+    facing_heads = rare.join(heads, "doc_id").select(
+        "shingle", F.col("band").alias("facing"), F.col("facing").alias("band"), *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", "size", "left")]
+    )
+    enough = F.least("left", "other_left") * (100 + percent) >= (F.col("size") + F.col("other_size")) * percent
+    met = rare.join(facing_heads, ["shingle", "band", "facing"]).filter((F.col("component") != F.col("other_component")) & enough)
+    return met.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
+
+
+def _unsettled(members: DataFrame) -> DataFrame:
+    """Members of regions that are not connected yet, with the region's ``pivot``, largest part (``main``) and how many are ``outside`` it.
+
+    A region of visitors only has nothing to find: its members meet in their own ring.
+    """
+    parts = members.groupBy("region", "component").agg(
+        F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id", "region"), F.col("doc_id").alias("doc_id"))).alias("pivot"), F.min("visits").alias("visits")
+    )
+    regions = parts.groupBy("region").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main"), F.min("pivot")["doc_id"].alias("pivot"), F.min("visits").alias("visits"))
+    regions = regions.filter("n > main.n and not visits").select("region", "pivot", F.col("main.component").alias("main"), (F.col("n") - F.col("main.n")).alias("outside"))
+    return members.join(persisted(members.sparkSession, regions, "regions"), "region")
 
 
 def jaccard_links(docs: DataFrame, classes: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -139,56 +159,31 @@ def jaccard_links(docs: DataFrame, classes: DataFrame, percent: int = PERCENT) -
     shared = persisted(spark, dealt.groupBy("region").agg(F.count("*").alias("n")).filter("n > 1"), "regions")
     # Near sets differ in size by at most this factor, so they are in one band or in neighbouring ones.
     band = F.floor(F.log("n_shingles") / (slack - math.log(percent / 100)))
-    bands = F.array(F.struct(band.alias("band"), F.lit(0).cast("bigint").alias("visits")), F.struct((band - 1).alias("band"), F.lit(1 << 62).alias("visits")))
-    sized = dealt.join(shared, "region").join(classes.select("doc_id", "n_shingles"), "doc_id").withColumn("at", F.explode(bands))
-    alone = [F.col("doc_id").alias("component"), F.lit(0.0).alias("distance"), "at.visits", F.lit(1 << 62).alias("before")]
-    members = persisted(spark, sized.select(F.xxhash64("region", "at.band").alias("region"), "doc_id", *alone), "members")
-    wanted = persisted(spark, members.select("doc_id").distinct(), "wanted")
-    sets = docs.join(wanted, "doc_id").mapInArrow(_shingle_sets, "doc_id bigint, shingles array<bigint>")
+    own_and_below = lambda place: F.explode(F.array(F.struct(place.alias("place"), F.lit(False).alias("visits")), F.struct((place - 1).alias("place"), F.lit(True).alias("visits"))))
+    sized = dealt.join(shared, "region").join(classes.select("doc_id", "n_shingles"), "doc_id").withColumn("at", own_and_below(band))
+    members = persisted(spark, sized.select(F.xxhash64("region", "at.place").alias("region"), "doc_id", F.col("doc_id").alias("component"), "at.visits"), "members")
+    sets = docs.join(persisted(spark, members.select("doc_id").distinct(), "wanted"), "doc_id").mapInArrow(_shingle_sets, "doc_id bigint, shingles array<bigint>")
     sets = persisted(spark, sets, "shingle_sets")
-    links = spark.createDataFrame([], "a bigint, b bigint")
-    for level in count():
-        parts = members.groupBy("region", "component").agg(
-            F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id", "region"), F.col("doc_id").alias("doc_id"))).alias("pivot"), F.bit_and("visits").alias("visits"), F.min("before").alias("before")
-        )
-        regions = parts.groupBy("region").agg(
-            F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main"), F.min("pivot")["doc_id"].alias("pivot"), F.bit_and("visits").alias("all_visit"), F.min("before").alias("before")
-        )
-        # Members outside the largest connected part; where there are none, or only visitors, nothing is left to find.
-        regions = regions.select("region", "pivot", F.col("main.component").alias("main"), (F.col("n") - F.col("main.n")).alias("outside"), "all_visit", "before")
-        regions = persisted(spark, regions.filter("outside > 0 and all_visit = 0").drop("all_visit"), "regions")
-        unsettled = persisted(spark, members.drop("before").join(regions, "region"), "unsettled")
-        most = FEW_LATER if level else FEW_OUTSIDE
-        few, large = unsettled.filter(F.col("outside") <= most), unsettled.filter(F.col("outside") > most)
-        # Every further round at least halves a region, so their number stays below the bits of ``visits``.
-        many, stuck = large.filter("outside <= before / 2"), large.filter("outside > before / 2")
-        renamed = few.select("region", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", "distance", "visits")])
-        direct = few.filter("component <> main").join(renamed, "region").filter(
-            (F.col("component") != F.col("other_component"))
-            & ((F.col("other_component") == F.col("main")) | (F.col("doc_id") < F.col("other_doc_id")))
-            & (F.abs(F.col("distance") - F.col("other_distance")) <= radius + slack)
-            & (F.col("visits").bitwiseAND(F.col("other_visits")) == 0)
-        )
-        pairs = direct.select("doc_id", F.col("other_doc_id").alias("pivot")).union(many.filter("doc_id <> pivot").select("doc_id", "pivot"))
-        if not stuck.isEmpty():
-            pairs = pairs.union(_pairs_by_rare_shingles(persisted(spark, stuck.select("doc_id", "component").distinct(), "stuck"), sets, percent))
-        pairs = pairs.select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct()
-        measured = persisted(spark, _measured(pairs, sets), "measured")
-        links = persisted(spark, links.union(measured.filter(_near(percent)).select("a", "b")), "links")
-        if many.isEmpty():
-            return links
-        groups = components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
-        far = measured.select("a", "b", (1 - F.col("common") / F.col("all")).alias("far"))
-        far = far.select(F.col("a").alias("doc_id"), F.col("b").alias("pivot"), "far").union(far.select("b", "a", "far"))
-        # A pivot has been compared with its whole region and leaves it.
-        ring = F.floor(F.col("far") / (radius + slack))
-        own = F.struct(ring.alias("ring"), F.col("visits").alias("visits"))
-        below = F.struct((ring - 1).alias("ring"), F.col("visits").bitwiseOR(F.lit(1 << level)).alias("visits"))
-        spread = many.join(far, ["doc_id", "pivot"]).select("region", "doc_id", "far", F.col("outside").alias("before"), F.explode(F.array(own, below)).alias("at"))
-        spread = spread.join(groups, "doc_id", "left").select(
-            F.xxhash64("region", "at.ring").alias("region"), "doc_id", F.coalesce("group", "doc_id").alias("component"), F.col("far").alias("distance"), "at.visits", "before"
-        )
-        members = persisted(spark, spread, "members")
+
+    unsettled = persisted(spark, _unsettled(members), "unsettled")
+    few, many = unsettled.filter(F.col("outside") <= FEW_OUTSIDE), unsettled.filter(F.col("outside") > FEW_OUTSIDE)
+    others = few.select("region", F.col("doc_id").alias("other"), F.col("visits").alias("other_visits"))
+    direct = few.filter("component <> main").join(others, "region").filter("doc_id <> other and not (visits and other_visits)")
+    pairs = direct.select("doc_id", "other").union(many.filter("doc_id <> pivot").select("doc_id", "pivot"))
+    measured = persisted(spark, _measured(pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct(), sets), "measured")
+    links = persisted(spark, measured.filter(_near(percent)).select("a", "b"), "links")
+    if many.isEmpty():
+        return links
+
+    groups = components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
+    far = measured.select("a", "b", (1 - F.col("common") / F.col("all")).alias("far"))
+    far = far.select(F.col("a").alias("doc_id"), F.col("b").alias("pivot"), "far").union(far.select("b", "a", "far"))
+    # A pivot has been compared with its whole region and leaves it.
+    rings = many.select("region", "doc_id", "pivot").join(far, ["doc_id", "pivot"]).withColumn("at", own_and_below(F.floor(F.col("far") / (radius + slack))))
+    rings = rings.join(groups, "doc_id", "left").select(F.xxhash64("region", "at.place").alias("region"), "doc_id", F.coalesce("group", "doc_id").alias("component"), "at.visits")
+    left = persisted(spark, _unsettled(persisted(spark, rings, "rings")).select("doc_id", "component").distinct(), "left")
+    late = _measured(_by_rare_shingles(left, sets, percent), sets).filter(_near(percent))
+    return links.union(persisted(spark, late.select("a", "b"), "late_links"))
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
