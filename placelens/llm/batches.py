@@ -64,14 +64,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return body[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def words_of(texts: pa.Array) -> Words:
-    """Find and hash the words of every text."""
+def words_of(texts: pa.Array, fold: bool = True) -> Words:
+    """Find and hash the words of every text; without ``fold``, ``A``-``Z`` stay apart from ``a``-``z``."""
     body, offsets = text_bytes(texts)
     size = len(body)
     data = np.zeros(size + 8, np.uint8)  # room to read eight bytes from any place
     data[:size] = body
-    upper = (data >= 65) & (data <= 90)
-    data[upper] += 32
+    if fold:
+        upper = (data >= 65) & (data <= 90)
+        data[upper] += 32
     inside = np.zeros(size + 2, np.bool_)
     inside[1:-1] = ~((data[:size] == 32) | ((data[:size] >= 9) & (data[:size] <= 13)))
     begins = inside[1:] & ~inside[:-1]

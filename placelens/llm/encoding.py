@@ -1,17 +1,20 @@
-"""Encoding many texts with a word tokenizer, each distinct word once per worker process."""
+"""Encoding many texts with a word tokenizer, each distinct word of a slice once."""
 
 from __future__ import annotations
 
 import json
 import os
-import sys
-import types
+import struct
 
 import numpy as np
+import pyarrow as pa
 import regex
 from tokenizers import Tokenizer, pre_tokenizers
 
-MOST_WORDS = 1_000_000
+from placelens.llm.batches import words_of
+
+MOST_PIECES = 200_000
+LINE_END = 2**32 - 1  # no token has this id
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -19,18 +22,17 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def process_cache(name: str) -> dict:
-    """A dictionary that outlives a task: Spark reuses its Python processes, and later tasks find it again."""
-    holder = sys.modules.setdefault("_placelens_process_caches", types.ModuleType("_placelens_process_caches"))
-    return holder.__dict__.setdefault(name, {})
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordEncoder:
-    """Encodes texts as little-endian 32-bit ids, word by word.
+    """Encodes texts as 32-bit ids, word by word.
 
     For tokenizers that drop white space, so that a text's ids are those of its words in a row. Words of
     printable Latin-1 characters are lowered and split here by the tokenizer's own pattern, and only the distinct pieces go
-    through its merges; any other word goes through the whole tokenizer.
+    through its merges; any other word goes through the whole tokenizer. An encoder remembers about ``MOST_PIECES``
+    pieces, then starts anew; a task makes its own, so nothing stays in a worker after it.
     """
 
     def __init__(self, definition: str) -> None:
@@ -39,54 +41,61 @@ class WordEncoder:
         ids = lambda text: self.full.encode(text, add_special_tokens=False).ids
         if ids("a b\n\tc") != ids("a") + ids("b") + ids("c"):
             raise ValueError("this tokenizer encodes white space; its words cannot be encoded one by one")
-        self.words: dict[bytes, bytes] = process_cache("words").setdefault(hash(definition), {})
-        self.pieces: dict[str, bytes] = process_cache("pieces").setdefault(hash(definition), {})
+        self.pieces: dict[str, bytes] = {}
         self.pattern = None
         parts = json.loads(definition)
         splits = (parts["pre_tokenizer"] or {}).get("pretokenizers", [])
         norms = [n["type"] for n in (parts["normalizer"] or {}).get("normalizers", [])]
         if norms == ["NFC", "Replace", "Lowercase"] and [s["type"] for s in splits] == ["Split", "ByteLevel"]:
             if splits[0]["behavior"] == "Removed" and splits[0]["invert"]:
-                self.pattern = regex.compile(splits[0]["pattern"]["Regex"])
+                pattern = splits[0]["pattern"]["Regex"]
+                if not any("\n" in p for p in regex.findall(pattern, "a\na\n.\n.\n1\n1\n")):
+                    self.pattern = regex.compile(rf"\n|{pattern}")  # words are split many at once, one a line
                 self.bare = Tokenizer.from_str(definition)
                 self.bare.normalizer = None
                 self.bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.plain = regex.compile(r"[\x21-\x3b=-\x7e\xa1-\xac\xae-\xff]+")  # without "<", which begins special tokens
+        self.odd = regex.compile(r"[^\n\x21-\x3b=-\x7e\xa1-\xac\xae-\xff]")  # "<" too, which begins special tokens
 
-    def _encode(self, tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _whole(self, tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+        return [_packed(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+    def _learn(self, pieces: set[str]) -> None:
         """ASCII pieces go straight to the merges; others are first spelled as bytes."""
         merge = self.bare.model.tokenize if pieces else None
-        found = {p: np.array([t.id for t in merge(p)], "<u4").tobytes() for p in pieces if p.isascii()}
+        self.pieces.update((p, _packed([t.id for t in merge(p)])) for p in pieces if p.isascii())
         others = [p for p in pieces if not p.isascii()]
-        return found | dict(zip(others, self._encode(self.bare, others)))
-
-    def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
-        texts = [w.decode() for w in words]
-        split = [self.pattern.findall(t.lower()) if self.pattern and self.plain.fullmatch(t) else None for t in texts]
-        known = self.pieces
-        fresh = list({p for parts in split if parts is not None for p in parts if p not in known})
-        new = self._encode_pieces(fresh)
-        whole = iter(self._encode(self.full, [t for t, parts in zip(texts, split) if parts is None]))
-        found = {
-            w: next(whole) if parts is None else b"".join([new[p] if p in new else known[p] for p in parts])
-            for w, parts in zip(words, split)
-        }
-        if len(known) + len(new) <= MOST_WORDS:
-            known.update(new)
-        return found
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of every text."""
-        split = [t.encode().split() for t in texts]  # of bytes: at ASCII white space only
-        found = [list(map(self.words.get, own)) for own in split]
-        missing = {w for own, ids in zip(split, found) if None in ids for w, i in zip(own, ids) if i is None}
-        fresh = self._learn(list(missing)) if missing else {}
-        if len(self.words) + len(fresh) <= MOST_WORDS:
-            self.words.update(fresh)
-        return [
-            b"".join([fresh[w] if i is None else i for w, i in zip(own, ids)] if None in ids else ids)
-            for own, ids in zip(split, found)
-        ]
+        self.pieces.update(zip(others, self._whole(self.bare, others)))
+
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct words in one array, each word's followed by ``LINE_END``, and where each word's begin."""
+        lines = b"\n".join(words).decode()
+        texts = lines.split("\n") if words else []
+        odd = np.arange(len(words))
+        if self.pattern:
+            begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
+            odd = np.unique(np.searchsorted(begins, [m.start() for m in self.odd.finditer(lines)], "right") - 1)
+        whole = [texts[i] for i in odd]
+        for i in odd:
+            texts[i] = ""
+        split = self.pattern.findall("\n".join([*texts, ""]).lower()) if self.pattern else ["\n"] * len(texts)
+        if len(self.pieces) > MOST_PIECES:
+            self.pieces.clear()
+        self.pieces["\n"] = _packed([LINE_END])
+        self._learn(set(split).difference(self.pieces))
+        ids = b"".join([*map(self.pieces.__getitem__, split), *(x + self.pieces["\n"] for x in self._whole(self.full, whole))])
+        ids = np.frombuffer(ids, "<u4")
+        begins = np.concatenate([[0], np.flatnonzero(ids == LINE_END) + 1])[:-1]
+        begins[odd] = begins[len(words) :]  # these stand behind all others
+        return ids, begins[: len(words)]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where each text's begin (one more at the end)."""
+        words = words_of(texts, fold=False)
+        _, at, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        data = words.data.tobytes()
+        ids, begins = self._encode_words([data[a:b] for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())])
+        line_ends = np.flatnonzero(ids == LINE_END)
+        sizes = (line_ends[np.searchsorted(line_ends, begins)] - begins)[which]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        places = np.repeat(begins[which] - ends[:-1], sizes) + np.arange(ends[-1])
+        return ids[places], ends[words.first]

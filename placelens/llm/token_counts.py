@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelens.llm.batches import slices
-from placelens.llm.encoding import process_cache, tokenizer_path
+from placelens.llm.encoding import tokenizer_path
 from placelens.llm.secrets import found_spans
 from placelens.llm.tables import read_table
 from placelens.runtime import ship_package
@@ -30,7 +30,7 @@ TOKENIZER = "byte_bpe_50k.tiktoken"
 # How this vocabulary splits a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_PIECES = 64
-MOST_PIECES = 1_000_000
+MOST_PIECES = 400_000
 CUT = re.compile(r"(?<=\S)(?= \S)")
 EMAIL = r"[A-Za-z0-9._+-]{1,64}@[A-Za-z0-9-]{1,63}(\.[A-Za-z0-9-]{1,63})+"
 TREES = "n_tokens bigint, chars array<int>, tokens array<int>"
@@ -38,12 +38,12 @@ EDITS = "array<struct<at:int,to:int,value:string>>"
 
 
 class Counter:
-    """Counts tokens, remembering the pieces it has seen."""
+    """Counts tokens, remembering pieces it has seen; each task has its own."""
 
     def __init__(self, ranks: bytes) -> None:
         merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding("counts", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
-        self.known: dict[str, int] = process_cache("token_counts").setdefault(hash(ranks), {})
+        self.known: dict[str, int] = {}
 
     def count(self, text: str) -> int:
         return len(self.encoding.encode_ordinary(text))

@@ -97,12 +97,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(definition.value)
-        last = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for part in slices(batch, most=1_000_000):
-                ids = [np.frombuffer(x + last, "<u4").astype(f"<u{width}").tobytes() for x in encoder.encode([t or "" for t in part.column("text").to_pylist()])]
+            for part in slices(batch):
+                ids, first = encoder.encode(part.column("text"))
+                ended = np.insert(ids, first[1:], end_id).astype(f"<u{width}")
+                offsets = (first + np.arange(len(first))) * width
                 at = np.searchsorted(cuts, part.column("doc_id").fill_null(-(2**63)).to_numpy(), "left")
-                yield pa.record_batch({"part": pa.array(at, pa.int32()), "doc_id": part.column("doc_id"), "ids": pa.array(ids, pa.binary())})
+                ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), part.num_rows, [None, pa.py_buffer(offsets), pa.py_buffer(ended)])
+                yield pa.record_batch({"part": pa.array(at, pa.int32()), "doc_id": part.column("doc_id"), "ids": ids.cast(pa.binary())})
 
     encoded = docs.select("doc_id", "text").mapInArrow(encode, "part int, doc_id bigint, ids binary")
     ordered = encoded.repartitionById(parts, F.col("part")).sortWithinPartitions("part", "doc_id")

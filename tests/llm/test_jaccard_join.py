@@ -46,14 +46,13 @@ def test_groups_equal_brute_force(spark):
 
 def test_rings_of_large_regions_lose_no_group(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "FEW_OUTSIDE", 6)
-    monkeypatch.setattr(jaccard_join, "FEW_LATER", 6)
     rows = _rows(2, 14)
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     assert sorted(map(tuple, near_duplicate_groups(docs).collect())) == _expected(rows)
 
 
 def test_different_texts_around_one_long_block(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "FEW_LATER", 20)
+    monkeypatch.setattr(jaccard_join, "FEW_OUTSIDE", 20)
     rng = random.Random(3)
     block, rows, group = [f"b{i}" for i in range(80)], [], {}
     for i in range(500):

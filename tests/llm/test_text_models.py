@@ -3,6 +3,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -35,9 +36,9 @@ def test_words_encode_like_whole_texts():
     rng = random.Random(1)
     letters = "abcXYZéÉßñ 's't  \n\t.,!<|>#12½²µªºÿİΣσ́ \u0085\x1f中😀"
     texts = [t or "" for t in ODD] + ["".join(rng.choices(letters, k=rng.randint(0, 60))) for _ in range(3000)]
-    got = WordEncoder(open(path, encoding="utf-8").read()).encode(texts)
-    for text, ids in zip(texts, got):
-        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+    ids, first = WordEncoder(open(path, encoding="utf-8").read()).encode(pa.array(texts))
+    for text, own in zip(texts, np.split(ids, first[1:-1])):
+        assert own.tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
 def test_planes_round_trip():
