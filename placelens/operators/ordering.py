@@ -9,7 +9,7 @@ partitioning them again for the counts could draw other bounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placelens.sources import sinks
@@ -47,10 +47,40 @@ def positional_slice(df: DataFrame, order: str, start: int, stop: int) -> DataFr
     """Rows at positions ``start <= position < stop`` in ``order``, with their position.
 
     Planned as a top-k (``TakeOrderedAndProject`` with an offset): each task keeps at
-    most ``stop`` rows, so the slice never gathers the table.
+    most ``stop`` rows, so the slice never gathers the table. For slices far down a large table, write it with
+    ``write_in_order`` and read them with ``read_slice``.
     """
     if stop <= start:
         return df.limit(0).withColumn("position", F.lit(None).cast("bigint"))
     window = df.orderBy(order).offset(start).limit(stop - start)
     w = Window.orderBy(order)
     return window.withColumn("position", (F.row_number().over(w) - 1 + start).cast("bigint"))
+
+
+def write_in_order(df: DataFrame, order: str, path: str) -> str:
+    """Write ``df`` cut into ranges of ``order`` (a unique key), with an index of how many rows come before each range.
+
+    ``df`` has no column named ``range``. Rows with a null key come first.
+    """
+    spark = df.sparkSession
+    ranged = df.repartitionByRange(F.col(order)).withColumn("range", F.spark_partition_id())
+    # Without rows there are no range folders to tell the columns from, so an empty table is written in one.
+    (ranged.write if df.isEmpty() else ranged.write.partitionBy("range")).parquet(f"{path}/rows")
+    counts = spark.read.parquet(f"{path}/rows").groupBy("range").agg(F.count("*").alias("n"))
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    sinks.write_table(counts.withColumn("first", F.coalesce(F.sum("n").over(before), F.lit(0))), f"{path}/index")
+    return path
+
+
+def read_slice(spark: SparkSession, path: str, order: str, start: int, stop: int) -> DataFrame:
+    """Rows at positions ``start <= position < stop`` of a table that ``write_in_order`` wrote, with their position.
+
+    Only the ranges that hold such rows are read, each numbered in a task of its own.
+    """
+    index = spark.read.parquet(f"{path}/index").filter((F.col("first") < stop) & (F.col("first") + F.col("n") > start))
+    held = [row["range"] for row in index.select("range").collect()]  # a number per range, not per row
+    rows = spark.read.parquet(f"{path}/rows").filter(F.col("range").isin(held))
+    rows = rows.join(F.broadcast(index.select("range", F.col("first").alias("_first"))), "range")
+    inside = F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
+    placed = rows.withColumn("position", F.col("_first") + inside).drop("range", "_first")
+    return placed.filter((F.col("position") >= start) & (F.col("position") < stop))
