@@ -11,6 +11,9 @@ hold a large share of all rows. The jobs here never enumerate all pairs:
   name), and the containment is verified exactly on those candidates.
 
 Only pairs that really qualify are expanded back to rows.
+
+All tables joined here grow with the places, and Spark's size estimates leave out how many 3-grams a name
+has. The joins therefore ask for a sort-merge join, so that no such table is sent to every task.
 """
 
 from __future__ import annotations
@@ -39,7 +42,7 @@ def shared_addresses(df: DataFrame, address: str = "address") -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_same"))
         .filter(F.col("n_same") > 1)
     )
-    return df.join(counts, address)
+    return df.join(counts.hint("merge"), address)
 
 
 def name_groups(df: DataFrame) -> DataFrame:
@@ -63,14 +66,14 @@ def containment_pairs(groups: DataFrame) -> DataFrame:
         "address", F.col("lname").alias("inner"), F.explode(_grams(F.col("lname"), Q)).alias("gram")
     )
     rarest = (
-        inner_grams.join(freq, ["address", "gram"])
+        inner_grams.join(freq.hint("merge"), ["address", "gram"])
         .groupBy("address", "inner")
         .agg(F.min(F.struct("f", "gram")).alias("_k"))
         .select("address", "inner", F.col("_k.gram").alias("gram"))
     )
     short = groups.filter(F.length("lname") < Q).select("address", F.col("lname").alias("inner"), F.col("lname").alias("gram"))
     keys = rarest.unionByName(short)
-    cand = keys.join(outer_grams, ["address", "gram"])
+    cand = keys.join(outer_grams.hint("merge"), ["address", "gram"])
     return cand.filter((F.col("outer") != F.col("inner")) & F.col("outer").contains(F.col("inner"))).select(
         "address", "outer", "inner"
     ).distinct()
@@ -88,7 +91,7 @@ def duplicate_pairs(df: DataFrame, id_col: str = "unnamed_0") -> DataFrame:
     b = usable.select(*[F.col(c).alias(f"{c}_b") for c in (id_col, "name", "lname")], "address")
     b = b.withColumnRenamed("address", "address_b")
     same = (
-        a.join(b, (F.col("address") == F.col("address_b")) & (F.col("lname_a") == F.col("lname_b")))
+        a.join(b.hint("merge"), (F.col("address") == F.col("address_b")) & (F.col("lname_a") == F.col("lname_b")))
         .filter(F.col(f"{id_col}_a") < F.col(f"{id_col}_b"))
         .select(f"{id_col}_a", f"{id_col}_b", "name_a", "name_b")
     )
@@ -99,7 +102,7 @@ def duplicate_pairs(df: DataFrame, id_col: str = "unnamed_0") -> DataFrame:
     inner = usable.select(
         "address", F.col("lname").alias("inner"), F.col(id_col).alias("id_i"), F.col("name").alias("name_i")
     )
-    related = pairs.join(outer, ["address", "outer"]).join(inner, ["address", "inner"])
+    related = pairs.join(outer.hint("merge"), ["address", "outer"]).join(inner.hint("merge"), ["address", "inner"])
     first_is_outer = F.col("id_o") < F.col("id_i")
     related = related.select(
         F.when(first_is_outer, F.col("id_o")).otherwise(F.col("id_i")).alias(f"{id_col}_a"),
@@ -137,14 +140,14 @@ def resolve_duplicates(df: DataFrame, order: list[Column], decisions: DataFrame
     pairs = containment_pairs(best.select("address", "lname"))
     o = best.select("address", F.col("lname").alias("outer"), F.col("_best").alias("_bo"))
     i = best.select("address", F.col("lname").alias("inner"), F.col("_best").alias("_bi"))
-    rel = pairs.join(o, ["address", "outer"]).join(i, ["address", "inner"])
+    rel = pairs.join(o.hint("merge"), ["address", "outer"]).join(i.hint("merge"), ["address", "inner"])
     # Of two names the one whose best row sorts later goes; where both sort equally, both stay.
     later = F.when(F.col("_bo") < F.col("_bi"), F.col("inner")).when(F.col("_bi") < F.col("_bo"), F.col("outer"))
     beaten = rel.select("address", later.alias("lname")).filter(F.col("lname").isNotNull()).distinct()
-    lost = best.join(beaten.withColumn("_lost", F.lit(True)), ["address", "lname"], "left")
+    lost = best.join(beaten.withColumn("_lost", F.lit(True)).hint("merge"), ["address", "lname"], "left")
     # An empty name is contained in every other name at the address, so it is judged by the first of them all.
     empty = best.groupBy("address").agg(F.min("_best").alias("_best")).select("address", F.lit("").alias("lname"), "_best", F.lit(None).cast("boolean").alias("_lost"))
     # Whole rows are joined once only, with what their address and name decide.
-    marked = keyed.join(lost.unionByName(empty), ["address", "lname"], "left")
+    marked = keyed.join(lost.unionByName(empty).hint("merge"), ["address", "lname"], "left")
     drop = (F.col("_best") < F.col("_sk")) | F.coalesce("_lost", F.lit(False))
     return marked.filter(stays | ~F.coalesce(drop, F.lit(False))).drop("lname", "_sk", "_best", "_lost")

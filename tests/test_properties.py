@@ -140,3 +140,9 @@ def test_results_do_not_depend_on_partitioning(spark, parts):
     a = {r.id: r.area_seq for r in geo.last_containing_area(pts.repartition(parts), areas).collect()}
     b = {r.id: r.area_seq for r in geo.last_containing_area(pts, areas).collect()}
     assert a == b
+
+
+def test_repeat_listings_are_found_without_sending_tables_to_every_task(spark):
+    df = _places(spark, _random_places())
+    found = duplicates.resolve_duplicates(df, [F.col("unnamed_0")])
+    assert "Broadcast" not in _plan(found) and "Broadcast" not in _plan(duplicates.duplicate_pairs(df))
