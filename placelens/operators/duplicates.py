@@ -55,7 +55,9 @@ def name_groups(df: DataFrame) -> DataFrame:
 
 
 def containment_pairs(groups: DataFrame) -> DataFrame:
-    """All (address, outer, inner) with distinct names where ``outer`` contains ``inner``."""
+    """All (address, outer, inner) with distinct names where ``outer`` contains ``inner``; ``groups`` has each name of an address once."""
+    several = groups.groupBy("address").agg(F.count("*").alias("names")).filter("names > 1")
+    groups = groups.join(several.hint("merge"), "address", "left_semi")
     outer_grams = groups.select(
         "address",
         F.col("lname").alias("outer"),

@@ -146,3 +146,10 @@ def test_repeat_listings_are_found_without_sending_tables_to_every_task(spark):
     df = _places(spark, _random_places())
     found = duplicates.resolve_duplicates(df, [F.col("unnamed_0")])
     assert "Broadcast" not in _plan(found) and "Broadcast" not in _plan(duplicates.duplicate_pairs(df))
+
+
+def test_names_without_neighbours_are_not_cut_into_grams(spark):
+    rows = [(f"Street {i}", f"place number {i}") for i in range(50)] + [("Main 1", "pizza"), ("Main 1", "pizza roma")]
+    pairs = duplicates.containment_pairs(spark.createDataFrame(rows, "address string, lname string"))
+    assert [tuple(r) for r in pairs.collect()] == [("Main 1", "pizza roma", "pizza")]
+    assert "LeftSemi" in _plan(pairs)
