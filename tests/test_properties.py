@@ -153,3 +153,11 @@ def test_names_without_neighbours_are_not_cut_into_grams(spark):
     pairs = duplicates.containment_pairs(spark.createDataFrame(rows, "address string, lname string"))
     assert [tuple(r) for r in pairs.collect()] == [("Main 1", "pizza roma", "pizza")]
     assert "LeftSemi" in _plan(pairs)
+
+
+def test_reviewed_places_send_only_decisions_to_every_task(spark):
+    df = _places(spark, _random_places()).withColumn("ref", F.col("unnamed_0").cast("string"))
+    decisions = spark.createDataFrame([("1", True), ("2", False)], "ref string, keep boolean")
+    found = duplicates.resolve_duplicates(df, [F.col("unnamed_0")], F.broadcast(decisions))
+    assert _plan(found).count("BroadcastHashJoin") <= 1
+    assert {r.unnamed_0: r.keep for r in found.filter("unnamed_0 < 3").collect()}.items() >= {1: True}.items()
