@@ -35,11 +35,13 @@ BYTE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 SPACE = "▁"  # how the piece tokenizer spells a space
 
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
+#: Rows of two kinds: a document of a section, or (from ``place`` on) a pair of ids that ``documents`` of the section's documents hold.
 SECTION = pa.schema(
-    [("section", pa.int64()), ("pairs", pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32()), ("documents", pa.int64())]))), ("doc_id", pa.list_(pa.int64()))]
-    + [(name, pa.list_(pa.int64())) for name in COUNTS] + [("groups_sha256", pa.list_(pa.string())), ("n_pairs", pa.list_(pa.int64()))]
-    + [("held", pa.binary()), ("links", pa.binary())]  # of each document's pairs: the place in ``pairs`` as 32-bit, the links as 64-bit integers
+    [("section", pa.int64()), *((name, pa.int64()) for name in ["doc_id", *COUNTS]), ("groups_sha256", pa.string())]
+    + [("held", pa.binary()), ("links", pa.binary())]  # of the document's pairs: the place as 32-bit, the links as 64-bit integers
+    + [("place", pa.int32()), ("a", pa.int32()), ("b", pa.int32()), ("documents", pa.int64())]
 )
+LAYOUT = "section bigint, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, held binary, links binary, place int, a int, b int, documents bigint"
 
 
 class Vocabulary:
@@ -227,8 +229,20 @@ def linked(a: Tokens, b: Tokens) -> tuple[pa.Table, list]:
     return table, [a.counts, b.counts, np.bincount(groups, minlength=a.documents), n_links, _spelled(a, b, group_a, group_b, groups)]
 
 
-def section_of(number: int, batch: pa.RecordBatch, vocabularies: tuple[Vocabulary, Vocabulary]) -> pa.RecordBatch:
-    """One row of :data:`SECTION`: a run of documents with their pairs, and how many of these documents hold each pair."""
+def _rows(number: int, columns: dict[str, object], size: int) -> pa.RecordBatch:
+    """Rows of :data:`SECTION`, null where ``columns`` has nothing."""
+    columns = {"section": np.full(size, number)} | columns
+    return pa.record_batch([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in SECTION], schema=SECTION)
+
+
+def _cut(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of ``values``, cut before the places in ``ends``."""
+    offsets = (np.concatenate([[0], ends]) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def section_of(number: int, batch: pa.RecordBatch, vocabularies: tuple[Vocabulary, Vocabulary]) -> Iterator[pa.RecordBatch]:
+    """Rows of :data:`SECTION` for a run of documents: one for each of them, and one for each pair of ids they hold."""
     tables, facts = [], []
     for first, (a, b) in encoded(batch.column("text"), vocabularies):
         pairs, found = linked(a, b)
@@ -237,21 +251,13 @@ def section_of(number: int, batch: pa.RecordBatch, vocabularies: tuple[Vocabular
     pairs = pa.concat_tables(tables).combine_chunks()
     key = pa.table({"key": pairs["a"].to_numpy().astype(np.int64) << 32 | pairs["b"].to_numpy()})
     held = key["key"].combine_chunks().dictionary_encode()
-    counted = pa.table({"place": held.indices}).group_by("place", use_threads=False).aggregate([([], "count_all")]).sort_by("place")
-    distinct = held.dictionary.to_numpy()
-    ids = [pa.array(part.astype(np.int32)) for part in (distinct >> 32, distinct & 0xFFFFFFFF)]
-    both = pa.StructArray.from_arrays([*ids, counted["count_all"].combine_chunks().cast(pa.int64())], ["a", "b", "documents"])
-    columns = [
-        pa.array([number]),
-        pa.ListArray.from_arrays(pa.array([0, len(distinct)], pa.int32()), both),
-        pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-        *(pa.array([np.concatenate([f[i] for f in facts])], pa.list_(pa.int64())) for i in range(len(COUNTS))),
-        pa.array([[digest for f in facts for digest in f[-1]]], pa.list_(pa.string())),
-        pa.array([np.bincount(pairs["document"].to_numpy(), minlength=batch.num_rows)], pa.list_(pa.int64())),
-        pa.array([held.indices.to_numpy().astype(np.int32).tobytes()], pa.binary()),
-        pa.array([pairs["links"].to_numpy().tobytes()], pa.binary()),
-    ]
-    return pa.record_batch(columns, schema=SECTION)
+    distinct, places = held.dictionary.to_numpy(), held.indices.to_numpy()
+    counts = np.bincount(places, minlength=len(distinct))
+    yield _rows(number, {"place": np.arange(len(distinct)), "a": distinct >> 32, "b": distinct & 0xFFFFFFFF, "documents": counts}, len(distinct))
+    ends = np.cumsum(np.bincount(pairs["document"].to_numpy(), minlength=batch.num_rows))
+    columns = {name: np.concatenate([f[i] for f in facts]) for i, name in enumerate(COUNTS)}
+    columns |= {"doc_id": batch.column("doc_id"), "groups_sha256": [digest for f in facts for digest in f[-1]]}
+    yield _rows(number, columns | {"held": _cut(places.astype(np.int32), ends), "links": _cut(pairs["links"].to_numpy(), ends)}, batch.num_rows)
 
 
 def _sections(vocabulary_files: object) -> object:
@@ -259,24 +265,22 @@ def _sections(vocabulary_files: object) -> object:
         tokenizers, number = vocabularies(*vocabulary_files.value), TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in slices(batch, most=SECTION_BYTES):
-                yield section_of(number, part, tokenizers)
+                yield from section_of(number, part, tokenizers)
                 number += 1
 
     return run
 
 
-def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every document's links, those to the best partner of their ``a``, and the sum of their pairs' counts."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            value = lambda name: batch.column(name)[row]
-            totals, best = (value("rated").values.field(name).to_numpy(zero_copy_only=False) for name in ("total", "best"))
-            held, links = np.frombuffer(value("held").as_buffer(), np.int32), np.frombuffer(value("links").as_buffer(), np.int64)
-            ends = np.concatenate([[0], np.cumsum(value("n_pairs").values.to_numpy())])
-            per_document = lambda x: pa.array(np.diff(np.concatenate([[0], np.cumsum(x)])[ends]).astype(np.int64))
-            columns = {name: value(name).values for name in ["doc_id", *COUNTS]}
-            columns |= {"n_best": per_document(links * best[held]), "count_sum": per_document(links * totals[held])}
-            yield pa.record_batch(columns | {"groups_sha256": value("groups_sha256").values})
+def _sums(documents: pa.Table, rated: pa.Table) -> pa.Table:
+    """Every document's links, those to the best partner of their ``a``, and the sum of their pairs' counts, within one section."""
+    order = np.argsort(rated["place"].to_numpy())
+    totals, best = (rated[name].to_numpy()[order] for name in ("total", "best"))
+    joined = lambda name, kind: np.frombuffer(b"".join(documents[name].to_pylist()), kind)
+    held, links = joined("held", np.int32), joined("links", np.int64)
+    ends = np.concatenate([[0], np.cumsum(pc.binary_length(documents["held"]).to_numpy() // 4)])
+    per_document = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[ends]).astype(np.int64)
+    sums = {"n_best": per_document(links * best[held]), "count_sum": per_document(links * totals[held])}
+    return pa.table({name: documents[name] for name in ["doc_id", *COUNTS]} | sums | {"groups_sha256": documents["groups_sha256"]})
 
 
 def aligned(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str) -> tuple[DataFrame, DataFrame]:
@@ -295,21 +299,20 @@ def aligned(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str) -> tuple
     for name in (byte_tokenizer, piece_tokenizer):
         with open(name, "rb") as f:
             files.append(f.read())
-    layout = "section bigint, pairs array<struct<a: int, b: int, documents: bigint>>, doc_id array<bigint>, "
-    layout += "".join(f"{name} array<bigint>, " for name in COUNTS) + "groups_sha256 array<string>, n_pairs array<bigint>, held binary, links binary"
-    made = docs.select("doc_id", "text").mapInArrow(_sections(spark.sparkContext.broadcast(files)), layout)
+    made = docs.select("doc_id", "text").mapInArrow(_sections(spark.sparkContext.broadcast(files)), LAYOUT)
     sections = persisted(spark, made, "aligned_sections")
 
-    pairs = sections.select("section", F.posexplode("pairs").alias("place", "pair")).select("section", "place", "pair.*")
+    pairs = sections.filter("place is not null").select("section", "place", "a", "b", "documents")
     totals = pairs.groupBy("a", "b").agg(F.sum("documents").alias("total"))
     # One id has at most as many partners as the other tokenizer has ids.
     rated = totals.withColumn("best", F.col("total") == F.max("total").over(Window.partitionBy("a")))
     rated = persisted(spark, rated, "linked_ids")
-    known = pairs.drop("documents").join(rated, ["a", "b"]).groupBy("section").agg(F.sort_array(F.collect_list(F.struct("place", "total", "best"))).alias("rated"))
-    empty = F.array().cast("array<struct<place: int, total: bigint, best: boolean>>")
-    joined = sections.drop("pairs").join(known, "section", "left").withColumn("rated", F.coalesce("rated", empty))
+    # The pairs of a language's texts grow with the corpus, so they are not sent to every task.
+    known = pairs.join(rated.hint("merge"), ["a", "b"]).select(F.col("section").alias("of_section"), "place", "total", "best")
+    documents = sections.filter("place is null").select("section", "doc_id", *COUNTS, "groups_sha256", "held", "links")
+    # A task holds one section at a time, however many there are.
     layout = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups_sha256 string"
-    return joined.mapInArrow(_sums, layout), rated
+    return documents.groupBy("section").cogroup(known.groupBy("of_section")).applyInArrow(_sums, layout), rated
 
 
 def document_alignment(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:

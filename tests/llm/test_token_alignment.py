@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import accumulate
 
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -85,3 +86,14 @@ def test_byte_tokenizer_files_agree():
     for _ in range(3000):
         text = "".join(chr(rng.choice([rng.randrange(32, 127), rng.randrange(9, 14), rng.randrange(0x80, 0xD800), rng.randrange(0x10000, 0x20000)])) for _ in range(30))
         assert encode(text) == whole.encode(" " + text, add_special_tokens=False).ids
+
+
+def test_no_row_holds_more_than_one_document():
+    with open(tokenizer_path(token_alignment.BYTE_TOKENIZER), "rb") as ranks, open(tokenizer_path(token_alignment.PIECE_TOKENIZER), "rb") as model:
+        tokenizers = token_alignment.vocabularies(ranks.read(), model.read())
+    texts = ["some words", None, "", "some other words " * 20]
+    pairs, documents = token_alignment.section_of(7, pa.record_batch({"doc_id": [3, 4, 5, 6], "text": texts}), tokenizers)
+    assert documents["doc_id"].to_pylist() == [3, 4, 5, 6] and documents["place"].null_count == 4
+    assert pairs["place"].to_pylist() == list(range(pairs.num_rows)) and pairs["doc_id"].null_count == pairs.num_rows
+    held = [len(h) // 4 for h in documents["held"].to_pylist()]
+    assert held[0] > 0 and held[1:3] == [0, 0] and held[3] <= pairs.num_rows
