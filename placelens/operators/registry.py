@@ -5,6 +5,9 @@ holds a bounded part of the code's places and a bounded part of its entries, and
 a cell most pairs are never scored: two texts share at most as many characters as their character counts have in
 common, which bounds the score of a pair from above, and only pairs that could still beat the best score found are
 compared. The rest is compared for many entries at once.
+
+Most places are in the registry under their own name or address. Joins on these find an entry that is equal, which
+settles the place, or one whose score the place's best entry has to reach in every cell.
 """
 
 from __future__ import annotations
@@ -16,13 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placelens.functions.similarity import ratio
+from placelens.functions.similarity import ratio, ratio_col
 from placelens.runtime import ship_package
+from placelens.sources import sinks
 
 CELL_ROWS = 2000
 BUCKETS = 32  # characters are counted in so many classes, which can only raise the bound
 PATTERN_LENGTH, TEXT_LENGTH = 64, 256  # longer texts are compared one by one
 FIRST = 16  # entries compared before others are ruled out
+ROUNDED_LENGTH = 100  # from here on, different texts can have a ratio of 100
 
 ENTRY = ["url", "candidate_name", "candidate_address"]
 
@@ -41,8 +46,8 @@ class Texts:
         self.lengths = np.array([len(t or "") for t in texts])
         characters = np.array([ord(c) for t in texts for c in t or ""], np.int64)
         owner = np.repeat(np.arange(len(texts)), self.lengths)
-        self.counts = np.zeros((len(texts), BUCKETS), np.int64)
-        np.add.at(self.counts, (owner, characters % BUCKETS), 1)
+        self.counts = np.zeros((BUCKETS, len(texts)), np.int32)
+        np.add.at(self.counts, (characters % BUCKETS, owner), 1)
         self.alphabet, codes = np.unique(characters, return_inverse=True)
         # One row per text, filled up with a code that no pattern has.
         width = min(int(self.lengths.max(initial=0)), TEXT_LENGTH)
@@ -55,8 +60,9 @@ class Texts:
         """No ratio with ``text`` is higher."""
         if text is None:
             return np.zeros(len(self.texts))
-        own = np.bincount([ord(c) % BUCKETS for c in text], minlength=BUCKETS)
-        return self._ratios(text, np.minimum(self.counts, own).sum(axis=1), slice(None))
+        own = np.bincount([ord(c) % BUCKETS for c in text], minlength=BUCKETS).astype(np.int32)
+        used = np.flatnonzero(own)
+        return self._ratios(text, np.minimum(self.counts[used], own[used, None]).sum(axis=0), slice(None))
 
     def _ratios(self, text: str, common: np.ndarray, at: object) -> np.ndarray:
         total = self.lengths[at] + len(text)
@@ -81,22 +87,28 @@ class Texts:
 
 
 def best_of_cell(threshold: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """For two tables of a cell, the best entry above ``threshold`` of each place; ties go to the smallest entry."""
+    """For two tables of a cell, the best entry above ``threshold`` of each place; ties go to the smallest entry.
+
+    Entries whose two ratios add up to less than a place's ``least`` may be left out.
+    """
 
     def run(places: pa.Table, entries: pa.Table) -> pa.Table:
         first_missing = lambda e: [(x is not None, x or "") for x in e]
         rows = sorted(zip(*(entries[c].to_pylist() for c in [*ENTRY, "lower_name", "lower_address"])), key=first_missing)
         names, addresses = Texts([r[3] for r in rows]), Texts([r[4] for r in rows])
         found = []
-        for place_id, name, address in zip(*(places[c].to_pylist() for c in ("place_id", "name", "address"))) if rows else ():
+        for place_id, name, address, least in zip(*(places[c].to_pylist() for c in ("place_id", "name", "address", "least"))) if rows else ():
             most = names.bounds(name) + addresses.bounds(address)
             score = lambda at: names.ratios(name, at) + addresses.ratios(address, at)
-            likely = np.argpartition(-most, min(FIRST, len(rows)) - 1)[:FIRST]
-            open_ = np.flatnonzero(most >= max(score(likely).max(), np.nextafter(2 * threshold, 999)))
+            least = max(least, np.nextafter(2 * threshold, 999))
+            open_ = np.flatnonzero(most >= least)
+            if len(open_) > FIRST:
+                likely = open_[np.argpartition(-most[open_], FIRST - 1)[:FIRST]]
+                open_ = open_[most[open_] >= max(least, score(likely).max())]
             if len(open_):
                 scores = score(open_)
                 top = int(scores.argmax())
-                if scores[top] > 2 * threshold:
+                if scores[top] >= least:
                     found.append((place_id, scores[top] / 2, *rows[open_[top]][:3]))
         columns = list(zip(*found)) or [[]] * 5
         kinds = [places.schema.field("place_id").type, pa.float64(), pa.string(), pa.string(), pa.string()]
@@ -105,18 +117,38 @@ def best_of_cell(threshold: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
     return run
 
 
+def _with_least(places: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add ``least``, the sum of both ratios that some entry of the place's code reaches, and ``equal``, the smallest equal entry."""
+    entry = F.min(F.struct(*ENTRY))
+    equal = entries.groupBy(F.col("lower_name").alias("name"), F.col("lower_address").alias("address")).agg(entry.alias("equal"))
+    named = entries.groupBy("code", F.col("lower_name").alias("name")).agg(F.min("lower_address").alias("_address"))
+    housed = entries.groupBy(F.col("lower_address").alias("address")).agg(F.min("lower_name").alias("_name"))
+    joined = places.join(equal, ["name", "address"], "left").join(named, ["code", "name"], "left").join(housed, "address", "left")
+    # An equal text has a ratio of 100.
+    by_name = F.when(F.col("_address").isNotNull(), 100 + ratio_col(F.col("address"), F.col("_address")))
+    by_address = F.when(F.col("_name").isNotNull(), 100 + ratio_col(F.col("name"), F.col("_name")))
+    return joined.select(*places.columns, "equal", F.coalesce(F.greatest(by_name, by_address), F.lit(0)).alias("least"))
+
+
 def best_entries(places: DataFrame, entries: DataFrame, threshold: float = 50, cell_rows: int = CELL_ROWS) -> DataFrame:
     """``place_id, score, url, candidate_name, candidate_address``: each place's most similar entry of its postal code.
 
     ``places`` has ``place_id, name, address``; ``entries`` has ``url, candidate_name, candidate_address``, repeats allowed. The score
     is the mean of name and address similarity in lower case. A place without an entry above ``threshold`` gives no row.
     """
-    ship_package(places.sparkSession)
+    spark = places.sparkSession
+    ship_package(spark)
     left = places.select("place_id", F.lower("name").alias("name"), F.lower("address").alias("address"), postal_code(F.col("address")).alias("code"))
     right = entries.select(*ENTRY).distinct().withColumns(
         {"lower_name": F.lower("candidate_name"), "lower_address": F.lower("candidate_address"), "code": postal_code(F.col("candidate_address"))}
     )
-    parts = lambda df, name: df.filter(F.col("code").isNotNull()).groupBy("code").agg(F.ceil(F.count("*") / cell_rows).alias(name))
+    right = sinks.persisted(spark, right.filter(F.col("code").isNotNull()), "registry_entries")
+    left = sinks.persisted(spark, _with_least(left.filter(F.col("code").isNotNull()), right), "places_with_least")
+    short = (F.length("name") < ROUNDED_LENGTH) & (F.length("address") < ROUNDED_LENGTH)
+    settled = F.col("equal").isNotNull() & short & F.lit(threshold < 100)
+    equal = left.filter(settled).select("place_id", F.lit(100.0).alias("score"), "equal.*")
+    left = left.filter(~F.coalesce(settled, F.lit(False))).drop("equal")
+    parts = lambda df, name: df.groupBy("code").agg(F.ceil(F.count("*") / cell_rows).alias(name))
     # A code has four digits, so there are at most 10,000.
     codes = F.broadcast(parts(left, "place_parts").join(parts(right, "entry_parts"), "code"))
 
@@ -131,5 +163,5 @@ def best_entries(places: DataFrame, entries: DataFrame, threshold: float = 50, c
     found = left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInArrow(
         best_of_cell(threshold), f"place_id {kind}, score double, url string, candidate_name string, candidate_address string"
     )
-    best = found.groupBy("place_id").agg(F.min(F.struct((-F.col("score")).alias("down"), *ENTRY)).alias("best"))
+    best = found.unionByName(equal).groupBy("place_id").agg(F.min(F.struct((-F.col("score")).alias("down"), *ENTRY)).alias("best"))
     return best.select("place_id", (-F.col("best.down")).alias("score"), *[F.col(f"best.{c}").alias(c) for c in ENTRY])

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from placelens.functions.similarity import ratio
 from placelens.operators import registry
@@ -58,3 +59,9 @@ def test_no_registry_gives_no_matches(spark):
     places = spark.createDataFrame([(1, "a", "b 1, 2100 c")], "place_id bigint, name string, address string")
     none = spark.createDataFrame([], "url string, candidate_name string, candidate_address string")
     assert registry.best_entries(places, none).collect() == []
+
+
+def test_entries_below_a_known_score_are_left_out():
+    entries = {"url": ["u"], "candidate_name": ["Cafe"], "candidate_address": ["Vej 1, 2100 By"], "lower_name": ["cafe"], "lower_address": ["vej 1, 2100 by"]}
+    places = pa.table({"place_id": [1, 2], "name": ["cafe x", "cafe x"], "address": ["vej 1, 2100 by"] * 2, "least": [0, 190]})
+    assert registry.best_of_cell(50)(places, pa.table(entries))["place_id"].to_pylist() == [1]
