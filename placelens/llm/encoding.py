@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 import os
-import struct
+from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -23,7 +24,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return array("I", ids).tobytes()
 
 
 class WordEncoder:
@@ -66,13 +67,13 @@ class WordEncoder:
         others = [p for p in pieces if not p.isascii()]
         self.pieces.update(zip(others, self._whole(self.bare, others)))
 
-    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_words(self, words: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of distinct words in one array, each word's followed by ``LINE_END``, and where each word's begin."""
-        lines = b"\n".join(words).decode()
-        texts = lines.split("\n") if words else []
+        lines = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), pa.scalar("\n", words.type))[0].as_py()
+        texts = lines.split("\n") if len(words) else []
         odd = np.arange(len(words))
         if self.pattern:
-            begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
+            begins = np.concatenate([[0], np.cumsum(pc.utf8_length(words).to_numpy() + 1)])
             odd = np.unique(np.searchsorted(begins, [m.start() for m in self.odd.finditer(lines)], "right") - 1)
         whole = [texts[i] for i in odd]
         for i in odd:
@@ -91,9 +92,14 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's begin (one more at the end)."""
         words = words_of(texts, fold=False)
-        _, at, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        data = words.data.tobytes()
-        ids, begins = self._encode_words([data[a:b] for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())])
+        distinct = pa.array(words.hashes).dictionary_encode()
+        which = distinct.indices.to_numpy()
+        at = np.empty(len(distinct.dictionary), np.int64)
+        at[which[::-1]] = np.arange(len(which))[::-1]  # the last one set is the first occurrence
+        # Cut the text before and after every word, so that words stand at even places.
+        spans = np.column_stack([words.starts, words.ends]).ravel() if len(at) else np.zeros(1, np.int64)
+        pieces = pa.LargeStringArray.from_buffers(len(spans) - 1, pa.py_buffer(spans), pa.py_buffer(words.data))
+        ids, begins = self._encode_words(pieces.take(pa.array(at * 2)))
         line_ends = np.flatnonzero(ids == LINE_END)
         sizes = (line_ends[np.searchsorted(line_ends, begins)] - begins)[which]
         ends = np.concatenate([[0], np.cumsum(sizes)])
