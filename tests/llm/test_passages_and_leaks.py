@@ -1,9 +1,10 @@
 import random
 
 import corpus_pipeline
+import numpy as np
 import pytest
 from placelens.llm.contamination import common_length, contaminated, places_in
-from placelens.llm.passages import repeated_passages
+from placelens.llm.passages import alike, repeated_passages
 
 
 def _words(rng, n):
@@ -35,6 +36,47 @@ def test_shared_passages_are_found_and_no_others(spark):
     assert repeated_passages(docs.limit(0)).collect() == []
 
 
+def _changed(rng, passage, kind):
+    """The passage with one word inserted, deleted or changed in its middle."""
+    at = len(passage) // 2
+    return {"same": passage, "inserted": passage[:at] + _words(rng, 1) + passage[at:], "deleted": passage[:at] + passage[at + 1 :], "changed": passage[:at] + _words(rng, 1) + passage[at + 1 :]}[kind]
+
+
+def test_passages_are_found_with_edits_and_around_a_common_line(spark):
+    rng = random.Random(11)
+    line, rows, planted = _words(rng, 30), [], {}
+    rows += [(i, " ".join(_words(rng, 40) + line + _words(rng, 40))) for i in range(3)]
+    for i in range(200):  # pairs of documents, each pair with a passage of its own
+        kind = ("inserted", "deleted", "changed", "same")[i % 4]
+        passage = _words(rng, 70)
+        if kind == "same":
+            passage = passage[:15] + line + passage[15:30]
+        planted[100 + 2 * i] = planted[101 + 2 * i] = kind
+        for k, own in enumerate((passage, _changed(rng, passage, kind))):
+            rows.append((100 + 2 * i + k, " ".join(_words(rng, rng.randint(5, 90)) + own + _words(rng, 30))))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    links = {(r.doc_id, r.other_doc_id) for r in repeated_passages(docs).collect()}
+    assert [kind for k, kind in planted.items() if (k, k ^ 1) not in links] == []
+    assert all(a ^ 1 == b for a, b in links)
+
+
+def test_alike_stretches_of_one_repeated_word():
+    one, other = np.array([1, 2] + [7] * 90 + [3]), np.array([7] * 80 + [4, 5])
+    assert [(low, high) for low, high, *_ in alike(one, other, -2, 46, 75)] == [(2, 92)]
+    assert alike(one, np.array([7, 8]), 0, 46, 75) == [] and alike(one, np.array([], int), 0, 46, 75) == []
+
+
+def test_alike_stretches_within_texts_that_differ_more():
+    one = np.arange(400)
+    other = one.copy()
+    for at in [*range(0, 150, 15), *range(260, 400, 15), 200]:  # a third of the entries differ, but for the middle
+        other[at : at + 5] += 1000
+    (low, high, *_), = alike(one, other, 0, 46, 75)
+    assert low <= 155 and high >= 260
+    both = len(np.intersect1d(one[low:high], other[low:high]))
+    assert both * 100 >= 75 * (2 * (high - low) - both)
+
+
 def test_common_subsequence():
     assert common_length(places_in([1, 2, 3, 4]), 4, [2, 9, 4, 1]) == 2 and common_length(places_in([1]), 1, []) == 0
 
