@@ -1,20 +1,22 @@
 """Exact similarity join of documents by the Jaccard index of their word shingles.
 
-Jaccard distance is a metric, so a document's distances to a few pivots say which
-other documents can be near it. The join works on distinct shingle sets only:
+The number of shingles that only one of two sets has is a metric, so a document's distances to a few
+pivots say which other documents can be near it. Every set has a short sketch: one bit for each
+shingle, several shingles to a bit. Bits that differ between two sketches can't be more than the shingles that differ
+between the sets, and they obey the triangle inequality too, so sketches rule pairs out without the
+sets being read, and never a near one. The join works on distinct shingle sets only:
 
 1. Documents with equal sets become one class (copies are never paired).
 2. Classes are dealt into regions. Two classes share a region when four of their
    min-hashes agree; with ``REGIONS`` such groups of four a pair at similarity 0.75 misses
    all of them with a chance of about 1 in 80 million, and nearer pairs with less. Regions are also
    cut by size, since near sets differ little in size.
-3. Where few members of a region lie outside its largest connected part, those are compared
-   directly with the others. Otherwise the region gets a pivot: every member's exact distance
-   to it is measured, and members within the radius are linked to it. By the triangle
-   inequality two members can only be near each other if their distances to the pivot differ
-   by the radius at most, so the region is cut into rings of that width and members visit the
-   ring below their own. Each region has its own pivot, so a dense group is seen from many
-   sides and nearly all of it is connected by now.
+3. Where few members of a region lie outside its largest connected part, those are held against
+   the others. Otherwise the region gets a pivot, and every member's distance to it is taken from the sketches.
+   By the triangle inequality two members can only be near each other if these distances differ by no more than
+   near sets can, so the region is cut into rings of that width and members visit the ring
+   below their own. Pairs that the sketches leave possible are compared exactly, but a member
+   with two pivots at most, whatever the number of its regions: that connects nearly all of a dense group.
 4. Rings whose members are connected are done. Members of the others meet by their rare
    shingles: sets of given sizes that are near have one in common among the rarest of each.
    How many of those count depends on both sizes, so partners are sought size by size.
@@ -42,6 +44,7 @@ REGIONS = 48
 AGREEING = 4
 FEW_OUTSIDE = 24
 SIZE_STEP = 1.05
+SKETCH_BITS = 512
 PERCENT = 75
 
 
@@ -86,8 +89,29 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for part in slices(batch):
             own = list(_distinct_sets(*shingles_of(words_of(part.column("text")))))
             ends = np.cumsum([0, *map(len, own)], dtype=np.int32)
-            values = np.concatenate([*own, np.empty(0, np.uint64)]).view(np.int64)
-            yield pa.record_batch({"doc_id": part.column("doc_id"), "shingles": pa.ListArray.from_arrays(ends, values)})
+            values = np.concatenate([*own, np.empty(0, np.uint64)])
+            bits = np.zeros((len(own), SKETCH_BITS), np.bool_)
+            bits[np.repeat(np.arange(len(own)), np.diff(ends)), (values % np.uint64(SKETCH_BITS)).astype(np.int64)] = True
+            sketches = np.packbits(bits, axis=1).ravel().view(np.int64)
+            words = np.arange(len(own) + 1, dtype=np.int32) * (SKETCH_BITS // 64)
+            yield pa.record_batch(
+                {
+                    "doc_id": part.column("doc_id"),
+                    "size": pa.array(np.diff(ends), pa.int32()),
+                    "sketch": pa.ListArray.from_arrays(words, sketches),
+                    "shingles": pa.ListArray.from_arrays(ends, values.view(np.int64)),
+                }
+            )
+
+
+def _differing(sketch: str, other: str) -> Column:
+    """Bits that differ between two sketches: at most as many as shingles that only one of the sets has."""
+    return sum((F.bit_count(F.get(sketch, i).bitwiseXOR(F.get(other, i))) for i in range(SKETCH_BITS // 64)), F.lit(0))
+
+
+def _possible(differing: Column, sizes: Column, percent: int) -> Column:
+    """Whether sets of these sizes together can be near: ``percent`` of the union in common leaves only so many apart."""
+    return differing * (100 + percent) <= sizes * (100 - percent)
 
 
 def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -111,7 +135,7 @@ def _by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> Data
     with the fewest is near to whatever any of them is near to, so members are compared with such heads only.
     """
     spark = members.sparkSession
-    held = members.join(sets, "doc_id").select("doc_id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    held = members.join(sets, "doc_id").select("doc_id", "component", "size", F.explode("shingles").alias("shingle"))
     held = persisted(spark, held, "held_shingles")
     holders = held.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1")
     rest = held.join(holders, "shingle").groupBy("doc_id", "component", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle")))["shingle"].alias("rest"))
@@ -124,12 +148,14 @@ def _by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> Data
     rest = persisted(spark, rest.filter("room > 0"), "shared_parts")
     heads = rest.groupBy("rest").agg(F.min(F.struct("size", "doc_id"))["doc_id"].alias("doc_id")).select("doc_id")
     rare = rest.select("doc_id", "component", "size", "band", "facing", F.size("rest").alias("n"), F.posexplode(F.slice("rest", F.lit(1), F.col("room"))).alias("at", "shingle"))
-    rare = persisted(spark, rare.withColumn("left", F.col("n") - F.col("at")).drop("n", "at"), "rare_shingles")
+    rare = rare.withColumn("left", F.col("n") - F.col("at")).drop("n", "at").join(sets.select("doc_id", "sketch"), "doc_id")
+    rare = persisted(spark, rare, "rare_shingles")
     facing_heads = rare.join(heads, "doc_id").select(
-        "shingle", F.col("band").alias("facing"), F.col("facing").alias("band"), *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", "size", "left")]
+        "shingle", F.col("band").alias("facing"), F.col("facing").alias("band"), *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", "size", "left", "sketch")]
     )
     enough = F.least("left", "other_left") * (100 + percent) >= (F.col("size") + F.col("other_size")) * percent
-    met = rare.join(facing_heads, ["shingle", "band", "facing"]).filter((F.col("component") != F.col("other_component")) & enough)
+    possible = _possible(_differing("sketch", "other_sketch"), F.col("size") + F.col("other_size"), percent)
+    met = rare.join(facing_heads, ["shingle", "band", "facing"]).filter((F.col("component") != F.col("other_component")) & enough & possible)
     return met.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
 
 
@@ -153,7 +179,6 @@ def jaccard_links(docs: DataFrame, classes: DataFrame, percent: int = PERCENT) -
     other links connect already may be left out.
     """
     spark = docs.sparkSession
-    radius = 1 - percent / 100
     slack = 1e-9  # so that rounding never parts two members
     dealt = classes.select("doc_id", F.explode("regions").alias("region"))
     shared = persisted(spark, dealt.groupBy("region").agg(F.count("*").alias("n")).filter("n > 1"), "regions")
@@ -162,24 +187,31 @@ def jaccard_links(docs: DataFrame, classes: DataFrame, percent: int = PERCENT) -
     own_and_below = lambda place: F.explode(F.array(F.struct(place.alias("place"), F.lit(False).alias("visits")), F.struct((place - 1).alias("place"), F.lit(True).alias("visits"))))
     sized = dealt.join(shared, "region").join(classes.select("doc_id", "n_shingles"), "doc_id").withColumn("at", own_and_below(band))
     members = persisted(spark, sized.select(F.xxhash64("region", "at.place").alias("region"), "doc_id", F.col("doc_id").alias("component"), "at.visits"), "members")
-    sets = docs.join(persisted(spark, members.select("doc_id").distinct(), "wanted"), "doc_id").mapInArrow(_shingle_sets, "doc_id bigint, shingles array<bigint>")
+    sets = docs.join(persisted(spark, members.select("doc_id").distinct(), "wanted"), "doc_id").mapInArrow(_shingle_sets, "doc_id bigint, size int, sketch array<bigint>, shingles array<bigint>")
     sets = persisted(spark, sets, "shingle_sets")
 
-    unsettled = persisted(spark, _unsettled(members), "unsettled")
+    unsettled = persisted(spark, _unsettled(members).join(sets.select("doc_id", "size", "sketch"), "doc_id"), "unsettled")
     few, many = unsettled.filter(F.col("outside") <= FEW_OUTSIDE), unsettled.filter(F.col("outside") > FEW_OUTSIDE)
-    others = few.select("region", F.col("doc_id").alias("other"), F.col("visits").alias("other_visits"))
-    direct = few.filter("component <> main").join(others, "region").filter("doc_id <> other and not (visits and other_visits)")
-    pairs = direct.select("doc_id", "other").union(many.filter("doc_id <> pivot").select("doc_id", "pivot"))
-    measured = persisted(spark, _measured(pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct(), sets), "measured")
+    others = few.select("region", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "visits", "size", "sketch")])
+    direct = few.filter("component <> main").join(others, "region").filter("doc_id <> other_doc_id and not (visits and other_visits)")
+    direct = direct.filter(_possible(_differing("sketch", "other_sketch"), F.col("size") + F.col("other_size"), percent))
+    pivots = many.groupBy("region").agg(F.max("size").alias("largest"), F.max(F.when(F.col("doc_id") == F.col("pivot"), F.struct("size", "sketch"))).alias("middle"))
+    faced = many.join(persisted(spark, pivots.select("region", "largest", "middle.*").toDF("region", "largest", "pivot_size", "pivot_sketch"), "pivots"), "region")
+    faced = persisted(spark, faced.withColumn("far", _differing("sketch", "pivot_sketch")).drop("sketch", "pivot_sketch"), "faced")
+    close = faced.filter((F.col("doc_id") != F.col("pivot")) & _possible(F.col("far"), F.col("size") + F.col("pivot_size"), percent))
+    # Of several pivots a member takes the one that most members are close to, where they all meet, and its nearest.
+    drawn = close.join(close.groupBy("pivot").agg(F.count("*").alias("n")), "pivot").withColumn("apart", F.col("far") / (F.col("size") + F.col("pivot_size")))
+    taken = F.array(F.max(F.struct("n", "pivot"))["pivot"], F.min(F.struct("apart", "pivot"))["pivot"])
+    close = drawn.groupBy("doc_id").agg(taken.alias("pivots")).select("doc_id", F.explode("pivots"))
+    pairs = direct.select("doc_id", "other_doc_id").union(close).toDF("doc_id", "other")
+    measured = _measured(pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct(), sets)
     links = persisted(spark, measured.filter(_near(percent)).select("a", "b"), "links")
     if many.isEmpty():
         return links
 
     groups = components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
-    far = measured.select("a", "b", (1 - F.col("common") / F.col("all")).alias("far"))
-    far = far.select(F.col("a").alias("doc_id"), F.col("b").alias("pivot"), "far").union(far.select("b", "a", "far"))
-    # A pivot has been compared with its whole region and leaves it.
-    rings = many.select("region", "doc_id", "pivot").join(far, ["doc_id", "pivot"]).withColumn("at", own_and_below(F.floor(F.col("far") / (radius + slack))))
+    width = 2 * F.col("largest") * (100 - percent) / (100 + percent) + slack  # near members differ by no more
+    rings = faced.withColumn("at", own_and_below(F.floor(F.col("far") / width)))
     rings = rings.join(groups, "doc_id", "left").select(F.xxhash64("region", "at.place").alias("region"), "doc_id", F.coalesce("group", "doc_id").alias("component"), "at.visits")
     left = persisted(spark, _unsettled(persisted(spark, rings, "rings")).select("doc_id", "component").distinct(), "left")
     late = _measured(_by_rare_shingles(left, sets, percent), sets).filter(_near(percent))

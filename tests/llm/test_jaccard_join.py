@@ -66,5 +66,31 @@ def test_different_texts_around_one_long_block(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in near_duplicate_groups(docs).collect()} == group
 
 
+def test_a_dense_group_needs_few_comparisons(spark, monkeypatch):
+    base = " ".join(f"w{i}" for i in range(140))
+    rows = [(i, f"{base} own{i}") for i in range(400)]
+    compared, measured = [], jaccard_join._measured
+
+    def counted(pairs, sets):
+        compared.append(pairs.count())
+        return measured(pairs, sets)
+
+    monkeypatch.setattr(jaccard_join, "_measured", counted)
+    groups = near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.component_id for r in groups} == {0}
+    assert sum(compared) <= 4 * len(rows)
+
+
+def test_sketches_rule_out_no_near_pair(spark):
+    rows = []
+    for shared, own in [(75, 25), (60, 20), (3, 1), (600, 200), (74, 26)]:  # in common, and in one of the sets only
+        rows.append((list(range(shared)), list(range(shared + own))))
+    sketch = lambda ids: [sum(1 << i for i in range(64) if any(x % jaccard_join.SKETCH_BITS == 64 * w + i for x in ids)) for w in range(jaccard_join.SKETCH_BITS // 64)]
+    signed = lambda words: [w - 2**64 if w >= 2**63 else w for w in words]
+    table = spark.createDataFrame([(signed(sketch(a)), signed(sketch(b)), len(a) + len(b)) for a, b in rows], "a array<bigint>, b array<bigint>, n int")
+    possible = jaccard_join._possible(jaccard_join._differing("a", "b"), table.n, 75)
+    assert [r[0] for r in table.select(possible).collect()] == [True, True, True, True, False]
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
