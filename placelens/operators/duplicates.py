@@ -128,7 +128,7 @@ def resolve_duplicates(df: DataFrame, order: list[Column], decisions: DataFrame
     """
     stays = F.lit(False)
     if decisions is not None:
-        df = df.join(decisions.select("ref", "keep"), "ref", "left").filter(F.coalesce("keep", F.lit(True)))
+        df = df.join(decisions.select("ref", "keep").hint("merge"), "ref", "left").filter(F.coalesce("keep", F.lit(True)))
         stays = F.col("keep").isNotNull()
     keyed = df.withColumn("lname", F.lower("name")).withColumn("_sk", F.struct(*order))
     with_addr = keyed.filter(F.col("address").isNotNull())

@@ -155,6 +155,14 @@ def test_names_without_neighbours_are_not_cut_into_grams(spark):
     assert "LeftSemi" in _plan(pairs)
 
 
+def test_decisions_on_places_are_not_sent_to_every_task(spark):
+    df = _places(spark, _random_places()).withColumn("ref", F.col("unnamed_0").cast("string"))
+    decisions = spark.range(400).select(F.col("id").cast("string").alias("ref"), (F.col("id") % 2 == 0).alias("keep"))
+    found = duplicates.resolve_duplicates(df, [F.col("unnamed_0")], decisions)
+    assert "Broadcast" not in _plan(found)
+    assert sorted(r.unnamed_0 for r in found.collect()) == list(range(0, 400, 2))
+
+
 def test_reviewed_places_send_only_decisions_to_every_task(spark):
     df = _places(spark, _random_places()).withColumn("ref", F.col("unnamed_0").cast("string"))
     decisions = spark.createDataFrame([("1", True), ("2", False)], "ref string, keep boolean")
