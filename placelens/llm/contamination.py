@@ -23,6 +23,8 @@ from placelens.llm.tables import read_table
 from placelens.runtime import ship_package
 
 RANK = 256
+BLOCK = 256
+TEXT_BYTES = 1_000_000  # read at once; finding their words takes some fifteen times as much memory
 PASSAGE, STEP = 64, 32
 COSINE = 0.3
 COVER = 0.7
@@ -83,7 +85,7 @@ def _weights(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
         bits, sums, total = _bits(shared.value), np.zeros(len(shared.value), np.int64), 0
         for batch in batches:
             total += batch.num_rows
-            for part in slices(batch):
+            for part in slices(batch, most=TEXT_BYTES):
                 words = words_of(part.column("text"))
                 where, which = _places(shared.value, words.hashes, bits)
                 doc = np.searchsorted(words.first, where, "right")
@@ -99,23 +101,39 @@ def _weights(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     return np.log((n + 1) / (counts[:-1] + 1)) + 1
 
 
-def latent_space(items, size: int, rank: int = RANK, rounds: int = 2) -> np.ndarray:
+def latent_space(items: DataFrame, size: int, rank: int = RANK, rounds: int = 2) -> np.ndarray:
     """Leading right singular vectors (``size`` by at most ``rank``) of a sparse matrix.
 
-    ``items`` is an RDD of rows ``(columns, values)``. Each round multiplies the matrix and its transpose with a
-    thin random basis, row by row on the executors; only sums of the basis' size come back.
+    ``items`` has a row ``columns, weights`` (two arrays) per matrix row. Each round multiplies the matrix and its
+    transpose with a thin random basis, row by row on the executors; they also add up the products, in blocks of
+    the basis, and only one sum of the basis' size comes back. All this runs in the workers that read the documents:
+    an RDD's Python functions would keep workers of their own beside them on every executor.
     """
     basis = np.random.default_rng(11).standard_normal((size, min(rank, size)))
     for _ in range(rounds + 1):
         basis = np.linalg.qr(basis)[0]
-        shared = items.context.broadcast(basis)
-
-        def add(total, row):
-            columns, values = row
-            total[columns] += np.outer(values, values @ shared.value[columns])
-            return total
-
-        basis = items.treeAggregate(np.zeros_like(basis), add, lambda a, b: a + b)
+        shared = items.sparkSession.sparkContext.broadcast(basis)
+
+        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros_like(shared.value)
+            for batch in batches:
+                for columns, weights in zip(batch.column("columns"), batch.column("weights")):
+                    columns, weights = columns.values.to_numpy(), weights.values.to_numpy()
+                    total[columns] += np.outer(weights, weights @ shared.value[columns])
+            for a in range(0, len(total), BLOCK):
+                if total[a : a + BLOCK].any():
+                    yield pa.record_batch({"first": pa.array([a]), "sums": pa.array([total[a : a + BLOCK].tobytes()])})
+
+        def add(parts: pa.Table) -> pa.Table:
+            total = sum(np.frombuffer(part.as_py()) for part in parts["sums"])
+            return pa.table({"first": parts["first"][:1], "sums": pa.array([total.tobytes()])})
+
+        layout = "first bigint, sums binary"
+        sums = items.mapInArrow(multiply, layout).groupBy("first").applyInArrow(add, layout).collect()
+        shared.unpersist()
+        basis = np.zeros_like(basis)
+        for first, part in sums:
+            basis[first : first + BLOCK] = np.frombuffer(part).reshape(-1, basis.shape[1])
     left, strength, _ = np.linalg.svd(basis, full_matrices=False)
     return left[:, strength > 1e-9 * max(strength.max(initial=0), 1e-300)]
 
@@ -179,7 +197,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for own in words:
         columns, counts = np.unique(np.searchsorted(vocabulary, own), return_counts=True)
         rows.append((columns, counts * idf[columns]))
-    space = latent_space(spark.sparkContext.parallelize(rows), len(vocabulary))
+    matrix = pa.table({name: pa.array([row[i] for row in rows]) for i, name in enumerate(("columns", "weights"))})
+    space = latent_space(spark.createDataFrame(matrix), len(vocabulary))
     latent = np.stack([values @ space[columns] for columns, values in rows]).astype(np.float32)
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
     shares = ItemWords([np.searchsorted(vocabulary, own) for own in words], len(vocabulary))
@@ -190,7 +209,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         vocabulary, space, latent, item_ids, item_words, item_answers, shares = model.value
         bits, lengths = _bits(vocabulary), shares.sizes
         for batch in batches:
-            for part in slices(batch, most=1_000_000):
+            for part in slices(batch, most=TEXT_BYTES):
                 words = words_of(part.column("text"))
                 known, known_words = _places(vocabulary, words.hashes, bits)
                 doc = np.searchsorted(words.first, known, "right") - 1

@@ -1,9 +1,11 @@
 import random
+from pathlib import Path
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 import pytest
-from placelens.llm.contamination import common_length, contaminated, places_in
+from placelens.llm.contamination import common_length, contaminated, latent_space, places_in
 from placelens.llm.passages import alike, repeated_passages
 
 
@@ -102,6 +104,38 @@ def test_leaks_are_found_also_when_reworded(spark):
     assert contaminated(docs.limit(0), benchmark).collect() == []
 
 
+def test_latent_space_spans_the_leading_directions(spark):
+    rng = np.random.default_rng(4)
+    whole = rng.standard_normal((40, 6)) @ rng.standard_normal((6, 600)) * (rng.random(600) < 0.7)  # of rank 6
+    columns = [np.flatnonzero(row) for row in whole]
+    items = pa.table({"columns": columns, "weights": [row[own] for row, own in zip(whole, columns)]})
+    space = latent_space(spark.createDataFrame(items), 600, rank=20)
+    assert space.shape == (600, 6)
+    assert np.allclose(whole @ space @ space.T, whole)
+
+
+def _worker_pools():
+    """Processes that start Python workers for Spark; the workers themselves have such a parent."""
+    parents = {}
+    for path in Path("/proc").glob("[0-9]*"):
+        try:
+            if b"pyspark.daemon" in (path / "cmdline").read_bytes():
+                parents[path.name] = (path / "stat").read_text().rsplit(")", 1)[1].split()[1]
+        except OSError:
+            pass  # it has ended meanwhile
+    return {pid for pid, parent in parents.items() if parent not in parents}
+
+
+def test_leaks_are_searched_by_one_pool_of_python_workers(spark, monkeypatch):
+    monkeypatch.setitem(spark.sparkContext.environment, "LEAK_TEST", "1")  # no worker of another test fits
+    before = _worker_pools()
+    item = " ".join(f"word{i}" for i in range(20))
+    docs = spark.createDataFrame(pa.table({"doc_id": [1, 2], "text": [item, "nothing of it"]}))
+    found = contaminated(docs, spark.createDataFrame(pa.table({"item_id": [7], "text": [item]}))).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(1, 7)]
+    assert len(_worker_pools() - before) == 1
+
+
 def test_leaks_in_many_documents_are_found_beside_rare_words(spark):
     rng = random.Random(10)
     items = [(i, " ".join(_words(rng, 20))) for i in range(30)]
