match_whole_registry: compare names only where the address leaves a chance

Symptom: comparing places with the registry entries of their postal code took the most task time of the query.
Evidence: a profile of three postal codes showed most of that time in common subsequences. Names and addresses of all entries left by the bounds were compared, and numpy calls for a few texts cost more than comparing them one by one.
Fix: addresses are compared first, and names only of entries that can still reach the best score found. Up to 16 texts are compared one by one, and character counts use the smallest integer type that holds them.
Effect: at 1 GB of input CPU 1664 -> 1459 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 92 -> 67 s, peak JVM execution memory of a task 175 -> 175 MB; at 6 GB of input CPU 29538 -> 17683 s, shuffle 13.97 -> 13.97 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 2.83 GB, longest task 240 -> 100 s, peak JVM execution memory of a task 262 -> 262 MB; with hot keys, at 1 GB of input CPU 1925 -> 1148 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 106 -> 54 s, peak JVM execution memory of a task 175 -> 175 MB.

@@ -26,7 +26,7 @@ from placelens.sources import sinks
 CELL_ROWS = 2000
 BUCKETS = 32  # characters are counted in so many classes, which can only raise the bound
 PATTERN_LENGTH, TEXT_LENGTH = 64, 256  # longer texts are compared one by one
-FIRST = 16  # entries compared before others are ruled out
+FIRST = 16  # entries compared before others are ruled out; so few are compared faster one by one
 ROUNDED_LENGTH = 100  # from here on, different texts can have a ratio of 100
 
 ENTRY = ["url", "candidate_name", "candidate_address"]
@@ -46,7 +46,8 @@ class Texts:
         self.lengths = np.array([len(t or "") for t in texts])
         characters = np.array([ord(c) for t in texts for c in t or ""], np.int64)
         owner = np.repeat(np.arange(len(texts)), self.lengths)
-        self.counts = np.zeros((BUCKETS, len(texts)), np.int32)
+        # No count and no sum of a text's counts is above its length, so the smallest type that holds the lengths will do.
+        self.counts = np.zeros((BUCKETS, len(texts)), np.min_scalar_type(self.lengths.max(initial=0)))
         np.add.at(self.counts, (characters % BUCKETS, owner), 1)
         self.alphabet, codes = np.unique(characters, return_inverse=True)
         # One row per text, filled up with a code that no pattern has.
@@ -60,9 +61,11 @@ class Texts:
         """No ratio with ``text`` is higher."""
         if text is None:
             return np.zeros(len(self.texts))
-        own = np.bincount([ord(c) % BUCKETS for c in text], minlength=BUCKETS).astype(np.int32)
+        kind = self.counts.dtype
+        own = np.bincount([ord(c) % BUCKETS for c in text], minlength=BUCKETS).clip(max=np.iinfo(kind).max).astype(kind)
         used = np.flatnonzero(own)
-        return self._ratios(text, np.minimum(self.counts[used], own[used, None]).sum(axis=0), slice(None))
+        common = np.minimum(self.counts[used], own[used, None]).sum(axis=0, dtype=kind)
+        return self._ratios(text, common.astype(np.int64), slice(None))
 
     def _ratios(self, text: str, common: np.ndarray, at: object) -> np.ndarray:
         total = self.lengths[at] + len(text)
@@ -73,7 +76,7 @@ class Texts:
         """The ratio of ``text`` with each entry in ``at``, from the longest common subsequences of all of them at once."""
         if text is None:
             return np.zeros(len(at))
-        if len(text) > PATTERN_LENGTH or self.lengths[at].max(initial=0) > TEXT_LENGTH:
+        if len(at) <= FIRST or len(text) > PATTERN_LENGTH or self.lengths[at].max(initial=0) > TEXT_LENGTH:
             return np.array([ratio(text, self.texts[i]) for i in at], np.float64)
         masks = dict.fromkeys(text, 0)
         for i, c in enumerate(text):
@@ -98,15 +101,20 @@ def best_of_cell(threshold: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
         names, addresses = Texts([r[3] for r in rows]), Texts([r[4] for r in rows])
         found = []
         for place_id, name, address, least in zip(*(places[c].to_pylist() for c in ("place_id", "name", "address", "least"))) if rows else ():
-            most = names.bounds(name) + addresses.bounds(address)
-            score = lambda at: names.ratios(name, at) + addresses.ratios(address, at)
+            most_name = names.bounds(name)
+            most = most_name + addresses.bounds(address)
             least = max(least, np.nextafter(2 * threshold, 999))
             open_ = np.flatnonzero(most >= least)
             if len(open_) > FIRST:
                 likely = open_[np.argpartition(-most[open_], FIRST - 1)[:FIRST]]
-                open_ = open_[most[open_] >= max(least, score(likely).max())]
+                least = max(least, (names.ratios(name, likely) + addresses.ratios(address, likely)).max())
+                open_ = open_[most[open_] >= least]
+            # The address alone rules out most entries, so few names are compared.
+            scores = addresses.ratios(address, open_)
+            reach = scores + most_name[open_] >= least
+            open_, scores = open_[reach], scores[reach]
             if len(open_):
-                scores = score(open_)
+                scores = scores + names.ratios(name, open_)
                 top = int(scores.argmax())
                 if scores[top] >= least:
                     found.append((place_id, scores[top] / 2, *rows[open_[top]][:3]))

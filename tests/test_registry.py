@@ -65,3 +65,20 @@ def test_entries_below_a_known_score_are_left_out():
     entries = {"url": ["u"], "candidate_name": ["Cafe"], "candidate_address": ["Vej 1, 2100 By"], "lower_name": ["cafe"], "lower_address": ["vej 1, 2100 by"]}
     places = pa.table({"place_id": [1, 2], "name": ["cafe x", "cafe x"], "address": ["vej 1, 2100 by"] * 2, "least": [0, 190]})
     assert registry.best_of_cell(50)(places, pa.table(entries))["place_id"].to_pylist() == [1]
+
+
+def test_names_are_compared_only_where_the_address_leaves_a_chance(monkeypatch):
+    compared = {"name": 0, "address": 0}
+    ratios = registry.Texts.ratios
+
+    def counted(self, text, at):
+        compared["address" if "2100" in text else "name"] += len(at)
+        return ratios(self, text, at)
+
+    monkeypatch.setattr(registry.Texts, "ratios", counted)
+    address = "nygade 12, 2100 by"
+    rows = [(f"u{i}", "cafe roma", address[::-1]) for i in range(60)] + [("v", "cafe rom", address)]  # the same letters, but in another order
+    entries = pa.table(dict(zip([*registry.ENTRY, "lower_name", "lower_address"], map(list, zip(*[r + r[1:] for r in rows])))))
+    places = pa.table({"place_id": [1], "name": ["cafe roma"], "address": [address], "least": [180]})
+    assert registry.best_of_cell(50)(places, entries)["url"].to_pylist() == ["v"]
+    assert compared["name"] < compared["address"]
