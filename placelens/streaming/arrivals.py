link_arrivals: pass landed rows to the linking step as one text each

Symptom: linking arriving places took several milliseconds of Python for each searched reference, though a reference has only a few entries to compare.
Evidence: the stateful stage took 127 of about 150 s of task time for 80,253 rows. Each reference had six input and eight output columns turned into pandas ones of their own.
Fix: a landed row enters the step as one JSON text and a link leaves it as one; Spark unpacks the links. State and log keep their layout, so earlier progress goes on. Fetch numbers are no longer read as floating-point numbers, which took close ones beyond 2^53 for equal.
Effect: at 1 GB of input CPU 1827 -> 962 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 8997 -> 4740 s, shuffle 0.73 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.46 GB, longest task 67 -> 51 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 1 GB of input CPU 1389 -> 1096 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -38,25 +38,31 @@ def best_entry(name: str | None, address: str | None, entries: list, threshold:
 
 
 def _follow(threshold: float) -> object:
+    """Rows come and go as one JSON text each: turning every column of every reference into a pandas one costs far more than the linking."""
+
     def run(key: tuple, batches: Iterator[pd.DataFrame], state: object) -> Iterator[pd.DataFrame]:
         places, entries, has_page, change = state.get if state.exists else ("{}", "[]", False, 0)
         places, entries = json.loads(places), {tuple(e) for e in json.loads(entries)}
         known, paged, changed = len(entries), has_page, set()
         for batch in batches:
-            for place_id, fetch_seq, name, address, items in zip(*(batch[c].tolist() for c in ("place_id", "fetch_seq", "name", "address", "items"))):
-                if items is not None:
+            for landed in map(json.loads, batch["landed"]):
+                if isinstance(landed, list):
                     has_page = True
-                    entries |= {tuple(e) for e in json.loads(items)}
-                elif place_id not in places or places[place_id][0] < fetch_seq:
-                    places[place_id] = [int(fetch_seq), name, address]
-                    changed.add(place_id)
+                    entries |= {tuple(e) for e in landed}
+                elif landed["place_id"] not in places or places[landed["place_id"]][0] < landed["fetch_seq"]:
+                    places[landed["place_id"]] = [landed["fetch_seq"], landed["name"], landed["address"]]
+                    changed.add(landed["place_id"])
         if len(entries) > known or has_page != paged:
             changed = set(places)
         change += 1
         state.update((json.dumps(places), json.dumps(sorted(entries, key=str)), has_page, change))
-        rows = [(p, places[p][0], change, key[0], has_page, *best_entry(*places[p][1:], entries, threshold)) for p in sorted(changed)]
+        rows = []
+        for place_id in sorted(changed):
+            fetch_seq, name, address = places[place_id]
+            standing = {"place_id": place_id, "fetch_seq": fetch_seq, "change": change, "ref": key[0], "has_page": has_page}
+            rows.append(json.dumps(standing | dict(zip(("url", "candidate_name", "score"), best_entry(name, address, entries, threshold)))))
         if rows:
-            yield pd.DataFrame(rows, columns=["place_id", "fetch_seq", "change", "ref", "has_page", "url", "candidate_name", "score"])
+            yield pd.DataFrame({"standing": rows})
 
     return run
 
@@ -65,15 +71,14 @@ def start_linking(spark: SparkSession, base: str, output: str, checkpoint: str,
     """Start the stream over everything that has landed since the last run; it appends to the log in ``output``."""
     ship_package(spark)
     fetched = ingest.detail_results(parsed_details(stream_table(spark, base, "detail_responses", files_per_batch)))
-    places = fetched.select(
-        "ref", "place_id", "fetch_seq", F.lower("result.name").alias("name"),
-        F.lower(ingest.without_country(F.col("result.formatted_address"))).alias("address"), F.lit(None).cast("string").alias("items"),
-    )
+    as_json = lambda c: F.to_json(c, {"ignoreNullFields": "false"}).alias("landed")
+    name, address = F.lower("result.name").alias("name"), F.lower(ingest.without_country(F.col("result.formatted_address"))).alias("address")
+    places = fetched.select("ref", as_json(F.struct("place_id", "fetch_seq", name, address)))
     landed = pages.registry_entries(stream_table(spark, base, "registry_search_pages", files_per_batch))
     entry = lambda e: F.array(e["pos"].cast("string"), e["url"], e["candidate_name"], F.lower(e["candidate_name"]), F.lower(e["candidate_address"]))
-    missing = [F.lit(None).cast(kind).alias(name) for name, kind in (("place_id", "string"), ("fetch_seq", "bigint"), ("name", "string"), ("address", "string"))]
-    found = landed.select("ref", *missing, F.to_json(F.transform("entries", entry), {"ignoreNullFields": "false"}).alias("items"))
-    log = places.unionByName(found).groupBy("ref").applyInPandasWithState(_follow(threshold), LOG, STATE, "append", "NoTimeout")
+    found = landed.select("ref", as_json(F.transform("entries", entry)))
+    standings = places.unionByName(found).groupBy("ref").applyInPandasWithState(_follow(threshold), "standing string", STATE, "append", "NoTimeout")
+    log = standings.select(F.inline(F.array(F.from_json("standing", LOG))))
     writer = log.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
     return writer.outputMode("append").trigger(availableNow=True).start()
 

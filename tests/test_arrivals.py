@@ -42,3 +42,17 @@ def test_links_depend_neither_on_order_nor_on_restarts(spark, scratch_dir):
     for step in reversed(STEPS):
         land(spark, together, **step)
     assert sorted(map(tuple, arrivals.link_arrivals(spark, together).collect())) == LINKS
+
+
+def test_the_last_of_close_large_fetch_numbers_counts(spark, scratch_dir):
+    first, last = 2**60, 2**60 + 1  # equal as floating-point numbers
+    land(
+        spark, f"{scratch_dir}/large",
+        detail_responses=[
+            details(first, "twice", "r1", "Bar", "Side 2, 9999 Far"), details(last, "twice", "r1", "Roma", "Main 1, 1000 North"),
+            details(3, "unnamed", "r1", None, None), details(4, "unsearched", None, "Roma", "Main 1, 1000 North"),
+        ],
+        registry_search_pages=[registry_page("r1", ROMA)],
+    )
+    found = sorted(map(tuple, arrivals.link_arrivals(spark, f"{scratch_dir}/large").collect()))
+    assert found == [("twice", "r1", "/b/1", "Roma", 100.0), ("unnamed", "r1", None, None, None)]
